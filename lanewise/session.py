@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +20,14 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by all executors; "
-            "lanewise writes its intermediate layers there"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a folder shared by all executors; "
+                "lanewise writes its intermediate layers there"
+            )
+        # A local session (one machine) without a setting gets a scratch folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lanewise-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
