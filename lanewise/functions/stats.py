@@ -50,3 +50,16 @@ def safe_pct(num: Column, den: Column, scale: int | None = None) -> Column:
     """100 * num / den as a double, NULL when den is 0 or NULL."""
     v = F.try_divide(num.cast("double") * 100.0, den.cast("double"))
     return F.round(v, scale) if scale is not None else v
+
+
+def mean_round2(c: Column) -> Column:
+    """Mean of a decimal column rounded half away from zero to 2 decimals,
+    computed exactly in decimal arithmetic (NULL when there is no value)."""
+    return F.round(F.try_divide(F.sum(c), F.count(c).cast("decimal(20,0)")), 2).cast("double")
+
+
+def median_round2(c: Column) -> Column:
+    """Median of a 2-decimal column rounded half away from zero to 2
+    decimals.  The interpolated median of cents is exact (at most half a
+    cent), so rounding in cents is exact too."""
+    return (F.round(F.percentile(to_cents(c), 0.5), 0) / 100.0).alias("median")

@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType, DoubleType, FloatType, IntegerType, L
 
 from lanewise.config import DEFAULT_CONFIG, PipelineConfig
 from lanewise.functions.flags import is_false, is_true
-from lanewise.functions.stats import percentile_of_cents, round_half_up, safe_pct
+from lanewise.functions.stats import mean_round2, median_round2, round_half_up, safe_pct
 from lanewise.functions.text import blank, money_text, trim_whitespace
 from lanewise.operators.questions import mean
 from lanewise.schemas import PRICE_METRICS
@@ -33,13 +33,17 @@ def nonzero_stats(value: Column, name: str, money: bool) -> list[Column]:
     values of ``value`` that are not NULL and not 0.  ``value`` must already
     be NULL where a row is masked."""
     v = F.when(value != 0, value)
-    median = percentile_of_cents(v, 0.5) if money else F.percentile(v.cast("double"), 0.5)
+    if money:
+        avg, median = mean_round2(v), median_round2(v)
+    else:
+        avg = round_half_up(mean(v.cast("double")), 2)
+        median = round_half_up(F.percentile(v.cast("double"), 0.5), 2)
     return [
         F.count(v).alias(f"{name}_n"),
         F.min(v).cast("double").alias(f"{name}_min"),
         F.max(v).cast("double").alias(f"{name}_max"),
-        round_half_up(mean(v.cast("double") if not money else v), 2).alias(f"{name}_avg"),
-        round_half_up(median, 2).alias(f"{name}_median"),
+        avg.alias(f"{name}_avg"),
+        median.alias(f"{name}_median"),
     ]
 
 
@@ -255,3 +259,101 @@ def row_problems(df: DataFrame, id_col: str = "load_id") -> DataFrame:
         .where(F.col("n_problems") > 0)
         .orderBy(F.col("n_problems").desc(), F.col("load_id").asc_nulls_last())
     )
+
+
+# Reference SQL (DuckDB), final SELECTs over the star's common table expressions.
+
+
+def _lane_stats_sql(mode: str) -> str:
+    from lanewise.operators.questions import exact_mean_sql
+
+    cols = []
+    for name, col, flag, money in LANE_STAT_METRICS:
+        keep = "NOT f.price_analysis_exclude_flag" + (f" AND NOT f.{flag}" if mode == "exclude" else "")
+        v = f"CASE WHEN {keep} AND f.{col} <> 0 THEN f.{col} END"
+        if money:
+            avg = exact_mean_sql(v)
+            median = f"round(quantile_cont(CAST(({v}) * 100 AS DOUBLE), 0.5)) / 100"
+        else:
+            avg = f"round(avg({v}), 2)"
+            median = f"round(quantile_cont({v}, 0.5), 2)"
+        cols.append(
+            f"count({v}) AS {name}_n, CAST(min({v}) AS DOUBLE) AS {name}_min, CAST(max({v}) AS DOUBLE) AS {name}_max, "
+            f"{avg} AS {name}_avg, {median} AS {name}_median"
+        )
+    return (
+        "SELECT l.lane, count(*) AS loads_total, "
+        + ", ".join(cols)
+        + " FROM fact_load f JOIN dim_lane l USING (lane_id) GROUP BY l.lane"
+    )
+
+
+LANE_PRICE_STATS_SQL = _lane_stats_sql("include")
+LANE_PRICE_STATS_WITHOUT_OUTLIERS_SQL = _lane_stats_sql("exclude")
+
+LANE_QUALITY_SUMMARY_SQL = """
+SELECT l.lane, count(*) AS loads_total,
+  count_if(i.zero_book_price_flag) AS zero_book_price, count_if(i.zero_source_price_flag) AS zero_source_price,
+  count_if(i.zero_pnl_flag) AS zero_pnl, count_if(i.zero_mileage_flag) AS zero_mileage,
+  count_if(i.mileage_imputed_flag) AS mileage_imputed, count_if(i.mileage_unresolved_flag) AS mileage_unresolved,
+  sum(i.zero_entry_count) AS zero_entries_total, sum(i.date_order_flag_count) AS date_order_mismatches_total,
+  count_if(i.zero_entry_count > 0 OR i.date_order_flag_count > 0) AS loads_with_any_error,
+  round(100.0 * count_if(i.zero_entry_count > 0 OR i.date_order_flag_count > 0) / count(*), 2) AS pct_loads_with_error
+FROM int_loads i JOIN dim_lane l USING (lane_id)
+WHERE NOT i.exclude_from_fact_flag GROUP BY l.lane
+"""
+
+LANE_MILEAGE_VALUES_SQL = """
+, pairs AS (
+  SELECT lane_id, mileage, count(*) AS cnt FROM fact_load
+  WHERE load_was_cancelled = false AND mileage IS NOT NULL GROUP BY ALL
+), g AS (
+  SELECT lane_id,
+    list_sort(list(mileage) FILTER (WHERE mileage <> 0)) AS mileage_values,
+    count(*) FILTER (WHERE mileage <> 0) AS n_values,
+    map_from_entries(list(struct_pack(k := CAST(mileage AS VARCHAR), v := cnt)) FILTER (WHERE mileage <> 0))
+      AS value_counts,
+    sum(cnt) AS total_count, bool_or(mileage = 0) AS has_zero,
+    CAST(max(mileage) FILTER (WHERE mileage <> 0) - min(mileage) FILTER (WHERE mileage <> 0) AS DECIMAL(18, 2)) AS spread
+  FROM pairs GROUP BY lane_id
+)
+SELECT l.lane, g.mileage_values, g.n_values, g.value_counts, g.total_count, g.has_zero, g.spread
+FROM g JOIN dim_lane l USING (lane_id) WHERE g.n_values > 1 AND g.spread > 100
+"""
+
+EXCLUSIONS_BY_REASON_SQL = """
+SELECT reason, count(*) AS excluded_loads FROM (SELECT unnest(fact_exclusion_reasons) AS reason FROM int_loads)
+GROUP BY reason
+UNION ALL
+SELECT 'any reason (distinct loads)', count_if(exclude_from_fact_flag) FROM int_loads
+"""
+
+PRICE_OUTLIER_LIST_SQL = """
+, m AS (
+  SELECT 'book_price' AS metric, f.load_id, f.lane_id, f.load_was_cancelled, f.book_price AS value,
+    b.book_price_lower AS lower_bound, b.book_price_upper AS upper_bound, b.book_price_n AS n
+  FROM fact_load f, price_outlier_bounds b WHERE f.book_price_outlier_flag
+  UNION ALL
+  SELECT 'source_price', f.load_id, f.lane_id, f.load_was_cancelled, f.source_price,
+    b.source_price_lower, b.source_price_upper, b.source_price_n
+  FROM fact_load f, price_outlier_bounds b WHERE f.source_price_outlier_flag
+  UNION ALL
+  SELECT 'pnl', f.load_id, f.lane_id, f.load_was_cancelled, f.pnl, b.pnl_lower, b.pnl_upper, b.pnl_n
+  FROM fact_load f, price_outlier_bounds b WHERE f.pnl_outlier_flag
+)
+SELECT m.metric, m.load_id, m.value, m.lower_bound, m.upper_bound,
+  CASE WHEN m.value < m.lower_bound THEN 'below' ELSE 'above' END AS side, m.n, l.lane, m.load_was_cancelled
+FROM m LEFT JOIN dim_lane l USING (lane_id)
+"""
+
+RAW_LANE_MILEAGE_SPREAD_SQL = """
+WITH d AS (SELECT DISTINCT * FROM loads_raw),
+c AS (
+  SELECT regexp_replace(lane, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS lane, mileage FROM d
+  WHERE mileage > 0 AND load_was_cancelled IS NOT TRUE
+), p AS (SELECT lane, mileage, count(*) AS cnt FROM c GROUP BY ALL)
+SELECT lane, count(*) AS n_values, min(mileage) AS min_mileage, max(mileage) AS max_mileage,
+  CAST(max(mileage) - min(mileage) AS DECIMAL(18, 2)) AS spread,
+  map_from_entries(list(struct_pack(k := CAST(mileage AS VARCHAR), v := cnt))) AS value_counts
+FROM p GROUP BY lane HAVING count(*) > 1 AND max(mileage) - min(mileage) > 100
+"""

@@ -111,7 +111,7 @@ def bi_monthly_series(fact: DataFrame, month_labels: list[str] = MONTH_LABELS) -
             F.sum("book_price").cast(MONEY_SUM).alias("total_book_price"),
             F.count_if(F.col("is_delivered")).alias("delivered_loads"),
         )
-        .withColumn("month_label", F.element_at(labels, F.col("month")))
+        .withColumn("month_label", F.when(F.col("month").isNotNull(), F.element_at(labels, F.col("month"))))
         .select("year", "month", "month_label", "total_book_price", "delivered_loads")
         .orderBy(F.col("year").asc_nulls_last(), F.col("month").asc_nulls_last())
     )
@@ -219,3 +219,100 @@ def bi_slice(star, filters: dict[str, list], max_broadcast_rows: int = 1_000_000
             keys = table.where(is_true(match)).select(key)
             rows = rows.join(broadcast_if_bounded(keys, max_broadcast_rows), key, "left_semi")
     return bi_measures(rows)
+
+
+# Reference SQL (DuckDB), final SELECTs over the star's common table expressions.
+
+_MEASURES_SQL = """count_if(is_delivered) AS delivered_loads,
+  count_if(coalesce(load_was_cancelled, false)) AS cancelled_loads,
+  CAST(sum(pnl_calculated) AS DECIMAL(28, 2)) AS profit,
+  CAST(sum(book_price) AS DECIMAL(28, 2)) AS total_book_price,
+  CAST(sum(source_price) AS DECIMAL(28, 2)) AS total_source_price,
+  avg(CAST(book_price AS DOUBLE)) AS avg_book_price"""
+
+BI_MEASURES_TOTAL_SQL = f"SELECT {_MEASURES_SQL} FROM fact_load"
+
+BI_RANKING_SQL = f"""
+SELECT e.equipment_type, {_MEASURES_SQL.replace('is_delivered', 'f.is_delivered')}
+FROM fact_load f LEFT JOIN dim_equipment e USING (equipment_id) GROUP BY e.equipment_type
+"""
+
+BI_STATE_TOTALS_SQL = """
+SELECT 'pickup' AS side, l.pickup_state AS state, l.pickup_state_name AS state_name,
+  CAST(sum(f.book_price) AS DECIMAL(28, 2)) AS total_book_price, count_if(f.is_delivered) AS delivered_loads
+FROM fact_load f JOIN dim_lane l USING (lane_id) GROUP BY ALL
+UNION ALL
+SELECT 'delivery', l.delivery_state, l.delivery_state_name,
+  CAST(sum(f.book_price) AS DECIMAL(28, 2)), count_if(f.is_delivered)
+FROM fact_load f JOIN dim_lane l USING (lane_id) GROUP BY ALL
+"""
+
+BI_MONTHLY_SERIES_SQL = """
+SELECT CAST(year(delivery_date) AS INTEGER) AS year, CAST(month(delivery_date) AS INTEGER) AS month,
+  ['Jan','Feb','Mar','Apr','May','Jun','Jul','Aug','Sep','Oct','Nov','Dec'][month(delivery_date)] AS month_label,
+  CAST(sum(book_price) AS DECIMAL(28, 2)) AS total_book_price, count_if(is_delivered) AS delivered_loads
+FROM fact_load GROUP BY ALL
+"""
+
+BI_REFERENCE_LINES_SQL = """
+, s AS (
+  SELECT year(delivery_date) AS y, month(delivery_date) AS m, sum(book_price) AS t
+  FROM fact_load WHERE delivery_date IS NOT NULL GROUP BY ALL
+)
+SELECT count(*) AS months, avg(CAST(t AS DOUBLE)) AS mean_total,
+  quantile_cont(CAST(t * 100 AS DOUBLE), 0.5) / 100 AS median_total,
+  quantile_cont(CAST(t * 100 AS DOUBLE), 0.9) / 100 AS p90_total
+FROM s WHERE t IS NOT NULL
+"""
+
+BI_PIVOT_SQL = """
+SELECT l.pickup_state,
+  CAST(sum(f.book_price) FILTER (WHERE year(f.delivery_date) = 2023) AS DECIMAL(28, 2)) AS "2023",
+  CAST(sum(f.book_price) FILTER (WHERE year(f.delivery_date) = 2024) AS DECIMAL(28, 2)) AS "2024",
+  CAST(sum(f.book_price) FILTER (WHERE year(f.delivery_date) = 2025) AS DECIMAL(28, 2)) AS "2025"
+FROM fact_load f JOIN dim_lane l USING (lane_id)
+WHERE f.delivery_date IS NOT NULL GROUP BY l.pickup_state
+"""
+
+BI_SUBTOTALS_SQL = """
+, c AS (
+  SELECT l.pickup_state, CAST(year(f.delivery_date) AS INTEGER) AS year, f.book_price
+  FROM fact_load f JOIN dim_lane l USING (lane_id) WHERE f.delivery_date IS NOT NULL
+)
+SELECT 'cell' AS level, pickup_state, year, CAST(sum(book_price) AS DECIMAL(28, 2)) AS total_book_price
+FROM c GROUP BY pickup_state, year
+UNION ALL SELECT 'row_total', pickup_state, NULL, CAST(sum(book_price) AS DECIMAL(28, 2)) FROM c GROUP BY pickup_state
+UNION ALL SELECT 'column_total', NULL, year, CAST(sum(book_price) AS DECIMAL(28, 2)) FROM c GROUP BY year
+UNION ALL SELECT 'grand_total', NULL, NULL, CAST(sum(book_price) AS DECIMAL(28, 2)) FROM c
+"""
+
+BI_DATE_HIERARCHY_SQL = """
+, span AS (SELECT min(year(delivery_date)) AS y0, max(year(delivery_date)) AS y1 FROM fact_load),
+cal AS (
+  SELECT CAST(d AS DATE) AS day FROM span, range(make_date(y0, 1, 1), make_date(y1, 12, 31) + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+  WHERE y0 IS NOT NULL
+), per_day AS (
+  SELECT CAST(delivery_date AS DATE) AS day, count(*) AS n FROM fact_load
+  WHERE is_delivered AND delivery_date IS NOT NULL GROUP BY 1
+), days AS (
+  SELECT CAST(year(day) AS INTEGER) AS year, CAST(quarter(day) AS INTEGER) AS quarter,
+    CAST(month(day) AS INTEGER) AS month, day, coalesce(n, 0) AS n
+  FROM cal LEFT JOIN per_day USING (day)
+)
+SELECT 'day' AS level, year, quarter, month, day, sum(n) AS delivered_loads FROM days GROUP BY ALL
+UNION ALL SELECT 'month', year, quarter, month, NULL, sum(n) FROM days GROUP BY ALL
+UNION ALL SELECT 'quarter', year, quarter, NULL, NULL, sum(n) FROM days GROUP BY ALL
+UNION ALL SELECT 'year', year, NULL, NULL, NULL, sum(n) FROM days GROUP BY ALL
+UNION ALL SELECT 'all', NULL, NULL, NULL, NULL, sum(n) FROM days
+"""
+
+BI_SLICE_SQL = f"""
+, top AS (
+  SELECT s.shipper_name FROM fact_load f JOIN dim_shipper s USING (shipper_id)
+  GROUP BY s.shipper_name ORDER BY count(*) DESC, s.shipper_name ASC NULLS LAST LIMIT 1
+)
+SELECT {_MEASURES_SQL.replace('is_delivered', 'f.is_delivered')}
+FROM fact_load f JOIN dim_shipper s USING (shipper_id)
+WHERE s.shipper_name IS NOT DISTINCT FROM (SELECT shipper_name FROM top)
+  AND year(f.delivery_date) = 2024 AND month(f.delivery_date) IN (1, 2, 3)
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.flags import is_false, is_true
-from lanewise.functions.stats import percentile_of_cents, round_half_up, safe_pct
+from lanewise.functions.stats import mean_round2, median_round2, safe_pct
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -186,10 +186,10 @@ def governed_averages(fact: DataFrame, dim_lane: DataFrame, by: str = "pickup_st
     aggs = []
     for m in ("book_price", "source_price", "pnl"):
         v = governed_value(m)
-        aggs.append(round_half_up(mean(v), 2).alias(f"{m}_avg"))
-        aggs.append(round_half_up(percentile_of_cents(v, 0.5), 2).alias(f"{m}_median"))
+        aggs.append(mean_round2(v).alias(f"{m}_avg"))
+        aggs.append(median_round2(v).alias(f"{m}_median"))
     mil = F.when(F.col("mileage") != 0, F.col("mileage"))
-    aggs.append(round_half_up(mean(mil), 2).alias("avg_mileage"))
+    aggs.append(mean_round2(mil).alias("avg_mileage"))
     both = governed_value("book_price").isNotNull() & is_true(F.col("mileage") > 0)
     aggs.append(
         F.try_divide(
@@ -356,7 +356,7 @@ def lane_scorecard(loads: DataFrame, dim_lane: DataFrame, threshold: float = 100
         F.count_if(is_true(F.col("load_was_cancelled"))).alias("cancelled_loads"),
         F.sum("book_price").cast(MONEY_SUM).alias("total_book_price"),
         F.sum(F.when(is_deliv, F.col("pnl"))).cast(MONEY_SUM).alias("delivered_pnl"),
-        round_half_up(mean(governed_value("book_price")), 2).alias("governed_avg_book_price"),
+        mean_round2(governed_value("book_price")).alias("governed_avg_book_price"),
         F.count_if((F.col("zero_entry_count") > 0) | (F.col("date_order_flag_count") > 0)).alias("__err"),
         F.count_distinct(active_pos).alias("__nv"),
         (F.max(active_pos) - F.min(active_pos)).alias("__spread"),
@@ -402,3 +402,255 @@ def carrier_scorecard(loads: DataFrame, dim_carrier: DataFrame) -> DataFrame:
         "delivery_on_time_pct",
         "reported_on_time_pct",
     )
+
+
+# Reference SQL (DuckDB) ------------------------------------------------------------
+# Each statement independently states a question's answer over the star's
+# common table expressions (see lanewise.plans.star_sql).
+
+
+def exact_mean_sql(expr: str) -> str:
+    """DuckDB expression: mean of a 2-decimal expression rounded half away
+    from zero to 2 decimals, in exact integer cents."""
+    s = f"CAST(sum(({expr}) * 100) AS HUGEINT)"
+    n = f"count({expr})"
+    return f"(CASE WHEN {n} > 0 THEN sign({s}) * ((2 * abs({s}) + {n}) // (2 * {n})) / 100.0 END)"
+
+DATA_PERIOD_SQL = """
+, p AS (
+  SELECT min(CAST(delivery_date AS DATE)) AS mn, max(CAST(delivery_date AS DATE)) AS mx
+  FROM fact_load WHERE is_delivered AND delivery_date IS NOT NULL
+), e AS (
+  SELECT mn, mx, CASE WHEN mx = last_day(mx) THEN CAST(date_trunc('month', mx) + INTERVAL 1 MONTH AS DATE)
+                      ELSE CAST(date_trunc('month', mx) AS DATE) END AS fend FROM p
+)
+SELECT mn AS min_delivery_date, mx AS max_delivery_date,
+  CAST(fend - INTERVAL 1 MONTH AS DATE) AS full_month_start, fend AS full_month_end FROM e
+"""
+
+LOADS_LAST_FULL_MONTH_SQL = """
+, p AS (
+  SELECT max(CAST(delivery_date AS DATE)) AS mx
+  FROM fact_load WHERE is_delivered AND delivery_date IS NOT NULL
+), e AS (
+  SELECT CASE WHEN mx = last_day(mx) THEN CAST(date_trunc('month', mx) + INTERVAL 1 MONTH AS DATE)
+              ELSE CAST(date_trunc('month', mx) AS DATE) END AS fend FROM p
+), period AS (
+  SELECT CAST(fend - INTERVAL 1 MONTH AS DATE) AS full_month_start, fend AS full_month_end FROM e
+)
+SELECT full_month_start AS month_start,
+  (SELECT count(*) FROM fact_load f WHERE f.is_delivered
+     AND CAST(f.delivery_date AS DATE) >= full_month_start AND CAST(f.delivery_date AS DATE) < full_month_end)
+  AS delivered_loads
+FROM period
+"""
+
+TOP_SHIPPERS_BY_BOOK_PRICE_SQL = """
+, t AS (
+  SELECT s.shipper_name, CAST(sum(f.book_price) AS DECIMAL(28, 2)) AS total_book_price
+  FROM fact_load f JOIN dim_shipper s USING (shipper_id) GROUP BY s.shipper_name
+)
+SELECT CAST(row_number() OVER (ORDER BY total_book_price DESC NULLS LAST, shipper_name ASC NULLS LAST) AS INTEGER)
+  AS rank, shipper_name, total_book_price
+FROM t ORDER BY rank LIMIT 1
+"""
+
+LOWEST_PNL_SHIPPERS_SQL = """
+, t AS (
+  SELECT s.shipper_name, CAST(sum(f.pnl) AS DECIMAL(28, 2)) AS total_pnl
+  FROM fact_load f JOIN dim_shipper s USING (shipper_id) WHERE f.is_delivered GROUP BY s.shipper_name
+)
+SELECT CAST(row_number() OVER (ORDER BY total_pnl ASC NULLS LAST, shipper_name ASC NULLS LAST) AS INTEGER) AS rank,
+  shipper_name, total_pnl
+FROM t ORDER BY rank LIMIT 5
+"""
+
+AVG_PRICE_BY_PICKUP_STATE_SQL = """
+SELECT l.pickup_state, avg(CAST(nullif(f.book_price, 0) AS DOUBLE)) AS avg_book_price,
+  count(nullif(f.book_price, 0)) AS loads
+FROM fact_load f JOIN dim_lane l USING (lane_id) GROUP BY l.pickup_state
+"""
+
+TOP_LANES_BY_VOLUME_SQL = """
+, c AS (
+  SELECT l.lane, l.pickup_city, l.pickup_state, l.delivery_city, l.delivery_state,
+    count(f.load_id) AS delivered_loads
+  FROM dim_lane l LEFT JOIN fact_load f ON f.lane_id = l.lane_id AND f.is_delivered
+  GROUP BY ALL
+)
+SELECT CAST(row_number() OVER (ORDER BY delivered_loads DESC, lane ASC NULLS LAST) AS INTEGER) AS rank,
+  lane, pickup_city, pickup_state, delivery_city, delivery_state, delivered_loads
+FROM c ORDER BY rank LIMIT 5
+"""
+
+TOP_CARRIERS_INTO_STATE_SQL = """
+, c AS (
+  SELECT l.lane, l.delivery_state, count(f.load_id) AS delivered_loads
+  FROM dim_lane l LEFT JOIN fact_load f ON f.lane_id = l.lane_id AND f.is_delivered
+  GROUP BY ALL
+), st AS (
+  SELECT lower(trim(delivery_state)) AS s FROM c ORDER BY delivered_loads DESC, lane ASC NULLS LAST LIMIT 1
+), t AS (
+  SELECT c.carrier_name, count(*) AS delivered_loads
+  FROM fact_load f JOIN dim_lane l USING (lane_id) JOIN dim_carrier c USING (carrier_id), st
+  WHERE f.is_delivered AND (lower(trim(l.delivery_state)) = st.s OR lower(trim(l.delivery_state_name)) = st.s)
+  GROUP BY c.carrier_name
+)
+SELECT CAST(row_number() OVER (ORDER BY delivered_loads DESC, carrier_name ASC NULLS LAST) AS INTEGER) AS rank,
+  carrier_name, delivered_loads
+FROM t ORDER BY rank LIMIT 1
+"""
+
+AVG_PRICE_BY_LANE_TYPE_SQL = """
+SELECT l.lane_type, avg(CAST(f.book_price AS DOUBLE)) AS avg_book_price, count(f.book_price) AS loads
+FROM fact_load f JOIN dim_lane l USING (lane_id) GROUP BY l.lane_type
+"""
+
+TOP_PRICED_LANES_SQL = """
+, t AS (
+  SELECT l.lane, avg(CAST(f.book_price AS DOUBLE)) AS avg_book_price, count(*) AS loads
+  FROM fact_load f JOIN dim_lane l USING (lane_id)
+  WHERE f.is_delivered AND f.book_price <> 0 GROUP BY l.lane HAVING count(*) >= 10
+)
+SELECT CAST(row_number() OVER (ORDER BY avg_book_price DESC, lane ASC NULLS LAST) AS INTEGER) AS rank,
+  lane, avg_book_price, loads
+FROM t ORDER BY rank LIMIT 1
+"""
+
+CANCELLATION_RATE_SQL = """
+SELECT count_if(coalesce(load_was_cancelled, false)) AS cancelled_loads, count(*) AS total_loads,
+  CASE WHEN count(*) > 0 THEN 100.0 * count_if(coalesce(load_was_cancelled, false)) / count(*) END AS cancelled_pct
+FROM fact_load
+"""
+
+MONTHLY_VOLUME_SQL = """
+SELECT d.year_month, count(*) AS delivered_loads
+FROM fact_load f JOIN dim_date d ON CAST(f.delivery_date AS DATE) = d.date_day
+WHERE f.is_delivered GROUP BY d.year_month
+"""
+
+TOP_SHIPPER_MONTHLY_TREND_SQL = """
+, top AS (
+  SELECT s.shipper_id, s.shipper_name FROM fact_load f JOIN dim_shipper s USING (shipper_id)
+  WHERE f.is_delivered GROUP BY ALL ORDER BY count(*) DESC, s.shipper_name ASC NULLS LAST LIMIT 1
+), m AS (
+  SELECT t.shipper_name, strftime(f.delivery_date, '%Y-%m') AS year_month, count(*) AS delivered_loads
+  FROM fact_load f JOIN top t USING (shipper_id)
+  WHERE f.is_delivered AND f.delivery_date IS NOT NULL GROUP BY ALL
+)
+SELECT shipper_name, year_month, delivered_loads,
+  delivered_loads - lag(delivered_loads) OVER (ORDER BY year_month) AS change_from_previous
+FROM m
+"""
+
+_GROWTH_SQL = """
+, c AS (
+  SELECT CAST(date_trunc('month', CAST(delivery_date AS DATE)) AS DATE) AS m, count(*) AS n
+  FROM fact_load WHERE is_delivered AND delivery_date IS NOT NULL GROUP BY 1
+), s AS (
+  SELECT CAST(x AS DATE) AS m FROM (SELECT min(m) AS lo, max(m) AS hi FROM c) b,
+    range(b.lo, b.hi + INTERVAL 1 DAY, INTERVAL 1 MONTH) t(x) WHERE b.lo IS NOT NULL
+), f AS (
+  SELECT s.m, coalesce(c.n, 0) AS delivered_loads FROM s LEFT JOIN c USING (m)
+), g AS (
+  SELECT m, delivered_loads, lag(delivered_loads, {lag}) OVER (ORDER BY m) AS previous_loads FROM f
+)
+SELECT strftime(m, '%Y-%m') AS year_month, delivered_loads, previous_loads,
+  CASE WHEN previous_loads > 0 THEN 100.0 * (delivered_loads - previous_loads) / previous_loads END AS growth_pct
+FROM g
+"""
+
+MONTHLY_GROWTH_SQL = _GROWTH_SQL.replace("{lag}", "1")
+YEARLY_GROWTH_SQL = _GROWTH_SQL.replace("{lag}", "12")
+
+PARTIAL_MONTH_COMPARE_SQL = """
+, d AS (SELECT max(CAST(delivery_date AS DATE)) AS d FROM fact_load WHERE is_delivered AND delivery_date IS NOT NULL),
+r AS (
+  SELECT CAST(date_trunc('month', d) AS DATE) AS current_start, d AS current_end,
+    CAST(date_trunc('month', d) - INTERVAL 1 MONTH AS DATE) AS previous_start,
+    CAST(d - INTERVAL 1 MONTH AS DATE) AS previous_end FROM d
+), x AS (
+  SELECT r.*,
+    count_if(CAST(f.delivery_date AS DATE) BETWEEN current_start AND current_end) AS current_loads,
+    count_if(CAST(f.delivery_date AS DATE) BETWEEN previous_start AND previous_end) AS previous_loads,
+    CAST(coalesce(sum(f.book_price) FILTER (WHERE CAST(f.delivery_date AS DATE) BETWEEN current_start AND current_end), 0)
+      AS DECIMAL(28, 2)) AS current_book_price,
+    CAST(coalesce(sum(f.book_price) FILTER (WHERE CAST(f.delivery_date AS DATE) BETWEEN previous_start AND previous_end), 0)
+      AS DECIMAL(28, 2)) AS previous_book_price
+  FROM r LEFT JOIN fact_load f ON f.is_delivered GROUP BY ALL
+)
+SELECT current_start, current_end, previous_start, previous_end, current_loads, previous_loads,
+  current_book_price, previous_book_price,
+  CASE WHEN previous_loads > 0 THEN 100.0 * (current_loads - previous_loads) / previous_loads END AS loads_growth_pct
+FROM x
+"""
+
+GOVERNED_AVERAGES_SQL = """
+, v AS (
+  SELECT l.pickup_state,
+    CASE WHEN NOT f.price_analysis_exclude_flag AND f.book_price <> 0 THEN f.book_price END AS b,
+    CASE WHEN NOT f.price_analysis_exclude_flag AND f.source_price <> 0 THEN f.source_price END AS s,
+    CASE WHEN NOT f.price_analysis_exclude_flag AND f.pnl <> 0 THEN f.pnl END AS p,
+    nullif(f.mileage, 0) AS m, f.mileage AS mileage
+  FROM fact_load f JOIN dim_lane l USING (lane_id)
+)
+SELECT pickup_state,
+  {mean_b} AS book_price_avg, round(quantile_cont(CAST(b * 100 AS DOUBLE), 0.5)) / 100 AS book_price_median,
+  {mean_s} AS source_price_avg, round(quantile_cont(CAST(s * 100 AS DOUBLE), 0.5)) / 100 AS source_price_median,
+  {mean_p} AS pnl_avg, round(quantile_cont(CAST(p * 100 AS DOUBLE), 0.5)) / 100 AS pnl_median,
+  {mean_m} AS avg_mileage,
+  CAST(sum(b) FILTER (WHERE mileage > 0) AS DOUBLE) / nullif(CAST(sum(mileage) FILTER (WHERE b IS NOT NULL AND mileage > 0) AS DOUBLE), 0)
+    AS book_price_per_mile_ratio
+FROM v GROUP BY pickup_state
+""".format(
+    mean_b=exact_mean_sql("b"), mean_s=exact_mean_sql("s"), mean_p=exact_mean_sql("p"), mean_m=exact_mean_sql("m")
+)
+
+LANE_SCORECARD_SQL = """
+, lq AS (
+  SELECT lane_id, count(*) AS loads_total,
+    count_if(zero_entry_count > 0 OR date_order_flag_count > 0) AS err
+  FROM int_loads WHERE NOT exclude_from_fact_flag GROUP BY lane_id
+), f AS (
+  SELECT lane_id, count(*) AS loads_total, count_if(is_delivered) AS delivered_loads,
+    count_if(coalesce(load_was_cancelled, false)) AS cancelled_loads,
+    CAST(sum(book_price) AS DECIMAL(28, 2)) AS total_book_price,
+    CAST(sum(pnl) FILTER (WHERE is_delivered) AS DECIMAL(28, 2)) AS delivered_pnl,
+    {governed} AS governed_avg_book_price,
+    count(DISTINCT mileage) FILTER (WHERE load_was_cancelled = false AND mileage > 0) AS nv,
+    max(mileage) FILTER (WHERE load_was_cancelled = false AND mileage > 0)
+      - min(mileage) FILTER (WHERE load_was_cancelled = false AND mileage > 0) AS spread
+  FROM fact_load GROUP BY lane_id
+)
+SELECT l.lane, f.loads_total, f.delivered_loads, f.cancelled_loads, f.total_book_price, f.delivered_pnl,
+  f.governed_avg_book_price, round(100.0 * lq.err / lq.loads_total, 2) AS pct_loads_with_error,
+  (f.nv > 1 AND coalesce(f.spread > 100, false)) AS mileage_spread_warning
+FROM f JOIN lq USING (lane_id) JOIN dim_lane l USING (lane_id)
+""".replace(
+    "{governed}",
+    exact_mean_sql("CASE WHEN NOT price_analysis_exclude_flag AND book_price <> 0 THEN book_price END"),
+)
+
+CARRIER_SCORECARD_SQL = """
+, d AS (SELECT * FROM int_loads WHERE NOT exclude_from_fact_flag AND load_was_cancelled = false)
+SELECT c.carrier_name, count(*) AS delivered_loads, CAST(sum(d.source_price) AS DECIMAL(28, 2)) AS total_source_price,
+  avg(CAST(d.carrier_rating AS DOUBLE)) AS avg_rating,
+  100.0 * count_if(d.pickup_date <= d.pickup_appointment_time)
+    / nullif(count_if(d.pickup_date IS NOT NULL AND d.pickup_appointment_time IS NOT NULL), 0) AS pickup_on_time_pct,
+  100.0 * count_if(d.delivery_date <= d.delivery_appointment_time)
+    / nullif(count_if(d.delivery_date IS NOT NULL AND d.delivery_appointment_time IS NOT NULL), 0) AS delivery_on_time_pct,
+  100.0 * count_if(d.carrier_on_time_overall) / nullif(count(d.carrier_on_time_overall), 0) AS reported_on_time_pct
+FROM d JOIN dim_carrier c USING (carrier_id) GROUP BY c.carrier_name
+"""
+
+LATEST_MONTH_EXPORT_SQL = """
+, m AS (SELECT max(date_trunc('month', CAST(delivery_date AS DATE))) AS m FROM fact_load WHERE is_delivered)
+SELECT f.load_id, s.shipper_name, f.delivery_date, l.pickup_city, l.pickup_state, l.delivery_city, l.delivery_state,
+  f.book_price, c.carrier_name
+FROM fact_load f, m
+LEFT JOIN dim_shipper s ON s.shipper_id = f.shipper_id
+LEFT JOIN dim_carrier c ON c.carrier_id = f.carrier_id
+LEFT JOIN dim_lane l ON l.lane_id = f.lane_id
+WHERE f.is_delivered AND date_trunc('month', CAST(f.delivery_date AS DATE)) = m.m
+ORDER BY f.delivery_date, f.load_id
+"""

@@ -64,8 +64,11 @@ class Star:
         self.loads.createOrReplaceTempView(f"{prefix}int_loads")
 
 
-def marts_from_loads(loads: DataFrame, states: DataFrame, staged: DataFrame, cfg: PipelineConfig) -> Star:
-    bounds = marts.outlier_bounds(loads, cfg)
+def marts_from_loads(
+    loads: DataFrame, states: DataFrame, staged: DataFrame, cfg: PipelineConfig, bounds: DataFrame | None = None
+) -> Star:
+    if bounds is None:
+        bounds = marts.outlier_bounds(loads, cfg)
     return Star(
         staged=staged,
         loads=loads,
@@ -89,11 +92,16 @@ def build_layers(
     staged = spark.read.parquet(f"{work_dir}/stg_loads")
     write_table(int_loads(staged, cfg.broadcast_row_limit), f"{work_dir}/int_loads")
     loads = spark.read.parquet(f"{work_dir}/int_loads")
-    return marts_from_loads(loads, states, staged, cfg)
+    # The one-row bounds table is written too: the fact and every check that
+    # reads it then scan one tiny file instead of re-running the percentiles.
+    write_table(marts.outlier_bounds(loads, cfg).coalesce(1), f"{work_dir}/price_outlier_bounds")
+    bounds = spark.read.parquet(f"{work_dir}/price_outlier_bounds")
+    return marts_from_loads(loads, states, staged, cfg, bounds)
 
 
 def run_checks(star: Star, raw: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    return chk.quality_report(chk.star_checks(star, raw, cfg))
+    checks, tables = chk.star_checks(star, raw, cfg)
+    return chk.quality_report(checks, tables)
 
 
 def publish(spark: SparkSession, star: Star, out_dir: str, raw: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG):
@@ -101,7 +109,8 @@ def publish(spark: SparkSession, star: Star, out_dir: str, raw: DataFrame, cfg:
     ``out_dir/<table>`` (replacing earlier content).  Returns the star read
     back from the published tables and the test report (collected: it has
     one row per test)."""
-    report_rows = run_checks(star, raw, cfg).orderBy("position").collect()
+    checks, tables = chk.star_checks(star, raw, cfg)
+    report_rows = chk.evaluate_report(checks, tables)
     failed = [r.check_name for r in report_rows if r.severity == chk.ERROR and r.failures > 0]
     if failed:
         raise chk.QualityGateError(f"error-severity checks failed, nothing published: {failed}")
