@@ -30,8 +30,13 @@ def percentile_of_cents(c: Column, q) -> Column:
 
 
 def round_half_up(c: Column, scale: int) -> Column:
-    """Round half away from zero (Spark's ``round`` is HALF_UP)."""
-    return F.round(c, scale)
+    """Rounds a double half away from zero on its exact binary value.
+
+    Spark's ``round`` on a double rounds its shortest decimal text, so
+    2.765 (stored as 2.76499...) would become 2.77; this rounds the stored
+    value, as most engines and languages do, and gives 2.76."""
+    f = 10.0**scale
+    return F.signum(c) * F.floor(F.abs(c) * f + 0.5) / f
 
 
 def median_cents_rounded(c: Column) -> Column:
@@ -49,7 +54,7 @@ def exact_percentile(c: Column, q) -> Column:
 def safe_pct(num: Column, den: Column, scale: int | None = None) -> Column:
     """100 * num / den as a double, NULL when den is 0 or NULL."""
     v = F.try_divide(num.cast("double") * 100.0, den.cast("double"))
-    return F.round(v, scale) if scale is not None else v
+    return round_half_up(v, scale) if scale is not None else v
 
 
 def mean_round2(c: Column) -> Column:

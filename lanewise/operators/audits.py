@@ -36,7 +36,9 @@ def nonzero_stats(value: Column, name: str, money: bool) -> list[Column]:
     if money:
         avg, median = mean_round2(v), median_round2(v)
     else:
-        avg = round_half_up(mean(v.cast("double")), 2)
+        # The mean of a double metric is taken over 12-decimal values, so the
+        # sum is exact and does not depend on the order rows are added in.
+        avg = mean_round2(v.cast("decimal(38,12)"))
         median = round_half_up(F.percentile(v.cast("double"), 0.5), 2)
     return [
         F.count(v).alias(f"{name}_n"),
@@ -275,7 +277,12 @@ def _lane_stats_sql(mode: str) -> str:
             avg = exact_mean_sql(v)
             median = f"round(quantile_cont(CAST(({v}) * 100 AS DOUBLE), 0.5)) / 100"
         else:
-            avg = f"round(avg({v}), 2)"
+            scaled = f"CAST(sum(CAST(({v}) * 1e12 AS HUGEINT)) AS HUGEINT)"
+            n = f"count({v})"
+            avg = (
+                f"(CASE WHEN {n} > 0 THEN sign({scaled}) * ((2 * abs({scaled}) + {n} * 10000000000) "
+                f"// (2 * {n} * 10000000000)) / 100.0 END)"
+            )
             median = f"round(quantile_cont({v}, 0.5), 2)"
         cols.append(
             f"count({v}) AS {name}_n, CAST(min({v}) AS DOUBLE) AS {name}_min, CAST(max({v}) AS DOUBLE) AS {name}_max, "

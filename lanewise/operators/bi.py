@@ -123,7 +123,9 @@ def bi_reference_lines(series: DataFrame) -> DataFrame:
     q = F.percentile(to_cents(F.col("total_book_price")), [0.5, 0.9])
     return s.agg(
         F.count(F.lit(1)).alias("months"),
-        F.avg(F.col("total_book_price").cast("double")).alias("mean_total"),
+        F.try_divide(F.sum("total_book_price").cast("double"), F.count("total_book_price").cast("double")).alias(
+            "mean_total"
+        ),
         q.alias("__q"),
     ).select(
         "months",
@@ -228,7 +230,7 @@ _MEASURES_SQL = """count_if(is_delivered) AS delivered_loads,
   CAST(sum(pnl_calculated) AS DECIMAL(28, 2)) AS profit,
   CAST(sum(book_price) AS DECIMAL(28, 2)) AS total_book_price,
   CAST(sum(source_price) AS DECIMAL(28, 2)) AS total_source_price,
-  avg(CAST(book_price AS DOUBLE)) AS avg_book_price"""
+  (CAST(sum(book_price) AS DOUBLE) / nullif(count(book_price), 0)) AS avg_book_price"""
 
 BI_MEASURES_TOTAL_SQL = f"SELECT {_MEASURES_SQL} FROM fact_load"
 
@@ -259,7 +261,7 @@ BI_REFERENCE_LINES_SQL = """
   SELECT year(delivery_date) AS y, month(delivery_date) AS m, sum(book_price) AS t
   FROM fact_load WHERE delivery_date IS NOT NULL GROUP BY ALL
 )
-SELECT count(*) AS months, avg(CAST(t AS DOUBLE)) AS mean_total,
+SELECT count(*) AS months, (CAST(sum(t) AS DOUBLE) / nullif(count(t), 0)) AS mean_total,
   quantile_cont(CAST(t * 100 AS DOUBLE), 0.5) / 100 AS median_total,
   quantile_cont(CAST(t * 100 AS DOUBLE), 0.9) / 100 AS p90_total
 FROM s WHERE t IS NOT NULL

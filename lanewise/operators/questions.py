@@ -466,7 +466,7 @@ FROM t ORDER BY rank LIMIT 5
 """
 
 AVG_PRICE_BY_PICKUP_STATE_SQL = """
-SELECT l.pickup_state, avg(CAST(nullif(f.book_price, 0) AS DOUBLE)) AS avg_book_price,
+SELECT l.pickup_state, (CAST(sum(nullif(f.book_price, 0)) AS DOUBLE) / nullif(count(nullif(f.book_price, 0)), 0)) AS avg_book_price,
   count(nullif(f.book_price, 0)) AS loads
 FROM fact_load f JOIN dim_lane l USING (lane_id) GROUP BY l.pickup_state
 """
@@ -502,13 +502,13 @@ FROM t ORDER BY rank LIMIT 1
 """
 
 AVG_PRICE_BY_LANE_TYPE_SQL = """
-SELECT l.lane_type, avg(CAST(f.book_price AS DOUBLE)) AS avg_book_price, count(f.book_price) AS loads
+SELECT l.lane_type, (CAST(sum(f.book_price) AS DOUBLE) / nullif(count(f.book_price), 0)) AS avg_book_price, count(f.book_price) AS loads
 FROM fact_load f JOIN dim_lane l USING (lane_id) GROUP BY l.lane_type
 """
 
 TOP_PRICED_LANES_SQL = """
 , t AS (
-  SELECT l.lane, avg(CAST(f.book_price AS DOUBLE)) AS avg_book_price, count(*) AS loads
+  SELECT l.lane, (CAST(sum(f.book_price) AS DOUBLE) / nullif(count(f.book_price), 0)) AS avg_book_price, count(*) AS loads
   FROM fact_load f JOIN dim_lane l USING (lane_id)
   WHERE f.is_delivered AND f.book_price <> 0 GROUP BY l.lane HAVING count(*) >= 10
 )
@@ -634,7 +634,7 @@ FROM f JOIN lq USING (lane_id) JOIN dim_lane l USING (lane_id)
 CARRIER_SCORECARD_SQL = """
 , d AS (SELECT * FROM int_loads WHERE NOT exclude_from_fact_flag AND load_was_cancelled = false)
 SELECT c.carrier_name, count(*) AS delivered_loads, CAST(sum(d.source_price) AS DECIMAL(28, 2)) AS total_source_price,
-  avg(CAST(d.carrier_rating AS DOUBLE)) AS avg_rating,
+  (CAST(sum(d.carrier_rating) AS DOUBLE) / nullif(count(d.carrier_rating), 0)) AS avg_rating,
   100.0 * count_if(d.pickup_date <= d.pickup_appointment_time)
     / nullif(count_if(d.pickup_date IS NOT NULL AND d.pickup_appointment_time IS NOT NULL), 0) AS pickup_on_time_pct,
   100.0 * count_if(d.delivery_date <= d.delivery_appointment_time)

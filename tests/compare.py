@@ -27,9 +27,9 @@ def _norm(v, digits: int):
         f = float(v)
         if math.isnan(f):
             return "nan"
-        return round(f, digits)
+        return float(f"{f:.{digits}g}") if f else 0.0
     if isinstance(v, int):
-        return float(v)
+        return float(f"{float(v):.{digits}g}") if v else 0.0
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, datetime.date):
@@ -43,7 +43,7 @@ def _norm(v, digits: int):
     return v
 
 
-def normalize(rows, digits: int = 6) -> list:
+def normalize(rows, digits: int = 9) -> list:
     out = [tuple(_norm(v, digits) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
@@ -62,7 +62,7 @@ def duck_rows(con, sql: str):
     return fixed
 
 
-def diff(spark_rows, duck, digits: int = 6, limit: int = 5) -> str | None:
+def diff(spark_rows, duck, digits: int = 9, limit: int = 5) -> str | None:
     a, b = normalize(spark_rows, digits), normalize(duck, digits)
     if a == b:
         return None

@@ -1,0 +1,35 @@
+"""Every query with reference SQL returns what DuckDB computes independently."""
+
+import os
+
+import pytest
+
+from compare import diff, duck_rows, duckdb_for
+from conftest import data_root
+from lanewise.plans import jobs
+from lanewise.plans.reference import reference_sql
+
+REFERENCE = reference_sql()
+
+
+def _folders():
+    root = os.environ.get("TEST_DATA_DIR", "")
+    out = ["sf0.01"]
+    if root and os.path.isdir(os.path.join(root, "odd")):
+        out.append("odd")
+    return out
+
+
+@pytest.fixture(scope="module", params=_folders())
+def folder(request):
+    path = f"{data_root()}/{request.param}"
+    return path, duckdb_for(path)
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE))
+def test_query_matches_reference(spark, folder, name):
+    path, con = folder
+    got = getattr(jobs, name)(spark, path).collect()
+    want = duck_rows(con, REFERENCE[name])
+    problem = diff(got, want)
+    assert problem is None, f"{name}: {problem}"
