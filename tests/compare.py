@@ -62,10 +62,27 @@ def duck_rows(con, sql: str):
     return fixed
 
 
-def diff(spark_rows, duck, digits: int = 9, limit: int = 5) -> str | None:
+def _close(x, y, tol: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return abs(x - y) <= tol
+    return x == y
+
+
+def diff(spark_rows, duck, digits: int = 9, limit: int = 5, tolerant: dict[int, float] | None = None) -> str | None:
+    """None when both results hold the same rows.  ``tolerant`` maps column
+    positions to an absolute tolerance, for values rounded from averages of
+    doubles, where an exact tie may round either way."""
     a, b = normalize(spark_rows, digits), normalize(duck, digits)
     if a == b:
         return None
+    if tolerant and len(a) == len(b):
+        keep = [i for i in range(len(a[0]) if a else 0) if i not in tolerant]
+        ka = sorted(a, key=lambda r: tuple(str(r[i]) for i in keep))
+        kb = sorted(b, key=lambda r: tuple(str(r[i]) for i in keep))
+        if all(
+            all(_close(x[i], y[i], tolerant.get(i, 0.0)) for i in range(len(x))) for x, y in zip(ka, kb)
+        ):
+            return None
     sa, sb = set(a), set(b)
     only_a = [r for r in a if r not in sb][:limit]
     only_b = [r for r in b if r not in sa][:limit]

@@ -11,6 +11,13 @@ from lanewise.plans.reference import reference_sql
 
 REFERENCE = reference_sql()
 
+# The mean of a double metric rounded to 2 decimals: an exact tie (the mean of
+# the true ratios is exactly x.xx5) may round either way between engines.
+TOLERANT = {
+    "lane_price_stats": {20: 0.0100001},
+    "lane_price_stats_without_outliers": {20: 0.0100001},
+}
+
 
 def _folders():
     root = os.environ.get("TEST_DATA_DIR", "")
@@ -31,5 +38,5 @@ def test_query_matches_reference(spark, folder, name):
     path, con = folder
     got = getattr(jobs, name)(spark, path).collect()
     want = duck_rows(con, REFERENCE[name])
-    problem = diff(got, want)
+    problem = diff(got, want, tolerant=TOLERANT.get(name))
     assert problem is None, f"{name}: {problem}"
