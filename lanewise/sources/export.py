@@ -44,6 +44,9 @@ def read_export_csv(spark: SparkSession, path: str, timestamp_format: str = "yyy
         .option("enforceSchema", True)
         .option("mode", "FAILFAST")
         .option("timestampNTZFormat", timestamp_format)
+        # An unquoted empty field is NULL and a quoted empty field ("") is an
+        # empty string; no text is read as NULL by its value.
+        .option("nullValue", "\u0000")
         .option("emptyValue", "")
         .csv(path)
     )

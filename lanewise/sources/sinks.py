@@ -21,6 +21,9 @@ def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, single
         out.write.mode("overwrite")
         .option("header", True)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
+        # Text is written exactly: Spark would otherwise trim padded values.
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
