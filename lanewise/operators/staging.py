@@ -9,7 +9,7 @@ inconsistent rows stay, flagged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.flags import count_true, is_false, is_true, is_zero, milestone_order_flags
@@ -21,7 +21,9 @@ def nulls_last_key(cols: list[str]) -> Column:
     """A struct that sorts rows by ``cols`` ascending with NULLs last.
 
     Each column contributes (is NULL, value): non-NULL values sort first and
-    compare by value; Spark compares structs field by field.
+    compare by value; Spark compares structs field by field.  ``min`` over it
+    picks the first row of a group in a mergeable way (used where partial
+    results of separate batches are combined).
     """
     fields = []
     for i, c in enumerate(cols):
@@ -33,25 +35,22 @@ def nulls_last_key(cols: list[str]) -> Column:
 def keep_first_per_key(df: DataFrame, key: Column, order_cols: list[str], copies_col: str) -> DataFrame:
     """One row per ``key``: the first row when sorted by ``order_cols``
     ascending, NULLs last, plus ``copies_col`` counting the key's rows.
-
-    Implemented as a ``min`` over a sort-key struct, which Spark aggregates
-    partially before the shuffle: a key repeated on millions of lines is
-    reduced on each map task first, so a hot key never lands whole in one
-    task (a window sort would put the whole group in one partition).
     Rows with a NULL key are dropped.
+
+    The first row is picked with ``row_number() = 1`` over the key, which
+    Spark plans with a group limit on both sides of the shuffle: every map
+    task keeps only its first row per key before shuffling, so a key repeated
+    on millions of lines never lands whole in one task.  The copies are
+    counted by a separate, partially aggregated count of the key alone; both
+    results are partitioned by the key, so they join without another shuffle
+    of the wide rows.
     """
     k = "__key"
-    agg = (
-        df.select(key.alias(k), *order_cols)
-        .where(F.col(k).isNotNull())
-        .groupBy(k)
-        .agg(F.min(nulls_last_key(order_cols)).alias("__first"), F.count(F.lit(1)).alias(copies_col))
-    )
-    return agg.select(
-        F.col(k),
-        *[F.col(f"__first.v{i}").alias(c) for i, c in enumerate(order_cols)],
-        F.col(copies_col),
-    )
+    keyed = df.select(key.alias(k), *order_cols).where(F.col(k).isNotNull())
+    order = Window.partitionBy(k).orderBy(*[F.col(c).asc_nulls_last() for c in order_cols])
+    first = keyed.withColumn("__rn", F.row_number().over(order)).where(F.col("__rn") == 1).drop("__rn")
+    copies = keyed.groupBy(k).agg(F.count(F.lit(1)).alias(copies_col))
+    return first.join(copies, k).select(F.col(k), *order_cols, F.col(copies_col))
 
 
 def clean_id(c: Column) -> Column:

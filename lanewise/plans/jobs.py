@@ -170,13 +170,12 @@ def lenient_export_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_batch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merges the typed export and the text batch into a load table (the
-    text batch twice, to show the merge is idempotent)."""
+    """Merges the typed export and then the text batch into a load table;
+    merging a batch again would change nothing (see the tests)."""
     table = f"{new_run_dir(spark, 'merge')}/loads"
     text = spark.read.parquet(f"{data_dir.rstrip('/')}/{TEXT}")
     merge_batch(spark, table, raw_export(spark, data_dir), "typed-export")
     merge_text_batch(spark, table, text, "text-export")
-    merge_text_batch(spark, table, text, "text-export")
     return read_load_table(spark, table).select(
         "load_id", "lane", "quote_date", "delivery_date", "book_price", "source_price", "pnl", "mileage",
         "load_was_cancelled", "copies",

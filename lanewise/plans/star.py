@@ -1,20 +1,24 @@
 """Building, testing and publishing the star schema.
 
-raw export -> staging (written) -> intermediate (written) -> outlier bounds
+raw export -> staging -> intermediate (written) -> outlier bounds (written)
 -> fact and five dimensions -> 48 data tests -> publish.
 
-The staging and intermediate layers are written once to the shared work
-folder and read back, which cuts their lineage (the deduplication shuffle is
-never recomputed, also not after an executor loss) and lets every mart and
-audit prune columns and push filters into a Parquet scan.  The marts are
-published only when every error-severity test passes; each published table
-replaces its earlier content in full.
+Staging is computed once and kept (memory, then disk) only while the lane
+medians and the intermediate layer are derived from it; the intermediate
+layer, a superset of staging, is written to the shared work folder and read
+back, and staging is then exposed as a projection of it.  Writing cuts the
+lineage (the deduplication shuffle is never recomputed, also not after an
+executor loss) and lets every mart and audit prune columns and push filters
+into a Parquet scan.  The marts are published only when every error-severity
+test passes; each published table replaces its earlier content in full.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.config import DEFAULT_CONFIG, PipelineConfig
@@ -88,10 +92,14 @@ def build_layers(
 ) -> Star:
     """Writes the staging and intermediate layers under ``work_dir`` and
     returns the star with lazily defined marts over the written layer."""
-    write_table(stg_loads(raw), f"{work_dir}/stg_loads")
-    staged = spark.read.parquet(f"{work_dir}/stg_loads")
-    write_table(int_loads(staged, cfg.broadcast_row_limit), f"{work_dir}/int_loads")
+    staging = stg_loads(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    staged_columns = staging.columns
+    try:
+        write_table(int_loads(staging, cfg.broadcast_row_limit), f"{work_dir}/int_loads")
+    finally:
+        staging.unpersist()
     loads = spark.read.parquet(f"{work_dir}/int_loads")
+    staged = loads.select(*staged_columns)
     # The one-row bounds table is written too: the fact and every check that
     # reads it then scan one tiny file instead of re-running the percentiles.
     write_table(marts.outlier_bounds(loads, cfg).coalesce(1), f"{work_dir}/price_outlier_bounds")
@@ -104,22 +112,16 @@ def run_checks(star: Star, raw: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG)
     return chk.quality_report(checks, tables)
 
 
-def publish(spark: SparkSession, star: Star, out_dir: str, raw: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG):
-    """Runs the 48 tests and, when no error test fails, writes every mart to
-    ``out_dir/<table>`` (replacing earlier content).  Returns the star read
-    back from the published tables and the test report (collected: it has
-    one row per test)."""
-    checks, tables = chk.star_checks(star, raw, cfg)
-    report_rows = chk.evaluate_report(checks, tables)
-    failed = [r.check_name for r in report_rows if r.severity == chk.ERROR and r.failures > 0]
-    if failed:
-        raise chk.QualityGateError(f"error-severity checks failed, nothing published: {failed}")
-    for name, df in star.tables().items():
-        write_table(df, f"{out_dir}/{name}")
+def write_marts(spark: SparkSession, star: Star, folder: str) -> Star:
+    """Writes every mart under ``folder`` (independent writes, run side by
+    side) and returns the star reading them back."""
+    with ThreadPoolExecutor(max_workers=len(star.tables())) as pool:
+        list(pool.map(lambda item: write_table(item[1], f"{folder}/{item[0]}"), star.tables().items()))
+
     def read(table: str) -> DataFrame:
-        return spark.read.parquet(f"{out_dir}/{table}")
+        return spark.read.parquet(f"{folder}/{table}")
 
-    published = replace(
+    return replace(
         star,
         fact=read("fact_load"),
         dim_shipper=read("dim_shipper"),
@@ -129,7 +131,34 @@ def publish(spark: SparkSession, star: Star, out_dir: str, raw: DataFrame, cfg:
         dim_date=read("dim_date"),
         bounds=read("price_outlier_bounds"),
     )
-    return published, report_rows
+
+
+def publish(
+    spark: SparkSession,
+    star: Star,
+    out_dir: str | None,
+    raw: DataFrame,
+    cfg: PipelineConfig = DEFAULT_CONFIG,
+    candidate_dir: str | None = None,
+):
+    """Tests the marts and publishes them when no error-severity test fails.
+
+    The marts are first written to a candidate folder in the shared work
+    area, so the 48 tests scan small written tables instead of recomputing
+    the marts.  With ``out_dir`` None the candidate folder is the published
+    location; otherwise every table is then written to ``out_dir/<table>``,
+    replacing earlier content.  When a test fails, ``QualityGateError`` is
+    raised and nothing is published.  Returns the published star and the
+    test report rows (one per test)."""
+    candidate = write_marts(spark, star, candidate_dir or f"{new_run_dir(spark, 'marts')}")
+    checks, tables = chk.star_checks(candidate, raw, cfg)
+    report_rows = chk.evaluate_report(checks, tables)
+    failed = [r.check_name for r in report_rows if r.severity == chk.ERROR and r.failures > 0]
+    if failed:
+        raise chk.QualityGateError(f"error-severity checks failed, nothing published: {failed}")
+    if out_dir is None:
+        return candidate, report_rows
+    return write_marts(spark, candidate, out_dir), report_rows
 
 
 def build_star(
@@ -141,12 +170,13 @@ def build_star(
 ):
     """The whole build: read, stage, enrich, test and publish.
 
-    Layers go to a fresh folder in the shared work area; marts go to
-    ``out_dir`` (a fresh work folder when not given).  Returns the published
-    star and the test report rows.
+    Layers and candidate marts go to a fresh folder in the shared work
+    area; the tested marts are published to ``out_dir`` (or stay in the work
+    folder when it is None).  Returns the published star and the test
+    report rows.
     """
     raw = read_export(spark, raw_path)
     states = read_state_codes(spark, states_path)
     run_dir = new_run_dir(spark, "star")
     star = build_layers(spark, raw, states, f"{run_dir}/layers", cfg)
-    return publish(spark, star, out_dir or f"{run_dir}/marts", raw, cfg)
+    return publish(spark, star, out_dir, raw, cfg, candidate_dir=f"{run_dir}/marts")
