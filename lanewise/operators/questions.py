@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.flags import is_false, is_true
 from lanewise.functions.stats import mean_round2, median_round2, safe_pct
+from lanewise.session import broadcast_if_bounded
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -113,9 +114,14 @@ def lanes_into_state(dim_lane: DataFrame, state: str) -> DataFrame:
 
 
 def top_carriers_into_state(
-    fact: DataFrame, dim_lane: DataFrame, dim_carrier: DataFrame, state: str, n: int = 1
+    fact: DataFrame,
+    dim_lane: DataFrame,
+    dim_carrier: DataFrame,
+    state: str,
+    n: int = 1,
+    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
-    into = delivered(fact).join(F.broadcast(lanes_into_state(dim_lane, state)), "lane_id", "left_semi")
+    into = delivered(fact).join(broadcast_if_bounded(lanes_into_state(dim_lane, state), max_broadcast_rows), "lane_id", "left_semi")
     counts = into.groupBy("carrier_id").agg(F.count(F.lit(1)).alias("delivered_loads"))
     named = counts.join(dim_carrier, "carrier_id")
     out = ranked(named, [F.col("delivered_loads").desc(), F.col("carrier_name").asc_nulls_last()], n)
@@ -178,14 +184,27 @@ def governed_value(m: str) -> Column:
     return F.when(~F.col("price_analysis_exclude_flag") & (F.col(m) != 0), F.col(m))
 
 
-def governed_averages(fact: DataFrame, dim_lane: DataFrame, by: str = "pickup_state") -> DataFrame:
+def governed_averages(
+    fact: DataFrame,
+    dim_lane: DataFrame,
+    by: str = "pickup_state",
+    mode: str = "include",
+    max_broadcast_rows: int = 1_000_000,
+) -> DataFrame:
     """Means and medians of counted prices, mean non-zero mileage and the
-    book-per-mile ratio as sum over sum, per value of a lane attribute."""
-    lanes = dim_lane.select("lane_id", by)
+    book-per-mile ratio as sum over sum, per value of a lane attribute.
+
+    In mode 'exclude' a price also stops counting when its outlier flag is
+    set.  Medians need the values themselves, so the lane attribute is
+    attached to every fact row first; the lane table is broadcast when its
+    size is within the bound (a hot lane then never skews a shuffle join)."""
+    lanes = broadcast_if_bounded(dim_lane.select("lane_id", by), max_broadcast_rows)
     rows = fact.join(lanes, "lane_id")
     aggs = []
     for m in ("book_price", "source_price", "pnl"):
         v = governed_value(m)
+        if mode == "exclude":
+            v = F.when(~F.col(f"{m}_outlier_flag"), v)
         aggs.append(mean_round2(v).alias(f"{m}_avg"))
         aggs.append(median_round2(v).alias(f"{m}_median"))
     mil = F.when(F.col("mileage") != 0, F.col("mileage"))
