@@ -364,3 +364,45 @@ SELECT lane, count(*) AS n_values, min(mileage) AS min_mileage, max(mileage) AS
   map_from_entries(list(struct_pack(k := CAST(mileage AS VARCHAR), v := cnt))) AS value_counts
 FROM p GROUP BY lane HAVING count(*) > 1 AND max(mileage) - min(mileage) > 100
 """
+
+
+def _row_problems_sql(table: str, fields: list[tuple[str, str]], id_col: str = "load_id") -> str:
+    items = []
+    for name, kind in fields:
+        items.append(f"CASE WHEN {name} IS NULL THEN '{name}:null' END")
+        if kind == "text":
+            items.append(f"CASE WHEN trim({name}) = '' THEN '{name}:blank' END")
+        elif kind == "number":
+            items.append(f"CASE WHEN {name} = 0 THEN '{name}:zero' END")
+    arr = "list_filter([" + ", ".join(items) + "], lambda x: x IS NOT NULL)"
+    return (
+        f"SELECT {id_col} AS load_id, p AS problem_columns, CAST(len(p) AS INTEGER) AS n_problems "
+        f"FROM (SELECT {id_col}, {arr} AS p FROM {table}) WHERE len(p) > 0"
+    )
+
+
+def _kind(t: str) -> str:
+    if t == "string":
+        return "text"
+    if t.startswith("decimal") or t in ("double", "int", "bigint"):
+        return "number"
+    return "other"
+
+
+def _raw_fields() -> list[tuple[str, str]]:
+    from lanewise.schemas import RAW_FIELDS
+
+    return [(n, _kind(t.simpleString())) for n, t in RAW_FIELDS]
+
+
+FACT_FIELD_KINDS = [
+    (c, "text") if c in ("load_id", "shipper_id", "carrier_id", "lane_id", "equipment_id", "sourcing_channel")
+    else (c, "number") if c in (
+        "book_price", "source_price", "pnl", "pnl_calculated", "mileage", "book_price_per_mile", "zero_entry_count"
+    )
+    else (c, "other")
+    for c in __import__("lanewise.operators.marts", fromlist=["FACT_COLUMNS"]).FACT_COLUMNS
+]
+
+ROW_PROBLEMS_RAW_SQL = _row_problems_sql("loads_raw", _raw_fields())
+ROW_PROBLEMS_FACT_SQL = _row_problems_sql("fact_load", FACT_FIELD_KINDS)

@@ -188,15 +188,19 @@ def latest_month_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_latest_month(star_of(spark, data_dir), path)
 
 
+# An example analyst question for the ad-hoc SQL entry: delivered loads and
+# revenue per equipment type.  The same text runs in Spark SQL and DuckDB.
+AD_HOC_STAR_QUERY_SQL = (
+    "SELECT e.equipment_type, count(*) AS delivered_loads, sum(f.book_price) AS revenue "
+    "FROM fact_load f LEFT JOIN dim_equipment e ON f.equipment_id = e.equipment_id "
+    "WHERE f.is_delivered GROUP BY e.equipment_type ORDER BY revenue DESC NULLS LAST, e.equipment_type"
+)
+
+
 def ad_hoc_star_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An example analyst question answered through the ad-hoc SQL entry:
-    delivered loads and revenue per equipment type."""
-    sql = (
-        "SELECT e.equipment_type, count(*) AS delivered_loads, sum(f.book_price) AS revenue "
-        "FROM fact_load f LEFT JOIN dim_equipment e ON f.equipment_id = e.equipment_id "
-        "WHERE f.is_delivered GROUP BY e.equipment_type ORDER BY revenue DESC NULLS LAST, e.equipment_type"
-    )
-    return star_sql(spark, star_of(spark, data_dir), sql, DEFAULT_CONFIG.adhoc_row_limit)
+    """Answers the example analyst question through the ad-hoc SQL entry,
+    capped at 200 rows."""
+    return star_sql(spark, star_of(spark, data_dir), AD_HOC_STAR_QUERY_SQL, DEFAULT_CONFIG.adhoc_row_limit)
 
 
 # Streaming ----------------------------------------------------------------------------

@@ -8,7 +8,9 @@ a final SELECT over the star's common table expressions and completed here.
 from __future__ import annotations
 
 from lanewise.operators import audits, bi, checks, profiling, questions
-from lanewise.plans import star_sql
+from lanewise.plans import merge, star_sql
+from lanewise.sources import export
+from lanewise.streaming import loads as streaming
 
 
 def _star(sql: str) -> str:
@@ -101,4 +103,18 @@ def reference_sql() -> dict[str, str]:
         "lane_mileage_inventory": profiling.LANE_MILEAGE_INVENTORY_SQL,
         "duplicate_summary": profiling.DUPLICATE_SUMMARY_SQL,
         "duplicate_rows": profiling.DUPLICATE_ROWS_SQL,
+        "export_ingest": export.EXPORT_INGEST_SQL,
+        "lenient_export_parse": export.LENIENT_EXPORT_PARSE_SQL,
+        "text_batch_merge": merge.TEXT_BATCH_MERGE_SQL,
+        "stream_unique_loads": _star(streaming.STREAM_UNIQUE_LOADS_SQL),
+        "stream_monthly_delivered": _star(streaming.STREAM_MONTHLY_DELIVERED_SQL),
+        "row_problems_raw": audits.ROW_PROBLEMS_RAW_SQL,
+        "row_problems_fact": _star(audits.ROW_PROBLEMS_FACT_SQL),
+        "ad_hoc_star_query": _star(_ad_hoc()),
     }
+
+
+def _ad_hoc() -> str:
+    from lanewise.plans.jobs import AD_HOC_STAR_QUERY_SQL
+
+    return AD_HOC_STAR_QUERY_SQL

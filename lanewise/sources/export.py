@@ -130,3 +130,25 @@ __all__ = [
     "read_text_export_csv",
     "TEXT_COLUMNS",
 ]
+
+
+# Reference SQL (DuckDB) over the tables as views.
+
+EXPORT_INGEST_SQL = "SELECT * FROM loads_raw"
+
+
+def _lenient_sql(name: str, dtype) -> str:
+    t = f"trim({name})"
+    if isinstance(dtype, TimestampNTZType):
+        return (
+            f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}})?') "
+            f"THEN TRY_CAST(replace({t}, 'T', ' ') AS TIMESTAMP) END AS {name}"
+        )
+    if isinstance(dtype, DecimalType):
+        return f"CASE WHEN regexp_full_match({t}, '-?[0-9]+(\\.[0-9]{{1,2}})?') THEN TRY_CAST({t} AS DECIMAL(18, 2)) END AS {name}"
+    if isinstance(dtype, BooleanType):
+        return f"coalesce(lower({t}) IN ('true', 't', '1', 'yes'), false) AS {name}"
+    return name
+
+
+LENIENT_EXPORT_PARSE_SQL = "SELECT " + ", ".join(_lenient_sql(n, t) for n, t in RAW_FIELDS) + " FROM load_export_text"

@@ -137,3 +137,17 @@ def run_to_completion(query: StreamingQuery) -> None:
         query.processAllAvailable()
     finally:
         query.stop()
+
+
+# Reference SQL (DuckDB): what the streams hold after all lines, stated over
+# the star's common table expressions.
+
+STREAM_UNIQUE_LOADS_SQL = """
+SELECT id AS load_id, lane, quote_date, delivery_date, book_price, source_price, pnl, mileage, load_was_cancelled,
+  dup_id_copies AS copies FROM kept
+"""
+
+STREAM_MONTHLY_DELIVERED_SQL = """
+SELECT strftime(delivery_date, '%Y-%m') AS year_month, count(*) AS delivered_loads FROM fact_load
+WHERE is_delivered AND delivery_date IS NOT NULL GROUP BY 1
+"""
