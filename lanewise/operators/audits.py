@@ -263,7 +263,7 @@ def row_problems(df: DataFrame, id_col: str = "load_id") -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB), final SELECTs over the star's common table expressions.
+# Expected-result SQL (DuckDB), final SELECTs over the star's common table expressions.
 
 
 def _lane_stats_sql(mode: str) -> str:

@@ -223,7 +223,7 @@ def bi_slice(star, filters: dict[str, list], max_broadcast_rows: int = 1_000_000
     return bi_measures(rows)
 
 
-# Reference SQL (DuckDB), final SELECTs over the star's common table expressions.
+# Expected-result SQL (DuckDB), final SELECTs over the star's common table expressions.
 
 _MEASURES_SQL = """count_if(is_delivered) AS delivered_loads,
   count_if(coalesce(load_was_cancelled, false)) AS cancelled_loads,

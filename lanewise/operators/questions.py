@@ -423,7 +423,7 @@ def carrier_scorecard(loads: DataFrame, dim_carrier: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) ------------------------------------------------------------
+# Expected-result SQL (DuckDB) ------------------------------------------------------------
 # Each statement independently states a question's answer over the star's
 # common table expressions (see lanewise.plans.star_sql).
 

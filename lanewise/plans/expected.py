@@ -1,4 +1,4 @@
-"""Registry of the reference SQL statements that state query results.
+"""Registry of the expected-result SQL statements that state query results.
 
 Each statement is DuckDB SQL over the tables loads_raw, load_export_text and
 state_codes (registered as views).  Statements about the star are written as
@@ -17,7 +17,7 @@ def _star(sql: str) -> str:
     return star_sql.star_query(sql)
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name -> complete DuckDB statement."""
     return {
         "star_build": _star(star_sql.STAR_BUILD_SQL),

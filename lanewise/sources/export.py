@@ -132,7 +132,7 @@ __all__ = [
 ]
 
 
-# Reference SQL (DuckDB) over the tables as views.
+# Expected-result SQL (DuckDB) over the tables as views.
 
 EXPORT_INGEST_SQL = "SELECT * FROM loads_raw"
 

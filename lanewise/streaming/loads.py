@@ -139,7 +139,7 @@ def run_to_completion(query: StreamingQuery) -> None:
         query.stop()
 
 
-# Reference SQL (DuckDB): what the streams hold after all lines, stated over
+# Expected-result SQL (DuckDB): what the streams hold after all lines, stated over
 # the star's common table expressions.
 
 STREAM_UNIQUE_LOADS_SQL = """

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns what DuckDB computes independently."""
+"""Every query with expected-result SQL returns what DuckDB computes independently."""
 
 import os
 
@@ -7,9 +7,9 @@ import pytest
 from compare import diff, duck_rows, duckdb_for
 from conftest import data_root
 from lanewise.plans import jobs
-from lanewise.plans.reference import reference_sql
+from lanewise.plans.expected import expected_sql
 
-REFERENCE = reference_sql()
+EXPECTED = expected_sql()
 
 # The mean of a double metric rounded to 2 decimals: an exact tie (the mean of
 # the true ratios is exactly x.xx5) may round either way between engines.
@@ -33,10 +33,10 @@ def folder(request):
     return path, duckdb_for(path)
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_query_matches_reference(spark, folder, name):
+@pytest.mark.parametrize("name", sorted(EXPECTED))
+def test_query_matches_expected_sql(spark, folder, name):
     path, con = folder
     got = getattr(jobs, name)(spark, path).collect()
-    want = duck_rows(con, REFERENCE[name])
+    want = duck_rows(con, EXPECTED[name])
     problem = diff(got, want, tolerant=TOLERANT.get(name))
     assert problem is None, f"{name}: {problem}"

@@ -1,4 +1,4 @@
-"""Statistics without reference SQL, checked against brute-force numpy
+"""Statistics without expected-result SQL, checked against brute-force numpy
 computations from the published formulas, plus the approximate variants'
 rank guarantees."""
 
