@@ -28,7 +28,10 @@ def export_latest_month(star, path: str, single_file_max_rows: int = 5_000_000)
     loads; a larger month is written as a sorted series of part files
     (range-partitioned, so part order is row order) instead of funnelling
     it through one task.  Returns the exported rows as a DataFrame."""
-    rows = latest_month_loads(star.fact, star.dim_shipper, star.dim_carrier, star.dim_lane)
+    # The month's rows are computed once and checkpointed to the shared
+    # work folder, then counted, written and returned without recomputing
+    # the fact joins.
+    rows = latest_month_loads(star.fact, star.dim_shipper, star.dim_carrier, star.dim_lane).checkpoint(eager=True)
     n = rows.limit(single_file_max_rows + 1).count()
-    write_csv(rows, path, EXPORT_COLUMNS, single_file=n <= single_file_max_rows)
-    return rows
+    write_csv(rows.orderBy("delivery_date", "load_id"), path, EXPORT_COLUMNS, single_file=n <= single_file_max_rows)
+    return rows.orderBy("delivery_date", "load_id")

@@ -269,6 +269,9 @@ def raw_lane_mileage_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     from lanewise.sources.sinks import write_csv
 
     out = audits.raw_lane_mileage_spread(raw_export(spark, data_dir), DEFAULT_CONFIG.mileage_spread_threshold)
+    # One row per inconsistent lane: computed once (the raw deduplication is
+    # the expensive part), checkpointed, then written and returned.
+    out = out.checkpoint(eager=True).orderBy(F.col("spread").desc(), F.col("lane").asc_nulls_last())
     report = out.withColumn("value_counts", F.to_json("value_counts"))
     write_csv(report, f"{new_run_dir(spark, 'mileage')}/raw_lane_mileage_spread_csv")
     return out
