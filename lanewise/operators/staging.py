@@ -102,48 +102,45 @@ def parse_lane(df: DataFrame, col: str = "lane") -> DataFrame:
     return df.withColumns(lane_parts(F.col(col)))
 
 
+def _with_flags(df: DataFrame, names: list[str]) -> DataFrame:
+    flags = staging_flags()
+    return df.withColumns({n: flags[n] for n in names})
+
+
 def lane_format_flag(df: DataFrame) -> DataFrame:
-    return df.withColumn(
-        "lane_format_invalid_flag",
-        lane_format_invalid(
-            F.col("lane"),
-            F.col("pickup_city"),
-            F.col("pickup_state"),
-            F.col("delivery_city"),
-            F.col("delivery_state"),
-        ),
-    )
+    """Adds lane_format_invalid_flag over the parsed lane parts."""
+    return _with_flags(df, ["lane_format_invalid_flag"])
 
 
 def date_order_flags(df: DataFrame, strict: bool = True) -> DataFrame:
     """Ten ``<a>_after_<b>_flag`` columns, their count, any-flag and the
-    ``pickup_gt_delivery_flag`` alias."""
+    ``pickup_gt_delivery_flag`` alias.  ``strict`` compares with '>',
+    otherwise with '>='."""
     flags = {f"{k}_flag": v for k, v in milestone_order_flags(strict).items()}
-    out = df.withColumns(flags)
-    names = [f"{pair_flag_name(a, b)}_flag" for a, b in MILESTONE_PAIRS]
-    return out.withColumns(
+    count = count_true(list(flags.values()))
+    return df.withColumns(
         {
-            "pickup_gt_delivery_flag": F.col("pickup_after_delivery_flag"),
-            "date_order_flag_count": count_true([F.col(n) for n in names]),
+            **flags,
+            "pickup_gt_delivery_flag": flags["pickup_after_delivery_flag"],
+            "date_order_flag_count": count,
+            "any_date_order_flag": count > 0,
         }
-    ).withColumn("any_date_order_flag", F.col("date_order_flag_count") > 0)
+    )
 
 
 def zero_flags(df: DataFrame) -> DataFrame:
-    out = df.withColumns(
-        {
-            "zero_book_price_flag": is_zero(F.col("book_price")),
-            "zero_source_price_flag": is_zero(F.col("source_price")),
-            "zero_pnl_flag": is_zero(F.col("pnl")),
-            "zero_mileage_flag": is_zero(F.col("mileage")),
-            "zero_mileage_active_flag": is_zero(F.col("mileage")) & is_false(F.col("load_was_cancelled")),
-        }
-    )
-    return out.withColumn(
-        "zero_entry_count",
-        count_true(
-            [F.col(c) for c in ("zero_book_price_flag", "zero_source_price_flag", "zero_pnl_flag", "zero_mileage_flag")]
-        ),
+    """Zero flags of book price, source price, pnl and mileage, their count,
+    and zero mileage on an active load."""
+    return _with_flags(
+        df,
+        [
+            "zero_book_price_flag",
+            "zero_source_price_flag",
+            "zero_pnl_flag",
+            "zero_mileage_flag",
+            "zero_mileage_active_flag",
+            "zero_entry_count",
+        ],
     )
 
 
@@ -151,40 +148,60 @@ def price_status_flags(df: DataFrame) -> DataFrame:
     """Cancelled loads with any non-zero price or pnl (NULL as 0), and active
     loads with any price or pnl equal to 0; their OR excludes a load from
     price analysis."""
-    bp, sp, pnl = F.col("book_price"), F.col("source_price"), F.col("pnl")
-    z = F.lit(0)
-    cancelled_nonzero = is_true(F.col("load_was_cancelled")) & (
-        (F.coalesce(bp, z) != 0) | (F.coalesce(sp, z) != 0) | (F.coalesce(pnl, z) != 0)
-    )
-    active_zero = is_false(F.col("load_was_cancelled")) & (is_zero(bp) | is_zero(sp) | is_zero(pnl))
-    return df.withColumns(
-        {
-            "cancelled_nonzero_price_flag": cancelled_nonzero,
-            "zero_price_active_flag": active_zero,
-        }
-    ).withColumn(
-        "price_analysis_exclude_flag", F.col("cancelled_nonzero_price_flag") | F.col("zero_price_active_flag")
-    )
+    return _with_flags(df, ["cancelled_nonzero_price_flag", "zero_price_active_flag", "price_analysis_exclude_flag"])
 
 
 def pnl_reconcile(df: DataFrame) -> DataFrame:
     """pnl_calculated = book - source; mismatch is a NULL-safe inequality."""
-    calc = F.col("book_price") - F.col("source_price")
-    return df.withColumns(
-        {"pnl_calculated": calc, "pnl_mismatch_flag": ~F.col("pnl").eqNullSafe(calc)}
-    )
+    return _with_flags(df, ["pnl_calculated", "pnl_mismatch_flag"])
 
 
 def stg_loads(raw: DataFrame) -> DataFrame:
-    """The whole staging layer over the 31-column raw export."""
+    """The whole staging layer over the 31-column raw export.
+
+    The kept line is cleaned and parsed in one projection, and every flag is
+    added in a second one (each flag is a column expression over the first),
+    so Spark analyzes and generates code for two flat projections instead of
+    a long chain of small ones."""
     kept = keep_first_per_key(raw, clean_id(F.col("load_id")), RAW_COLUMNS, "dup_id_copies")
-    return (
-        clean_loads(kept)
-        .transform(parse_lane)
-        .transform(lane_format_flag)
-        .withColumn("dup_id_flag", F.col("dup_id_copies") > 1)
-        .transform(date_order_flags)
-        .transform(zero_flags)
-        .transform(price_status_flags)
-        .transform(pnl_reconcile)
+    cleaned = clean_loads(kept)
+    parsed = cleaned.select("*", *[v.alias(k) for k, v in lane_parts(F.col("lane")).items()])
+    return parsed.select("*", *[c.alias(n) for n, c in staging_flags().items()])
+
+
+def staging_flags() -> dict[str, Column]:
+    """Every row-level flag of the staging layer, by name, in order."""
+    col = F.col
+    bp, sp, pnl, mileage, cancelled = col("book_price"), col("source_price"), col("pnl"), col("mileage"), col(
+        "load_was_cancelled"
     )
+    order = {f"{k}_flag": v for k, v in milestone_order_flags(True).items()}
+    zeros = {
+        "zero_book_price_flag": is_zero(bp),
+        "zero_source_price_flag": is_zero(sp),
+        "zero_pnl_flag": is_zero(pnl),
+        "zero_mileage_flag": is_zero(mileage),
+    }
+    z = F.lit(0)
+    cancelled_nonzero = is_true(cancelled) & ((F.coalesce(bp, z) != 0) | (F.coalesce(sp, z) != 0) | (F.coalesce(pnl, z) != 0))
+    active_zero = is_false(cancelled) & (is_zero(bp) | is_zero(sp) | is_zero(pnl))
+    calc = bp - sp
+    flags = {
+        "lane_format_invalid_flag": lane_format_invalid(
+            col("lane"), col("pickup_city"), col("pickup_state"), col("delivery_city"), col("delivery_state")
+        ),
+        "dup_id_flag": col("dup_id_copies") > 1,
+        **order,
+        "pickup_gt_delivery_flag": order["pickup_after_delivery_flag"],
+        "date_order_flag_count": count_true(list(order.values())),
+        "any_date_order_flag": count_true(list(order.values())) > 0,
+        **zeros,
+        "zero_mileage_active_flag": is_zero(mileage) & is_false(cancelled),
+        "zero_entry_count": count_true(list(zeros.values())),
+        "cancelled_nonzero_price_flag": cancelled_nonzero,
+        "zero_price_active_flag": active_zero,
+        "price_analysis_exclude_flag": cancelled_nonzero | active_zero,
+        "pnl_calculated": calc,
+        "pnl_mismatch_flag": ~pnl.eqNullSafe(calc),
+    }
+    return flags
