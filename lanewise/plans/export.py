@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lanewise.operators.questions import latest_month_loads
+from lanewise.session import checkpointed
 from lanewise.sources.sinks import write_csv
 
 EXPORT_COLUMNS = [
@@ -31,7 +32,7 @@ def export_latest_month(star, path: str, single_file_max_rows: int = 5_000_000)
     # The month's rows are computed once and checkpointed to the shared
     # work folder, then counted, written and returned without recomputing
     # the fact joins.
-    rows = latest_month_loads(star.fact, star.dim_shipper, star.dim_carrier, star.dim_lane).checkpoint(eager=True)
+    rows = checkpointed(latest_month_loads(star.fact, star.dim_shipper, star.dim_carrier, star.dim_lane))
     n = rows.limit(single_file_max_rows + 1).count()
     write_csv(rows.orderBy("delivery_date", "load_id"), path, EXPORT_COLUMNS, single_file=n <= single_file_max_rows)
     return rows.orderBy("delivery_date", "load_id")

@@ -22,7 +22,7 @@ from lanewise.plans.export import export_latest_month
 from lanewise.plans.merge import merge_batch, merge_text_batch, read_load_table
 from lanewise.plans.star import Star, build_star
 from lanewise.plans.study import study_summary
-from lanewise.session import new_run_dir
+from lanewise.session import checkpointed, new_run_dir
 from lanewise.sources.export import parse_text_export, read_export, write_raw
 from lanewise.streaming import loads as streaming
 
@@ -271,7 +271,7 @@ def raw_lane_mileage_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     out = audits.raw_lane_mileage_spread(raw_export(spark, data_dir), DEFAULT_CONFIG.mileage_spread_threshold)
     # One row per inconsistent lane: computed once (the raw deduplication is
     # the expensive part), checkpointed, then written and returned.
-    out = out.checkpoint(eager=True).orderBy(F.col("spread").desc(), F.col("lane").asc_nulls_last())
+    out = checkpointed(out).orderBy(F.col("spread").desc(), F.col("lane").asc_nulls_last())
     report = out.withColumn("value_counts", F.to_json("value_counts"))
     write_csv(report, f"{new_run_dir(spark, 'mileage')}/raw_lane_mileage_spread_csv")
     return out

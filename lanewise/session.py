@@ -72,3 +72,10 @@ def scale_settings(cores: int, input_bytes: int) -> dict[str, str]:
         "spark.sql.files.maxPartitionBytes": str(512 * 1024 * 1024),
         "spark.sql.session.timeZone": "UTC",
     }
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder,
+    with its lineage cut (a reliable checkpoint survives executor loss)."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
