@@ -277,3 +277,30 @@ def test_publish_writes_marts_and_report(spark, scratch):
     assert published.fact.count() == 1
     # Fact plus excluded loads equals the staged loads.
     assert published.fact.count() + star.loads.where("exclude_from_fact_flag").count() == star.staged.count()
+
+
+def test_time_gaps_ignore_the_session_time_zone(spark):
+    # Local times across a daylight-saving change: the gap is two hours.
+    from lanewise.operators import profiling
+
+    raw = raw_df(
+        spark,
+        [
+            line(
+                load_id="d",
+                pickup_date=dt.datetime(2024, 3, 10, 3, 30),
+                delivery_date=dt.datetime(2024, 3, 10, 1, 30),
+                pickup_appointment_time=dt.datetime(2024, 3, 10, 1, 30),
+                carrier_on_time_to_pickup=False,
+            )
+        ],
+    )
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        gap = chk.check_raw_pickup_after_delivery(raw).collect()[0].delivery_minus_pickup_seconds
+        hours = profiling.tolerance_mismatch_rows(raw, 24).collect()[0].gap_hours
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert gap == -7200
+    assert hours == pytest.approx(2.0)
