@@ -423,6 +423,38 @@ def carrier_scorecard(loads: DataFrame, dim_carrier: DataFrame) -> DataFrame:
     )
 
 
+def carrier_on_time_trend(loads: DataFrame, dim_carrier: DataFrame) -> DataFrame:
+    """Per carrier and delivery month of delivered fact loads: volume, the
+    measured on-time rates (actual <= appointment, among loads with both
+    times) and the reported overall on-time rate, to see whether reported
+    flags drift away from the appointment data over time."""
+    f = loads.where(
+        ~F.col("exclude_from_fact_flag") & is_false(F.col("load_was_cancelled")) & F.col("delivery_date").isNotNull()
+    )
+
+    def on_time(actual: str, appt: str) -> Column:
+        both = F.col(actual).isNotNull() & F.col(appt).isNotNull()
+        return safe_pct(F.count_if(both & (F.col(actual) <= F.col(appt))), F.count_if(both))
+
+    per = f.groupBy("carrier_id", F.date_format("delivery_date", "yyyy-MM").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("delivered_loads"),
+        on_time("pickup_date", "pickup_appointment_time").alias("pickup_on_time_pct"),
+        on_time("delivery_date", "delivery_appointment_time").alias("delivery_on_time_pct"),
+        safe_pct(
+            F.count_if(is_true(F.col("carrier_on_time_overall"))), F.count(F.col("carrier_on_time_overall"))
+        ).alias("reported_on_time_pct"),
+    )
+    return per.join(dim_carrier, "carrier_id").select(
+        "carrier_name",
+        "year_month",
+        "delivered_loads",
+        "pickup_on_time_pct",
+        "delivery_on_time_pct",
+        "reported_on_time_pct",
+        (F.col("reported_on_time_pct") - F.col("delivery_on_time_pct")).alias("reported_minus_measured_pct"),
+    )
+
+
 # Expected-result SQL (DuckDB) ------------------------------------------------------------
 # Each statement independently states a question's answer over the star's
 # common table expressions (see lanewise.plans.star_sql).
@@ -673,3 +705,21 @@ LEFT JOIN dim_lane l ON l.lane_id = f.lane_id
 WHERE f.is_delivered AND date_trunc('month', CAST(f.delivery_date AS DATE)) = m.m
 ORDER BY f.delivery_date, f.load_id
 """
+
+CARRIER_ON_TIME_TREND_SQL = """
+, d AS (
+  SELECT * FROM int_loads
+  WHERE NOT exclude_from_fact_flag AND load_was_cancelled = false AND delivery_date IS NOT NULL
+), g AS (
+  SELECT carrier_id, strftime(delivery_date, '%Y-%m') AS year_month, count(*) AS delivered_loads,
+    100.0 * count_if(pickup_date <= pickup_appointment_time)
+      / nullif(count_if(pickup_date IS NOT NULL AND pickup_appointment_time IS NOT NULL), 0) AS pickup_on_time_pct,
+    100.0 * count_if(delivery_date <= delivery_appointment_time)
+      / nullif(count_if(delivery_date IS NOT NULL AND delivery_appointment_time IS NOT NULL), 0) AS delivery_on_time_pct,
+    100.0 * count_if(carrier_on_time_overall) / nullif(count(carrier_on_time_overall), 0) AS reported_on_time_pct
+  FROM d GROUP BY ALL
+)
+SELECT c.carrier_name, g.year_month, g.delivered_loads, g.pickup_on_time_pct, g.delivery_on_time_pct,
+  g.reported_on_time_pct, g.reported_on_time_pct - g.delivery_on_time_pct AS reported_minus_measured_pct
+FROM g JOIN dim_carrier c USING (carrier_id)
+"""

@@ -403,6 +403,12 @@ def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.carrier_scorecard(s.loads, s.dim_carrier)
 
 
+def carrier_on_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly measured versus reported on-time rates per carrier."""
+    s = star_of(spark, data_dir)
+    return questions.carrier_on_time_trend(s.loads, s.dim_carrier)
+
+
 # Raw profiles ----------------------------------------------------------------------------
 
 
