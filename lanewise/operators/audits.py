@@ -17,6 +17,7 @@ from lanewise.config import DEFAULT_CONFIG, PipelineConfig
 from lanewise.functions.flags import is_false, is_true
 from lanewise.functions.stats import mean_round2, median_round2, round_half_up, safe_pct
 from lanewise.functions.text import blank, money_text, trim_whitespace
+from lanewise.operators.marts import FACT_COLUMNS
 from lanewise.operators.questions import mean
 from lanewise.schemas import PRICE_METRICS
 
@@ -401,7 +402,7 @@ FACT_FIELD_KINDS = [
         "book_price", "source_price", "pnl", "pnl_calculated", "mileage", "book_price_per_mile", "zero_entry_count"
     )
     else (c, "other")
-    for c in __import__("lanewise.operators.marts", fromlist=["FACT_COLUMNS"]).FACT_COLUMNS
+    for c in FACT_COLUMNS
 ]
 
 ROW_PROBLEMS_RAW_SQL = _row_problems_sql("loads_raw", _raw_fields())

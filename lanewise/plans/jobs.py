@@ -24,6 +24,7 @@ from lanewise.plans.star import Star, build_star
 from lanewise.plans.study import study_summary
 from lanewise.session import checkpointed, new_run_dir
 from lanewise.sources.export import parse_text_export, read_export, write_raw
+from lanewise.sources.sinks import write_table
 from lanewise.streaming import loads as streaming
 
 RAW = "loads_raw.parquet"
@@ -34,6 +35,14 @@ _lock = threading.Lock()
 _stars: dict[tuple, tuple[Star, list]] = {}
 
 
+def write_listing(spark: SparkSession, name: str, rows: DataFrame) -> str:
+    """Writes the lines behind an audit's counts to a table in the shared work
+    folder, for inspection, and returns its path."""
+    path = f"{new_run_dir(spark, 'listing')}/{name}"
+    write_table(rows, path)
+    return path
+
+
 def raw_path(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/{RAW}"
 
@@ -462,7 +471,11 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def negative_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.negative_values(raw_export(spark, data_dir))
+    """Negative counts per numeric column; the lines with any negative value
+    are written as a listing."""
+    raw = raw_export(spark, data_dir)
+    write_listing(spark, "negative_value_lines", profiling.negative_value_rows(raw))
+    return profiling.negative_values(raw)
 
 
 def pnl_tolerance_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -486,19 +499,36 @@ def cross_period_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def on_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.on_time_audit(raw_export(spark, data_dir), by_date=False)
+    """Recomputed versus reported on-time status; mismatching lines are
+    written as a listing."""
+    raw = raw_export(spark, data_dir)
+    write_listing(spark, "on_time_mismatches", profiling.on_time_mismatch_rows(raw, by_date=False))
+    return profiling.on_time_audit(raw, by_date=False)
 
 
 def on_time_audit_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.on_time_audit(raw_export(spark, data_dir), by_date=True)
+    """The on-time audit on calendar dates; mismatching lines are written as
+    a listing."""
+    raw = raw_export(spark, data_dir)
+    write_listing(spark, "on_time_mismatches_by_date", profiling.on_time_mismatch_rows(raw, by_date=True))
+    return profiling.on_time_audit(raw, by_date=True)
 
 
 def exact_appointment_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.exact_appointment_matches(raw_export(spark, data_dir))
+    """Pickups exactly at the appointment by reported flag; the matching
+    lines are written as a listing."""
+    raw = raw_export(spark, data_dir)
+    write_listing(spark, "exact_appointment_lines", profiling.exact_appointment_rows(raw))
+    return profiling.exact_appointment_matches(raw)
 
 
 def on_time_tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.on_time_tolerance_sweep(raw_export(spark, data_dir), DEFAULT_CONFIG.on_time_windows)
+    """Pickups within each window of the appointment; the lines mismatching
+    in the widest window are written as a listing."""
+    raw = raw_export(spark, data_dir)
+    widest = max(DEFAULT_CONFIG.on_time_windows)
+    write_listing(spark, f"tolerance_mismatches_{widest}h", profiling.tolerance_mismatch_rows(raw, widest))
+    return profiling.on_time_tolerance_sweep(raw, DEFAULT_CONFIG.on_time_windows)
 
 
 def overall_flag_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from lanewise.operators import audits
 from lanewise.operators import checks as chk
 from lanewise.operators import questions
 from lanewise.plans.star import build_layers, publish
@@ -90,7 +91,7 @@ def test_two_reasons_one_excluded_load(spark, scratch):
     _, star = build(spark, scratch, [line(load_id="x", lane="A1,TX -> B,CA", pickup_date=BASE + dt.timedelta(hours=99))])
     r = star.loads.collect()[0]
     assert r.fact_exclusion_reasons == ["pickup_after_delivery", "lane_format_invalid"]
-    reasons = {x.reason: x.excluded_loads for x in __import__("lanewise.operators.audits", fromlist=["x"]).exclusions_by_reason(star.loads).collect()}
+    reasons = {x.reason: x.excluded_loads for x in audits.exclusions_by_reason(star.loads).collect()}
     assert reasons == {"pickup_after_delivery": 1, "lane_format_invalid": 1, "any reason (distinct loads)": 1}
 
 
