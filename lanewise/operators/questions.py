@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.flags import is_false, is_true
-from lanewise.functions.stats import mean_round2, median_round2, safe_pct
+from lanewise.functions.stats import mean_round2, median_round2, round_half_up, safe_pct
 from lanewise.session import broadcast_if_bounded
 
 MONEY_SUM = "decimal(28,2)"
@@ -455,6 +455,24 @@ def carrier_on_time_trend(loads: DataFrame, dim_carrier: DataFrame) -> DataFrame
     )
 
 
+def lane_rate_per_mile_trend(fact: DataFrame, dim_lane: DataFrame) -> DataFrame:
+    """Per lane and delivery month: delivered loads whose book price counts
+    under the averaging rule and whose mileage is positive, and the median
+    of their book price per mile (rounded half away from zero to 4
+    decimals), for pricing reviews.  Lanes are aggregated by key and labelled
+    afterwards; the exact median keeps one count per distinct rate."""
+    rows = delivered(fact).where(
+        governed_value("book_price").isNotNull() & is_true(F.col("mileage") > 0) & F.col("delivery_date").isNotNull()
+    )
+    per = rows.groupBy("lane_id", F.date_format("delivery_date", "yyyy-MM").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("loads"),
+        round_half_up(F.percentile(F.col("book_price_per_mile"), 0.5), 4).alias("median_book_price_per_mile"),
+    )
+    return per.join(dim_lane.select("lane_id", "lane"), "lane_id").select(
+        "lane", "year_month", "loads", "median_book_price_per_mile"
+    )
+
+
 # Expected-result SQL (DuckDB) ------------------------------------------------------------
 # Each statement independently states a question's answer over the star's
 # common table expressions (see lanewise.plans.star_sql).
@@ -723,3 +741,12 @@ SELECT c.carrier_name, g.year_month, g.delivered_loads, g.pickup_on_time_pct, g.
   g.reported_on_time_pct, g.reported_on_time_pct - g.delivery_on_time_pct AS reported_minus_measured_pct
 FROM g JOIN dim_carrier c USING (carrier_id)
 """
+
+LANE_RATE_PER_MILE_TREND_SQL = """
+SELECT l.lane, strftime(f.delivery_date, '%Y-%m') AS year_month, count(*) AS loads,
+  round(quantile_cont(f.book_price_per_mile, 0.5), 4) AS median_book_price_per_mile
+FROM fact_load f JOIN dim_lane l USING (lane_id)
+WHERE f.is_delivered AND NOT f.price_analysis_exclude_flag AND f.book_price <> 0 AND f.mileage > 0
+  AND f.delivery_date IS NOT NULL
+GROUP BY ALL
+"""

@@ -49,6 +49,7 @@ def expected_sql() -> dict[str, str]:
         "lane_scorecard": _star(questions.LANE_SCORECARD_SQL),
         "carrier_scorecard": _star(questions.CARRIER_SCORECARD_SQL),
         "carrier_on_time_trend": _star(questions.CARRIER_ON_TIME_TREND_SQL),
+        "lane_rate_per_mile_trend": _star(questions.LANE_RATE_PER_MILE_TREND_SQL),
         "latest_month_export": _star(questions.LATEST_MONTH_EXPORT_SQL),
         "lane_price_stats": _star(audits.LANE_PRICE_STATS_SQL),
         "lane_price_stats_without_outliers": _star(audits.LANE_PRICE_STATS_WITHOUT_OUTLIERS_SQL),

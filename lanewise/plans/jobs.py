@@ -418,6 +418,12 @@ def carrier_on_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.carrier_on_time_trend(s.loads, s.dim_carrier)
 
 
+def lane_rate_per_mile_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly median book price per mile per lane among governed loads."""
+    s = star_of(spark, data_dir)
+    return questions.lane_rate_per_mile_trend(s.fact, s.dim_lane)
+
+
 # Raw profiles ----------------------------------------------------------------------------
 
 
