@@ -55,3 +55,27 @@ def test_results_do_not_depend_on_partitioning(spark, star):
 def test_study_runs_every_section(spark):
     rows = jobs.raw_quality_study(spark, f"{data_root()}/sf0.001").collect()
     assert len(rows) == 32
+
+
+def test_first_line_per_id_is_reduced_before_the_shuffle(spark):
+    from lanewise.operators.staging import stg_loads
+    from rows import line, raw_df
+
+    raw = raw_df(spark, [line(load_id="1"), line(load_id="1"), line(load_id="2")])
+    staged = stg_loads(raw)
+    staged.collect()
+    text = staged._jdf.queryExecution().executedPlan().toString()
+    # A group limit runs on the map side (below the exchange) as well as after it.
+    assert text.count("WindowGroupLimit") >= 2
+
+
+def test_broadcast_only_within_the_bound(spark):
+    from lanewise.session import broadcast_if_bounded
+
+    small = spark.range(10)
+    big = spark.range(1000)
+    probe = spark.range(5000)
+    hinted = probe.join(broadcast_if_bounded(small, 100), "id")
+    unhinted = probe.join(broadcast_if_bounded(big, 100), "id")
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in unhinted._jdf.queryExecution().analyzed().toString().lower()
