@@ -148,11 +148,14 @@ def lane_mileage_values(fact: DataFrame, dim_lane: DataFrame, threshold: float =
     )
 
 
-def raw_lane_mileage_spread(raw: DataFrame, threshold: float = 100.0) -> DataFrame:
+def raw_lane_mileage_spread(raw: DataFrame, threshold: float = 100.0, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """Raw lanes whose mileage takes several values spread beyond the
-    threshold.  Exact repeated lines are dropped first; lanes are compared on
-    white-space-trimmed text; a NULL cancelled flag counts as active."""
-    distinct_lines = raw.dropDuplicates()
+    threshold.  Exact repeated lines are dropped first (grouping only the
+    lines of repeated ids); lanes are compared on white-space-trimmed text;
+    a NULL cancelled flag counts as active."""
+    from lanewise.operators.duplicates import distinct_lines as unique_lines
+
+    distinct_lines = unique_lines(raw, "load_id", max_broadcast_rows)
     counted = distinct_lines.where((F.col("mileage") > 0) & ~is_true(F.col("load_was_cancelled"))).select(
         trim_whitespace(F.col("lane")).alias("lane"), "mileage"
     )

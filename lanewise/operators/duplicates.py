@@ -1,0 +1,45 @@
+"""Whole-line duplicate handling that shuffles only lines whose id repeats.
+
+Two identical lines always carry the same id, so a line whose id occurs once
+is distinct from every other line.  Counting ids is a one-column aggregation;
+the lines of repeated ids (a small share of an export) are then picked out
+with a semi join against the repeated ids (broadcast when their number is
+within a bound) and only those lines are grouped by all columns.  A full
+group-by over every column of the export would shuffle all of it.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lanewise.session import broadcast_if_bounded
+
+
+def repeated_keys(df: DataFrame, key: Column, max_broadcast_rows: int) -> DataFrame:
+    """Keys (NULL included as one key) occurring on more than one line,
+    with their line counts, as ``__k`` and ``__n``."""
+    counts = df.groupBy(key.alias("__k")).agg(F.count(F.lit(1)).alias("__n"))
+    return broadcast_if_bounded(counts.where(F.col("__n") > 1), max_broadcast_rows)
+
+
+def split_by_repeated_key(df: DataFrame, key: Column, repeated: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(lines whose key occurs once, lines whose key repeats)."""
+    match = key.eqNullSafe(F.col("__k"))
+    keys = repeated.select("__k")
+    return df.join(keys, match, "left_anti"), df.join(keys, match, "left_semi")
+
+
+def distinct_lines(df: DataFrame, key: str = "load_id", max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """``df.dropDuplicates()`` computed by grouping only lines of repeated keys."""
+    k = F.col(key)
+    single, multi = split_by_repeated_key(df, k, repeated_keys(df, k, max_broadcast_rows))
+    return single.unionByName(multi.dropDuplicates())
+
+
+def line_versions(df: DataFrame, key: Column, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+    """For lines whose ``key`` repeats: one row per distinct whole line with
+    its key (``__k``) and number of copies (``__v``)."""
+    repeated = repeated_keys(df, key, max_broadcast_rows)
+    _, multi = split_by_repeated_key(df, key, repeated)
+    return multi.groupBy(key.alias("__k"), *[F.col(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__v"))
