@@ -28,7 +28,7 @@ from lanewise.operators.intermediate import int_loads
 from lanewise.operators.staging import stg_loads
 from lanewise.session import new_run_dir
 from lanewise.sources.export import read_export
-from lanewise.sources.sinks import write_table
+from lanewise.sources.sinks import write_and_read
 from lanewise.sources.states import read_state_codes
 
 MART_TABLES = ["fact_load", "dim_shipper", "dim_carrier", "dim_equipment", "dim_lane", "dim_date", "price_outlier_bounds"]
@@ -95,15 +95,13 @@ def build_layers(
     staging = stg_loads(raw).persist(StorageLevel.MEMORY_AND_DISK)
     staged_columns = staging.columns
     try:
-        write_table(int_loads(staging, cfg.broadcast_row_limit), f"{work_dir}/int_loads")
+        loads = write_and_read(int_loads(staging, cfg.broadcast_row_limit), f"{work_dir}/int_loads")
     finally:
         staging.unpersist()
-    loads = spark.read.parquet(f"{work_dir}/int_loads")
     staged = loads.select(*staged_columns)
     # The one-row bounds table is written too: the fact and every check that
     # reads it then scan one tiny file instead of re-running the percentiles.
-    write_table(marts.outlier_bounds(loads, cfg).coalesce(1), f"{work_dir}/price_outlier_bounds")
-    bounds = spark.read.parquet(f"{work_dir}/price_outlier_bounds")
+    bounds = write_and_read(marts.outlier_bounds(loads, cfg).coalesce(1), f"{work_dir}/price_outlier_bounds")
     return marts_from_loads(loads, states, staged, cfg, bounds)
 
 
@@ -115,11 +113,14 @@ def run_checks(star: Star, raw: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG)
 def write_marts(spark: SparkSession, star: Star, folder: str) -> Star:
     """Writes every mart under ``folder`` (independent writes, run side by
     side) and returns the star reading them back."""
-    with ThreadPoolExecutor(max_workers=len(star.tables())) as pool:
-        list(pool.map(lambda item: write_table(item[1], f"{folder}/{item[0]}"), star.tables().items()))
+    tables = star.tables()
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        written = dict(
+            zip(tables, pool.map(lambda item: write_and_read(item[1], f"{folder}/{item[0]}"), tables.items()))
+        )
 
     def read(table: str) -> DataFrame:
-        return spark.read.parquet(f"{folder}/{table}")
+        return written[table]
 
     return replace(
         star,

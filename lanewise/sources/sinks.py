@@ -34,3 +34,10 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Writes a table and returns it read back with the known schema, so no
+    job is spent inferring the schema from file footers."""
+    write_table(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
