@@ -15,7 +15,7 @@ test passes; each published table replaces its earlier content in full.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
@@ -141,6 +141,7 @@ def publish(
     raw: DataFrame,
     cfg: PipelineConfig = DEFAULT_CONFIG,
     candidate_dir: str | None = None,
+    raw_report: Future | None = None,
 ):
     """Tests the marts and publishes them when no error-severity test fails.
 
@@ -152,8 +153,9 @@ def publish(
     raised and nothing is published.  Returns the published star and the
     test report rows (one per test)."""
     candidate = write_marts(spark, star, candidate_dir or f"{new_run_dir(spark, 'marts')}")
-    checks, tables = chk.star_checks(candidate, raw, cfg)
-    report_rows = chk.evaluate_report(checks, tables)
+    checks, tables = chk.star_checks(candidate, raw, cfg, include_raw=raw_report is None)
+    earlier = raw_report.result() if raw_report is not None else None
+    report_rows = chk.evaluate_report(checks, tables, earlier=earlier)
     failed = [r.check_name for r in report_rows if r.severity == chk.ERROR and r.failures > 0]
     if failed:
         raise chk.QualityGateError(f"error-severity checks failed, nothing published: {failed}")
@@ -179,5 +181,9 @@ def build_star(
     raw = read_export(spark, raw_path)
     states = read_state_codes(spark, states_path)
     run_dir = new_run_dir(spark, "star")
-    star = build_layers(spark, raw, states, f"{run_dir}/layers", cfg)
-    return publish(spark, star, out_dir, raw, cfg, candidate_dir=f"{run_dir}/marts")
+    # The tests of the raw export need no star: they run in the background
+    # while the layers are built, on cores the layer stages leave idle.
+    with ThreadPoolExecutor(max_workers=1) as background:
+        raw_report = background.submit(chk.evaluate_report, chk.raw_checks(raw, cfg), {"raw_loads": raw})
+        star = build_layers(spark, raw, states, f"{run_dir}/layers", cfg)
+        return publish(spark, star, out_dir, raw, cfg, candidate_dir=f"{run_dir}/marts", raw_report=raw_report)
