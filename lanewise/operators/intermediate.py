@@ -107,10 +107,16 @@ def exclusion_reasons(df: DataFrame, rules=EXCLUSION_RULES) -> DataFrame:
     )
 
 
-def int_loads(stg: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """The whole intermediate layer over the staging layer."""
-    return (
-        surrogate_keys(stg)
-        .transform(lambda d: impute_mileage(d, lane_median_mileage(stg), max_broadcast_rows))
-        .transform(exclusion_reasons)
-    )
+def base_loads(stg: DataFrame) -> DataFrame:
+    """The part of the intermediate layer that needs no lane statistics:
+    staging plus surrogate keys and exclusion reasons."""
+    return surrogate_keys(stg).transform(exclusion_reasons)
+
+
+def int_loads(stg: DataFrame, max_broadcast_rows: int = 1_000_000, medians: DataFrame | None = None) -> DataFrame:
+    """The whole intermediate layer over the staging layer: keys, exclusion
+    reasons and imputed mileage (lane medians computed from ``stg`` unless
+    given)."""
+    if medians is None:
+        medians = lane_median_mileage(stg)
+    return impute_mileage(base_loads(stg), medians, max_broadcast_rows)

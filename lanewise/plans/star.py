@@ -3,13 +3,15 @@
 raw export -> staging -> intermediate (written) -> outlier bounds (written)
 -> fact and five dimensions -> 48 data tests -> publish.
 
-Staging is computed once and kept (memory, then disk) only while the lane
-medians and the intermediate layer are derived from it; the intermediate
-layer, a superset of staging, is written to the shared work folder and read
-back, and staging is then exposed as a projection of it.  Writing cuts the
-lineage (the deduplication shuffle is never recomputed, also not after an
-executor loss) and lets every mart and audit prune columns and push filters
-into a Parquet scan.  The marts are published only when every error-severity
+The intermediate layer is written in two parts to the shared work folder:
+the base (every staging column plus surrogate keys and exclusion reasons)
+and the small table of lane medians computed from it.  Imputed mileage is
+derived on read by joining the base with the medians (broadcast when the
+median table is within the size bound), and staging is exposed as a
+projection of the base.  Nothing is held in executor memory between jobs;
+writing cuts the lineage (the deduplication shuffle is never recomputed,
+also not after an executor loss) and lets every mart and audit prune
+columns and push filters into a Parquet scan.  The marts are published only when every error-severity
 test passes; each published table replaces its earlier content in full.
 """
 
@@ -18,13 +20,12 @@ from __future__ import annotations
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lanewise.config import DEFAULT_CONFIG, PipelineConfig
 from lanewise.operators import checks as chk
 from lanewise.operators import marts
-from lanewise.operators.intermediate import int_loads
+from lanewise.operators.intermediate import base_loads, int_loads, lane_median_mileage
 from lanewise.operators.staging import stg_loads
 from lanewise.session import new_run_dir
 from lanewise.sources.export import read_export
@@ -92,13 +93,12 @@ def build_layers(
 ) -> Star:
     """Writes the staging and intermediate layers under ``work_dir`` and
     returns the star with lazily defined marts over the written layer."""
-    staging = stg_loads(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    staging = stg_loads(raw)
     staged_columns = staging.columns
-    try:
-        loads = write_and_read(int_loads(staging, cfg.broadcast_row_limit), f"{work_dir}/int_loads")
-    finally:
-        staging.unpersist()
-    staged = loads.select(*staged_columns)
+    base = write_and_read(base_loads(staging), f"{work_dir}/int_loads_base")
+    staged = base.select(*staged_columns)
+    medians = write_and_read(lane_median_mileage(staged).coalesce(1), f"{work_dir}/lane_medians")
+    loads = int_loads(staged, cfg.broadcast_row_limit, medians)
     # The one-row bounds table is written too: the fact and every check that
     # reads it then scan one tiny file instead of re-running the percentiles.
     bounds = write_and_read(marts.outlier_bounds(loads, cfg).coalesce(1), f"{work_dir}/price_outlier_bounds")
