@@ -75,6 +75,7 @@ def expected_sql() -> dict[str, str]:
         "outlier_rate_check": _star(checks.OUTLIER_RATE_CHECK_SQL),
         "outlier_bounds_check": _star(checks.OUTLIER_BOUNDS_CHECK_SQL),
         "star_key_checks": _star(checks.STAR_KEY_CHECKS_SQL),
+        "quality_report": _star(checks.QUALITY_REPORT_SQL),
         "duplicate_id_conflicts": checks.DUPLICATE_ID_CONFLICTS_SQL,
         "raw_pickup_after_delivery": checks.RAW_PICKUP_AFTER_DELIVERY_SQL,
         "raw_lane_format_check": checks.RAW_LANE_FORMAT_CHECK_SQL,
