@@ -102,6 +102,9 @@ def expected_sql() -> dict[str, str]:
         "iqr_outliers": profiling.IQR_OUTLIERS_SQL,
         "rate_per_mile_outliers": profiling.RATE_PER_MILE_OUTLIERS_SQL,
         "distribution_shape": profiling.DISTRIBUTION_SHAPE_SQL,
+        "histogram_density": profiling.HISTOGRAM_DENSITY_SQL,
+        "qq_points": profiling.QQ_POINTS_SQL,
+        "normality_test": profiling.NORMALITY_TEST_SQL,
         "zero_mileage_rows": profiling.ZERO_MILEAGE_ROWS_SQL,
         "lane_mileage_inventory": profiling.LANE_MILEAGE_INVENTORY_SQL,
         "duplicate_summary": profiling.DUPLICATE_SUMMARY_SQL,
