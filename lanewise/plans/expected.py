@@ -117,9 +117,17 @@ def expected_sql() -> dict[str, str]:
         "row_problems_raw": audits.ROW_PROBLEMS_RAW_SQL,
         "row_problems_fact": _star(audits.ROW_PROBLEMS_FACT_SQL),
         "ad_hoc_star_query": _star(_ad_hoc()),
+        "rate_per_mile_extremes": _jobs_sql("RATE_PER_MILE_EXTREMES_SQL"),
+        "pnl_extremes": _jobs_sql("PNL_EXTREMES_SQL"),
     }
 
 
+def _jobs_sql(name: str) -> str:
+    from lanewise.plans import jobs
+
+    return getattr(jobs, name)
+
+
 def _ad_hoc() -> str:
     from lanewise.plans.jobs import AD_HOC_STAR_QUERY_SQL
 

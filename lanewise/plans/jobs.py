@@ -385,6 +385,32 @@ def extremes_pnl(raw: DataFrame, n: int) -> DataFrame:
     )
 
 
+# Expected-result SQL (DuckDB) of the two extremes reports.
+RATE_PER_MILE_EXTREMES_SQL = """
+WITH r AS (
+  SELECT load_id, lane, book_price, mileage, CAST(book_price AS DOUBLE) / CAST(mileage AS DOUBLE) AS rate_per_mile
+  FROM loads_raw WHERE load_was_cancelled = false AND mileage > 0 AND book_price > 0
+), k AS (
+  SELECT *, row_number() OVER (ORDER BY rate_per_mile DESC, load_id ASC NULLS LAST) AS hi,
+    row_number() OVER (ORDER BY rate_per_mile ASC, load_id ASC NULLS LAST) AS lo FROM r
+)
+SELECT 'highest' AS side, CAST(hi AS INTEGER) AS rank, load_id, lane, book_price, mileage, rate_per_mile FROM k WHERE hi <= 8
+UNION ALL
+SELECT 'lowest', CAST(lo AS INTEGER), load_id, lane, book_price, mileage, rate_per_mile FROM k WHERE lo <= 8
+"""
+
+PNL_EXTREMES_SQL = """
+WITH r AS (SELECT load_id, lane, book_price, source_price, pnl, mileage FROM loads_raw WHERE pnl IS NOT NULL),
+k AS (
+  SELECT *, row_number() OVER (ORDER BY pnl ASC, load_id ASC NULLS LAST) AS lo,
+    row_number() OVER (ORDER BY pnl DESC, load_id ASC NULLS LAST) AS hi FROM r
+)
+SELECT 'loss' AS side, CAST(lo AS INTEGER) AS rank, load_id, lane, book_price, source_price, pnl, mileage FROM k WHERE lo <= 5
+UNION ALL
+SELECT 'gain', CAST(hi AS INTEGER), load_id, lane, book_price, source_price, pnl, mileage FROM k WHERE hi <= 5
+"""
+
+
 def top_shipper_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star_of(spark, data_dir)
     return questions.top_shipper_monthly_trend(s.fact, s.dim_shipper)
