@@ -57,10 +57,15 @@ def safe_pct(num: Column, den: Column, scale: int | None = None) -> Column:
     return round_half_up(v, scale) if scale is not None else v
 
 
-def mean_round2(c: Column) -> Column:
+def mean_round2(c: Column, sum_type: str = "decimal(30,2)") -> Column:
     """Mean of a decimal column rounded half away from zero to 2 decimals,
-    computed exactly in decimal arithmetic (NULL when there is no value)."""
-    return F.round(F.try_divide(F.sum(c), F.count(c).cast("decimal(20,0)")), 2).cast("double")
+    computed in decimal arithmetic (NULL when there is no value).
+
+    The sum and the count are narrowed to ``sum_type`` and decimal(12,0) so
+    that Spark keeps at least 12 decimals in the quotient; with wider types
+    it would cut the quotient to 6 decimals and round twice."""
+    quotient = F.try_divide(F.sum(c).cast(sum_type), F.count(c).cast("decimal(12,0)"))
+    return F.round(quotient, 2).cast("double")
 
 
 def median_round2(c: Column) -> Column:

@@ -39,7 +39,7 @@ def nonzero_stats(value: Column, name: str, money: bool) -> list[Column]:
     else:
         # The mean of a double metric is taken over 12-decimal values, so the
         # sum is exact and does not depend on the order rows are added in.
-        avg = mean_round2(v.cast("decimal(38,12)"))
+        avg = mean_round2(v.cast("decimal(38,12)"), "decimal(30,12)")
         median = round_half_up(F.percentile(v.cast("double"), 0.5), 2)
     return [
         F.count(v).alias(f"{name}_n"),
@@ -281,7 +281,8 @@ def _lane_stats_sql(mode: str) -> str:
             avg = exact_mean_sql(v)
             median = f"round(quantile_cont(CAST(({v}) * 100 AS DOUBLE), 0.5)) / 100"
         else:
-            scaled = f"CAST(sum(CAST(({v}) * 1e12 AS HUGEINT)) AS HUGEINT)"
+            # Each double taken at 12 decimals from its shortest text, as Spark's cast does.
+            scaled = f"CAST(sum(CAST(CAST({v} AS VARCHAR) AS DECIMAL(38, 12))) * 1000000000000 AS HUGEINT)"
             n = f"count({v})"
             avg = (
                 f"(CASE WHEN {n} > 0 THEN sign({scaled}) * ((2 * abs({scaled}) + {n} * 10000000000) "

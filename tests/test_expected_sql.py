@@ -11,12 +11,7 @@ from lanewise.plans.expected import expected_sql
 
 EXPECTED = expected_sql()
 
-# The mean of a double metric rounded to 2 decimals: an exact tie (the mean of
-# the true ratios is exactly x.xx5) may round either way between engines.
-TOLERANT = {
-    "lane_price_stats": {20: 0.0100001},
-    "lane_price_stats_without_outliers": {20: 0.0100001},
-}
+TOLERANT: dict[str, dict[int, float]] = {}
 
 
 def _folders():
