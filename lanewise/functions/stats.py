@@ -57,7 +57,7 @@ def safe_pct(num: Column, den: Column, scale: int | None = None) -> Column:
     return round_half_up(v, scale) if scale is not None else v
 
 
-def mean_round2(c: Column, sum_type: str = "decimal(30,2)") -> Column:
+def mean_round2(c: Column, sum_type: str = "decimal(28,2)") -> Column:
     """Mean of a decimal column rounded half away from zero to 2 decimals,
     computed in decimal arithmetic (NULL when there is no value).
 
