@@ -10,7 +10,10 @@ partition overwrite, so a batch replayed after a restart rewrites the same
 part and nothing is counted twice.  The stream's checkpoint records progress,
 so a restarted job resumes where it stopped.
 
-The current table is the latest row of each id across epochs.
+The current table is the latest row of each id across epochs.  The monthly
+count of delivered loads is maintained incrementally: after each epoch only
+the changed ids' previous rows are looked up, and the per-month difference
+between their old and new contributions is added to the previous counts.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from lanewise.schemas import RAW_COLUMNS, RAW_SCHEMA
 
 ID_TABLE = "loads"
 MONTHLY_TABLE = "monthly_delivered"
+MONTHLY_SCHEMA = "year_month string, delivered_loads bigint, epoch long"
 
 
 def export_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -88,47 +92,118 @@ def start_unique_loads(
     )
 
 
-def monthly_from_ids(ids: DataFrame) -> DataFrame:
-    """Delivered fact loads per delivery month from current id rows: the kept
-    line has a valid lane, no pickup after delivery, a false cancelled flag
-    and a delivery date."""
+def counted_month(ids: DataFrame) -> DataFrame:
+    """(load_id, year_month) of id rows whose kept line counts as a
+    delivered fact load: a valid lane, no pickup after delivery, a false
+    cancelled flag and a delivery date.  Other ids contribute no row."""
     from lanewise.functions.lanes import lane_format_invalid, lane_parts
 
     parts = lane_parts(F.col("lane"))
     invalid = lane_format_invalid(
         F.col("lane"), parts["pickup_city"], parts["pickup_state"], parts["delivery_city"], parts["delivery_state"]
     )
-    counted = ids.where(
+    return ids.where(
         ~invalid
         & ~F.coalesce(F.col("pickup_date") > F.col("delivery_date"), F.lit(False))
         & F.col("load_was_cancelled").eqNullSafe(F.lit(False))
         & F.col("delivery_date").isNotNull()
-    )
-    return counted.groupBy(F.date_format("delivery_date", "yyyy-MM").alias("year_month")).agg(
-        F.count(F.lit(1)).alias("delivered_loads")
+    ).select("load_id", F.date_format("delivery_date", "yyyy-MM").alias("year_month"))
+
+
+def monthly_from_ids(ids: DataFrame) -> DataFrame:
+    """Delivered fact loads per delivery month from current id rows."""
+    return counted_month(ids).groupBy("year_month").agg(F.count(F.lit(1)).alias("delivered_loads"))
+
+
+def _ids_of(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        F.col("id").alias("load_id"),
+        *[F.col(f"first_line.v{i}").alias(c) for i, c in enumerate(RAW_COLUMNS) if c != "load_id"],
+        F.col("copies").cast("long").alias("copies"),
     )
 
 
-def refresh_monthly(spark: SparkSession, out_dir: str, epoch_id: int) -> None:
-    """Recomputes the monthly delivered counts after an epoch and writes them
-    under that epoch (idempotent on replay)."""
-    monthly = monthly_from_ids(read_current_ids(spark, f"{out_dir}/{ID_TABLE}"))
-    _write_epoch(monthly, f"{out_dir}/{MONTHLY_TABLE}", epoch_id)
+def update_monthly(spark: SparkSession, out_dir: str, updates: DataFrame, epoch_id: int, max_broadcast_rows: int) -> None:
+    """Applies one epoch's changed ids to the monthly counts incrementally.
+
+    Only the changed ids' previous rows are looked up (a semi join with the
+    epoch's ids, broadcast when within the bound, over epochs before this
+    one), so the id table is filtered on the map side instead of being
+    regrouped.  The new counts are the previous epoch's counts plus the
+    difference between the new and old contributions, written under this
+    epoch: replaying the epoch writes the same result."""
+    from lanewise.session import broadcast_if_bounded
+
+    ids_path, monthly_path = f"{out_dir}/{ID_TABLE}", f"{out_dir}/{MONTHLY_TABLE}"
+    changed = broadcast_if_bounded(updates.select(F.col("id").alias("__id")).distinct(), max_broadcast_rows)
+    new_contrib = counted_month(_ids_of(updates))
+    old_rows = None
+    previous = None
+    if epoch_id > 0:
+        id_schema = updates.schema.add("epoch", "long")
+        earlier = spark.read.schema(id_schema).parquet(ids_path).where(F.col("epoch") < epoch_id)
+        touched = earlier.join(changed, F.col("id") == F.col("__id"), "left_semi")
+        latest = touched.groupBy("id").agg(F.max_by(F.struct("first_line", "copies"), F.col("epoch")).alias("r"))
+        old_rows = _ids_of(latest.select("id", "r.first_line", "r.copies"))
+        months = spark.read.schema(MONTHLY_SCHEMA).parquet(monthly_path).where(F.col("epoch") < epoch_id)
+        last = months.agg(F.max("epoch").alias("__e"))
+        previous = months.join(F.broadcast(last), F.col("epoch") == F.col("__e")).select(
+            "year_month", F.col("delivered_loads").alias("__prev")
+        )
+    delta = new_contrib.groupBy("year_month").agg(F.count(F.lit(1)).alias("__d"))
+    if old_rows is not None:
+        old = counted_month(old_rows).groupBy("year_month").agg((-F.count(F.lit(1))).alias("__d"))
+        delta = delta.unionByName(old).groupBy("year_month").agg(F.sum("__d").alias("__d"))
+    if previous is None:
+        result = delta.select("year_month", F.col("__d").cast("long").alias("delivered_loads"))
+    else:
+        result = previous.join(delta, "year_month", "full_outer").select(
+            "year_month", (F.coalesce("__prev", F.lit(0)) + F.coalesce("__d", F.lit(0))).cast("long").alias(
+                "delivered_loads"
+            )
+        )
+    # Months that drop to zero are kept (and filtered on read), so every epoch
+    # writes its full counts and the latest epoch is always complete.
+    _write_epoch(result, monthly_path, epoch_id)
 
 
 def start_monthly_delivered(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    files_per_batch: int = 1,
+    max_broadcast_rows: int = 1_000_000,
 ) -> StreamingQuery:
-    """Starts the stream that keeps per-id rows and, after every epoch, the
-    delivered counts per month in ``out_dir/monthly_delivered``."""
-    return start_unique_loads(spark, source_dir, out_dir, checkpoint_dir, files_per_batch, on_epoch=refresh_monthly)
+    """Starts the stream that keeps per-id rows and, incrementally after
+    every epoch, the delivered counts per month in
+    ``out_dir/monthly_delivered``."""
+    ids_path = f"{out_dir}/{ID_TABLE}"
+
+    def sink(updates: DataFrame, epoch_id: int) -> None:
+        # The monthly update reads earlier epochs only, so it runs first and
+        # a replayed epoch sees the same inputs.
+        update_monthly(spark, out_dir, updates, epoch_id, max_broadcast_rows)
+        _write_epoch(updates, ids_path, epoch_id)
+
+    return (
+        per_id_state(export_stream(spark, source_dir, files_per_batch))
+        .writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint_dir)
+        .foreachBatch(sink)
+        .start()
+    )
 
 
 def read_monthly(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest emitted monthly counts."""
-    rows = spark.read.parquet(f"{out_dir}/{MONTHLY_TABLE}")
+    """The counts of the latest epoch, months with at least one load."""
+    rows = spark.read.schema(MONTHLY_SCHEMA).parquet(f"{out_dir}/{MONTHLY_TABLE}")
     last = rows.agg(F.max("epoch").alias("__e"))
-    return rows.join(F.broadcast(last), F.col("epoch") == F.col("__e")).select("year_month", "delivered_loads")
+    return (
+        rows.join(F.broadcast(last), F.col("epoch") == F.col("__e"))
+        .where(F.col("delivered_loads") > 0)
+        .select("year_month", "delivered_loads")
+    )
 
 
 def run_to_completion(query: StreamingQuery) -> None:
