@@ -78,3 +78,26 @@ def test_stream_resumes_after_restart_without_double_counting(spark, scratch):
         .collect()
     )
     assert monthly == {r.m: r["count"] for r in want}
+
+
+def test_replaying_an_epoch_changes_nothing(spark, scratch):
+    # Epochs are applied by hand: the second one moves id 1 to March.
+    out = f"{scratch}/out"
+    first = raw_df(spark, [line(load_id="1"), line(load_id="2")])
+    second = raw_df(
+        spark,
+        [line(load_id=" 1", delivery_date=dt.datetime(2024, 3, 2), pickup_date=dt.datetime(2024, 3, 1))],
+    )
+    ids = f"{out}/{streaming.ID_TABLE}"
+    for epoch, batch in ((0, first), (1, second), (1, second)):
+        updates = streaming.per_id_state(batch)
+        if epoch > 0:
+            # The state store merges a changed id's earlier lines; done by hand here.
+            changed = [r["id"] for r in updates.collect()]
+            updates = streaming.per_id_state(first.unionByName(second)).where(F.col("id").isin(changed))
+        streaming.update_monthly(spark, out, updates, epoch, 1000)
+        streaming._write_epoch(updates, ids, epoch)
+        got = {r.year_month: r.delivered_loads for r in streaming.read_monthly(spark, out).collect()}
+        if epoch == 1:
+            # ' 1' sorts before '1', so the March line becomes id 1's kept line.
+            assert got == {"2024-01": 1, "2024-03": 1}
