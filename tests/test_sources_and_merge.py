@@ -150,3 +150,20 @@ def test_merge_equals_deduplicating_all_lines_at_once(spark, scratch):
     merged = {r.load_id: (r.book_price, r.copies) for r in read_load_table(spark, table).collect()}
     staged = {r.load_id: (r.book_price, r.dup_id_copies) for r in stg_loads(raw_df(spark, lines)).collect()}
     assert merged == staged
+
+
+def test_compacted_table_reads_the_same_and_accepts_new_batches(spark, scratch):
+    from lanewise.plans.merge import compact_load_table
+
+    lines = [line(load_id=str(i % 4), book_price=Decimal(f"{i}.00")) for i in range(12)]
+    old, new = f"{scratch}/old", f"{scratch}/new"
+    merge_batch(spark, old, raw_df(spark, lines[:6]), "a")
+    merge_batch(spark, old, raw_df(spark, lines[6:10]), "b")
+    compact_load_table(spark, old, new)
+    assert sorted(map(tuple, read_load_table(spark, new).collect())) == sorted(
+        map(tuple, read_load_table(spark, old).collect())
+    )
+    merge_batch(spark, new, raw_df(spark, lines[10:]), "c")
+    merged = {r.load_id: (r.book_price, r.copies) for r in read_load_table(spark, new).collect()}
+    staged = {r.load_id: (r.book_price, r.dup_id_copies) for r in stg_loads(raw_df(spark, lines)).collect()}
+    assert merged == staged
