@@ -16,7 +16,6 @@ from __future__ import annotations
 import json
 import unicodedata
 from collections.abc import Iterator
-from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -25,12 +24,12 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.llm.common import ChunkEncoder, ragged, read_documents, tokenizer_path
+from lanewise.llm.common import ChunkEncoder, portions, ragged, read_documents, tokenizer_path
 
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
-#: Texts whose new chunks are merged together.
-TEXTS_AT_ONCE = 2_500
+REMEMBERED_WORDS = 250_000
+#: Characters of the texts whose new words are merged together.
+CHARACTERS_AT_ONCE = 4_000_000
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -147,13 +146,6 @@ class PairMerger:
         return ragged(self.shown, self.shown_starts[ids], self.shown_sizes[ids])[:-1].tobytes().decode()
 
 
-@cache
-def merger(path: str) -> tuple[PairMerger, ChunkEncoder]:
-    # No word crosses a space, so each chunk between spaces encodes on its own.
-    coder = PairMerger(path)
-    return coder, ChunkEncoder(coder.ids_of)
-
-
 def encode_and_decode(text: Column, vocabulary: str) -> Column:
     """A struct of ``ids`` (array of int) and ``decoded`` (string) for a text column.
 
@@ -162,11 +154,12 @@ def encode_and_decode(text: Column, vocabulary: str) -> Column:
 
     @F.pandas_udf("ids array<int>, decoded string")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        coder, encoder = merger(vocabulary)
-        for texts in batches:
-            texts = texts.fillna("").tolist()
-            for start in range(0, len(texts), TEXTS_AT_ONCE):
-                ids = encoder.encode(texts[start : start + TEXTS_AT_ONCE])
+        coder = PairMerger(vocabulary)
+        # No word crosses a space, so each chunk between spaces encodes on its own.
+        encoder = ChunkEncoder(coder.ids_of)
+        for batch in batches:
+            for texts in portions(batch, CHARACTERS_AT_ONCE):
+                ids = encoder.encode(texts)
                 yield pd.DataFrame({"ids": ids, "decoded": [coder.decode(i) for i in ids]})
 
     return encode.asNondeterministic()(text)

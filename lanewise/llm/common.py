@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -36,6 +36,22 @@ def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.where(value <= F.lit(cut)) if cut is not None else rows.limit(0)
 
 
+def portions(texts: Iterable[str | None], characters: int = 1_000_000) -> Iterator[list[str]]:
+    """Consecutive texts, null ones as empty, in lists of about so many characters, so
+    that what is computed for one list stays small.  A longer text is alone in its list."""
+    held: list[str] = []
+    size = 0
+    for text in texts:
+        text = text or ""
+        if held and size + len(text) > characters:
+            yield held
+            held, size = [], 0
+        held.append(text)
+        size += len(text) + 100
+    if held:
+        yield held
+
+
 def ragged(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The slices of ``flat`` at ``starts`` with these sizes, one after another."""
     before = np.cumsum(sizes) - sizes
@@ -49,7 +65,7 @@ class ChunkEncoder:
     most ``remembered`` chunks, and those of one call, are held in memory.
     """
 
-    def __init__(self, ids_of: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], remembered: int = 1_000_000):
+    def __init__(self, ids_of: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], remembered: int = 250_000):
         self.ids_of, self.remembered = ids_of, remembered
         self.forget()
 

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.llm.common import read_documents
+from lanewise.llm.common import portions, read_documents
 from lanewise.llm.licenses import WORDS
 
 SIMILARITY, LEAST_STRETCH = 0.8, 13
@@ -138,10 +138,7 @@ def benchmark_passages(text: Column, benchmark: DataFrame) -> Column:
         @F.pandas_udf("array<struct<item_id: long, first_word: long, likeness: double>>")
         def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             for texts in batches:
-                found: list[list[dict]] = []
-                for n in range(0, len(texts), 1000):
-                    found += held.value.find(texts[n : n + 1000].fillna("").tolist())
-                yield pd.Series(found)
+                yield pd.Series([f for part in portions(texts) for f in held.value.find(part)])
 
         return find.asNondeterministic()(text)
 

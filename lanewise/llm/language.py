@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.llm.common import fold, hash_sample, read_documents
+from lanewise.llm.common import fold, hash_sample, portions, read_documents
 
 BUCKETS = 1 << 16
 #: Labelled documents that the word scores are learned from.
@@ -113,10 +113,11 @@ def learn_languages(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) ->
     def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, rows in batch.groupby("lang"):
-                triples, scripts, _, _ = words(rows["text"].tolist())
-                for kind, seen in ((0, triples), (1, scripts)):
-                    bucket, n = np.unique(seen, return_counts=True)
-                    yield pd.DataFrame({"lang": lang, "kind": kind, "bucket": bucket, "n": n})
+                for texts in portions(rows["text"]):
+                    triples, scripts, _, _ = words(texts)
+                    for kind, seen in ((0, triples), (1, scripts)):
+                        bucket, n = np.unique(seen, return_counts=True)
+                        yield pd.DataFrame({"lang": lang, "kind": kind, "bucket": bucket, "n": n})
 
     rows = labelled.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     seen = hash_sample(rows, "doc_id", documents).mapInPandas(counts, "lang string, kind int, bucket long, n long")
@@ -143,11 +144,11 @@ def language_spans(text: Column, model: LanguageModel, penalty: float = SWITCH_P
     @F.pandas_udf("lang string, score double, spans array<struct<lang: string, words: long>>")
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = held.value
-        for texts in batches:
+        for texts in (part for batch in batches for part in portions(batch)):
             if not model.languages:
                 yield pd.DataFrame({"lang": "und", "score": 0.0, "spans": [[] for _ in texts]})
                 continue
-            labels, lengths, text = model.label(texts.fillna("").tolist(), penalty)
+            labels, lengths, text = model.label(texts, penalty)
             share = np.bincount(text * len(model.languages) + labels, lengths, len(texts) * len(model.languages))
             share = share.reshape(len(texts), -1)
             total, best = share.sum(1), share.argmax(1)

@@ -127,8 +127,9 @@ def training_counts(texts: DataFrame) -> DataFrame:
                 words.update(d.split())
             words[END] += len(data)
             yield pd.DataFrame({"kind": "word", "key": list(map(word_key, words)), "n": list(words.values())})
-            codes = np.concatenate([byte_stream(data[n : n + 1000])[0] for n in range(0, len(data), 1000)])
-            seen = np.bincount(codes, minlength=1)
+            seen = np.zeros(1 << 24, np.int32)
+            for n in range(0, len(data), 200):
+                np.add.at(seen, byte_stream(data[n : n + 200])[0], 1)
             found = np.flatnonzero(seen)
             yield pd.DataFrame({"kind": "bytes", "key": found, "n": seen[found]})
 
@@ -162,12 +163,12 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         tree, known = held.value
         keys: dict[bytes, int] = {}
         for batch in batches:
-            for n in range(0, len(batch), 1000):
-                part = batch.iloc[n : n + 1000]
+            for n in range(0, len(batch), 200):
+                part = batch.iloc[n : n + 200]
                 data = [lowered(t) for t in part["text"].fillna("")]
                 rows = []
                 rare: list[tuple] = []
-                if len(keys) > 1_000_000:
+                if len(keys) > 250_000:
                     keys.clear()
                 for doc, out, text, found in zip(part["doc_id"], part["held_out"], data, tree.score(data)):
                     own = Counter(text.split())

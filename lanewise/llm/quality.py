@@ -11,7 +11,7 @@ Null texts count as empty; an empty text is compared like any other.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from operator import eq
 
@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.llm.common import fold, hash_sample, read_documents
+from lanewise.llm.common import fold, hash_sample, portions, read_documents
 
 #: Labelled texts that vote; their vectors are sent to every executor.
 VOTERS = 4_000
@@ -66,6 +66,11 @@ def term_weights(texts: list[str]) -> np.ndarray:
     return found
 
 
+def blocks(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    for part in portions(texts):
+        yield from (part[n : n + BLOCK] for n in range(0, len(part), BLOCK))
+
+
 @dataclass
 class Voters:
     importance: np.ndarray  # of each term
@@ -82,8 +87,8 @@ class Voters:
         if not len(self.labels):
             return np.ones(len(texts))
         out = []
-        for n in range(0, len(texts), BLOCK):
-            near = self.latent(term_weights(texts[n : n + BLOCK])) @ self.vectors.T
+        for part in blocks(texts):
+            near = self.latent(term_weights(part)) @ self.vectors.T
             k = min(NEIGHBOURS, near.shape[1])
             best = np.argpartition(-near, k - 1, axis=1)[:, :k]
             weight = np.maximum(np.take_along_axis(near, best, 1), 1e-6)
@@ -101,8 +106,8 @@ def learn_voters(docs: DataFrame, labels: DataFrame, voters: int = VOTERS) -> Vo
     @F.pandas_udf("binary")
     def terms(texts: pd.Series) -> pd.Series:
         rows: list[bytes] = []
-        for n in range(0, len(texts), BLOCK):
-            rows += [row.astype(np.float16).tobytes() for row in term_weights(texts[n : n + BLOCK].fillna("").tolist())]
+        for part in blocks(texts):
+            rows += [row.astype(np.float16).tobytes() for row in term_weights(part)]
         return pd.Series(rows)
 
     chosen = hash_sample(labels.where("quality is not null").select("doc_id", "quality"), "doc_id", voters)
@@ -126,7 +131,7 @@ def quality_score(text: Column, model: Voters) -> Column:
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(held.value.score(texts.fillna("").tolist()), dtype="float64")
+            yield pd.Series(held.value.score(texts), dtype="float64")
 
     return score.asNondeterministic()(text)
 

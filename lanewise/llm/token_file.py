@@ -15,7 +15,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanewise.llm import range_coder
-from lanewise.llm.common import ChunkEncoder, read_documents, tokenizer_path
+from lanewise.llm.common import ChunkEncoder, portions, read_documents, tokenizer_path
 from lanewise.session import new_run_dir
 
 #: Marks the first chunk of a text, which has no space before it.
@@ -49,7 +48,7 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.vocabulary = self.tokenizer.get_vocab_size()
-        self.chunks = ChunkEncoder(self.ids_of, remembered=600_000)
+        self.chunks = ChunkEncoder(self.ids_of, remembered=250_000)
 
     def whole(self, texts: list[str]) -> list[np.ndarray]:
         coded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -66,11 +65,6 @@ class TextEncoder:
         return [next(whole if o else split) for o in odd]
 
 
-@cache
-def text_encoder(path: str) -> TextEncoder:
-    return TextEncoder(path)
-
-
 def pack(ids: np.ndarray, vocabulary: int) -> bytes:
     blocks = [ids[n : n + range_coder.BLOCK] for n in range(0, len(ids), range_coder.BLOCK)]
     out = []
@@ -107,7 +101,7 @@ def write_token_file(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     """
 
     def segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part, number = text_encoder(vocabulary), TaskContext.get().partitionId(), 0
+        encoder, part, number = TextEncoder(vocabulary), TaskContext.get().partitionId(), 0
         keys: list[int | None] = []
         held: list[np.ndarray] = []
         total = 0
@@ -118,7 +112,7 @@ def write_token_file(docs: DataFrame, path: str, vocabulary: str, end_id: int =
 
         names = [field.split()[0] for field in SEGMENTS.split(", ")]
         for batch in batches:
-            ids = encoder.encode(batch["text"].fillna("").tolist())
+            ids = (own for texts in portions(batch["text"], 4_000_000) for own in encoder.encode(texts))
             for key, own in zip(batch["doc_id"].astype("Int64"), ids):
                 if held and total + len(own) >= SEGMENT_IDS:
                     yield segment()
@@ -138,7 +132,7 @@ def read_token_file(spark: SparkSession, path: str, vocabulary: str) -> DataFram
     ``ids`` (little-endian unsigned 32-bit numbers) of every document."""
 
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        size = text_encoder(vocabulary).vocabulary
+        size = TextEncoder(vocabulary).vocabulary
         for batch in batches:
             for row in batch.itertuples():
                 ids, ends = unpack(row.blocks, size), np.cumsum(row.sizes)
