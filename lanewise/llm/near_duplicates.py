@@ -6,10 +6,11 @@ So every fingerprint is entered in a table under each value that is within one b
 one of its halves: fingerprints that are close in a half then meet under a value that
 lies between them.  What meets is compared over all 64 bits.
 
-Equal fingerprints are one entry, whatever the number of their texts.  Where many
-different ones meet under one value, they aren't compared in pairs.  They are entered
-again under all 64-bit values within two bits: those that meet there are surely within
-four bits of each other, and those within four bits surely meet.
+Equal fingerprints are one entry, whatever the number of their texts.  Where more than
+two different ones meet under one value, they aren't compared in pairs, which would be
+many in a large group.  They are entered again under all 64-bit values within two bits:
+those that meet there are surely within four bits of each other, and those within four
+bits surely meet.
 
 A text of fewer words than a shingle is one shingle.  Null and empty texts have
 fingerprint zero, which links like any other.  Rows without ``doc_id`` get their
@@ -32,8 +33,6 @@ from lanewise.llm.components import connected_components
 from lanewise.session import checkpointed
 
 SHINGLE_WORDS, MOST_BITS, SEED = 4, 4, 42
-#: Fingerprints that are compared in pairs where they meet; more are linked by the exact way for crowds.
-CROWD = 32
 LOWER = bytes(range(256)).lower()
 #: Shingles whose votes are counted at once.
 VOTES_AT_ONCE = 1 << 20
@@ -85,15 +84,9 @@ def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
     entries = fingerprints.select(value, F.explode(F.concat(upper, lower)).alias("at")).select("fingerprint", "at.half", "at.part")
     met = entries.groupBy("half", "part").agg(F.count("*").alias("n"), F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"))
     met = checkpointed(met.where("n > 1"))
-    close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MOST_BITS
-    twos = met.where("n = 2").select("a", "b").where(close)
-    members = checkpointed(entries.join(met.where("n > 2").select("half", "part", "n"), ["half", "part"]))
-    few = members.where(F.col("n") <= CROWD)
-    pairs = few.select("half", "part", F.col("fingerprint").alias("a")).join(
-        few.select("half", "part", F.col("fingerprint").alias("b")), ["half", "part"]
-    )
-    crowd = members.where(F.col("n") > CROWD).select("fingerprint").distinct()
-    return twos.union(pairs.select("a", "b").where("a < b").where(close)).union(crowd_links(crowd)).distinct()
+    alone = met.where("n = 2").select("a", "b").where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MOST_BITS)
+    crowd = entries.join(met.where("n > 2").select("half", "part"), ["half", "part"]).select("fingerprint").distinct()
+    return alone.union(crowd_links(crowd)).distinct()
 
 
 def crowd_links(crowd: DataFrame) -> DataFrame:
