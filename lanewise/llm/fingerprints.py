@@ -28,9 +28,9 @@ RADIUS, BLOCKS = 3, 6
 
 def fingerprinted(texts: DataFrame, key: str = "doc_id") -> DataFrame:
     """``key`` and ``fingerprint`` (long) of rows with ``key`` and ``text``."""
-    words = texts.select(key, F.explode_outer(F.split("text", r"\s+")).alias("word"))
+    words = texts.select(key, F.explode(F.split(F.coalesce("text", F.lit("")), r"\s+")).alias("word"))
     length = F.least(F.length("word"), F.lit(MOST_VOTES)).cast("long")
-    votes = words.select(key, F.xxhash64("word").alias("h"), F.coalesce(length * length, F.lit(0)).alias("w"))
+    votes = words.select(key, F.xxhash64("word").alias("h"), (length * length).alias("w"))
     # Two bits are counted in one number, 32 bits apart: half as many sums.
     pairs = F.lit((1 << 32) | 1)
     sums = [
