@@ -25,8 +25,6 @@ class PipelineConfig:
     min_lane_loads: int = 10
     # Row cap of ad-hoc analyst queries.
     adhoc_row_limit: int = 200
-    # Largest number of rows a data-derived table may have to be broadcast.
-    broadcast_row_limit: int = 1_000_000
 
     def __post_init__(self) -> None:
         if not 0.0 <= self.outlier_lower_quantile < self.outlier_upper_quantile <= 1.0:

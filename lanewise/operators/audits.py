@@ -148,15 +148,11 @@ def lane_mileage_values(fact: DataFrame, dim_lane: DataFrame, threshold: float =
     )
 
 
-def raw_lane_mileage_spread(raw: DataFrame, threshold: float = 100.0, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def raw_lane_mileage_spread(raw: DataFrame, threshold: float = 100.0) -> DataFrame:
     """Raw lanes whose mileage takes several values spread beyond the
-    threshold.  Exact repeated lines are dropped first (grouping only the
-    lines of repeated ids); lanes are compared on white-space-trimmed text;
+    threshold.  Exact repeated lines are dropped first; lanes are compared on white-space-trimmed text;
     a NULL cancelled flag counts as active."""
-    from lanewise.operators.duplicates import distinct_lines as unique_lines
-
-    distinct_lines = unique_lines(raw, "load_id", max_broadcast_rows)
-    counted = distinct_lines.where((F.col("mileage") > 0) & ~is_true(F.col("load_was_cancelled"))).select(
+    counted = raw.dropDuplicates().where((F.col("mileage") > 0) & ~is_true(F.col("load_was_cancelled"))).select(
         trim_whitespace(F.col("lane")).alias("lane"), "mileage"
     )
     pairs = counted.groupBy("lane", "mileage").agg(F.count(F.lit(1)).alias("__cnt"))
@@ -340,24 +336,6 @@ UNION ALL
 SELECT 'any reason (distinct loads)', count_if(exclude_from_fact_flag) FROM int_loads
 """
 
-PRICE_OUTLIER_LIST_SQL = """
-, m AS (
-  SELECT 'book_price' AS metric, f.load_id, f.lane_id, f.load_was_cancelled, f.book_price AS value,
-    b.book_price_lower AS lower_bound, b.book_price_upper AS upper_bound, b.book_price_n AS n
-  FROM fact_load f, price_outlier_bounds b WHERE f.book_price_outlier_flag
-  UNION ALL
-  SELECT 'source_price', f.load_id, f.lane_id, f.load_was_cancelled, f.source_price,
-    b.source_price_lower, b.source_price_upper, b.source_price_n
-  FROM fact_load f, price_outlier_bounds b WHERE f.source_price_outlier_flag
-  UNION ALL
-  SELECT 'pnl', f.load_id, f.lane_id, f.load_was_cancelled, f.pnl, b.pnl_lower, b.pnl_upper, b.pnl_n
-  FROM fact_load f, price_outlier_bounds b WHERE f.pnl_outlier_flag
-)
-SELECT m.metric, m.load_id, m.value, m.lower_bound, m.upper_bound,
-  CASE WHEN m.value < m.lower_bound THEN 'below' ELSE 'above' END AS side, m.n, l.lane, m.load_was_cancelled
-FROM m LEFT JOIN dim_lane l USING (lane_id)
-"""
-
 RAW_LANE_MILEAGE_SPREAD_SQL = """
 WITH d AS (SELECT DISTINCT * FROM loads_raw),
 c AS (

@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.flags import is_true
 from lanewise.functions.stats import to_cents
-from lanewise.session import broadcast_if_bounded
-
 MONEY_SUM = "decimal(28,2)"
 MEASURES = ["delivered_loads", "cancelled_loads", "profit", "total_book_price", "total_source_price", "avg_book_price"]
 
@@ -203,7 +201,7 @@ def bi_date_hierarchy(fact: DataFrame, milestone: str = "delivery_date") -> Data
     ).select("level", "year", "quarter", "month", "day", "delivered_loads")
 
 
-def bi_slice(star, filters: dict[str, list], max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def bi_slice(star, filters: dict[str, list]) -> DataFrame:
     """The six measures over fact rows passing every filter.  Dimension
     filters become semi joins with the matching keys of the (small)
     dimension; year and month filters apply to the delivery date, so rows
@@ -219,7 +217,7 @@ def bi_slice(star, filters: dict[str, list], max_broadcast_rows: int = 1_000_000
             rows = rows.where(is_true(match))
         else:
             keys = table.where(is_true(match)).select(key)
-            rows = rows.join(broadcast_if_bounded(keys, max_broadcast_rows), key, "left_semi")
+            rows = rows.join(keys, key, "left_semi")
     return bi_measures(rows)
 
 

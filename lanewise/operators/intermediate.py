@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from lanewise.functions.flags import is_false
 from lanewise.functions.keys import surrogate_key
 from lanewise.functions.stats import median_cents_rounded, to_cents
-from lanewise.session import broadcast_if_bounded
-
 LANE_PARTS = ["pickup_city", "pickup_state", "delivery_city", "delivery_state"]
 
 # Exclusion reasons, in the order they are listed on a load.
@@ -72,20 +70,19 @@ def approx_lane_median_mileage(stg: DataFrame, accuracy: int = 10000) -> DataFra
     )
 
 
-def impute_mileage(df: DataFrame, medians: DataFrame, max_broadcast_rows: int) -> DataFrame:
+def impute_mileage(df: DataFrame, medians: DataFrame) -> DataFrame:
     """Replaces zero mileage on active loads with the lane median.
 
     Sets ``mileage_imputed_flag`` when a median exists and
     ``mileage_unresolved_flag`` when it does not; keeps ``mileage_raw``.
     NULL mileage and cancelled loads are untouched.  The median table has one
-    row per lane; it is broadcast when its row count is within the bound,
-    otherwise joined by shuffle (with adaptive skew handling for hot lanes).
+    row per lane.
     """
     med = medians.select(
         surrogate_key(*[F.col(c) for c in LANE_PARTS]).alias("__lane_id"),
         F.col("lane_median_mileage").alias("__median"),
     )
-    joined = df.join(broadcast_if_bounded(med, max_broadcast_rows), F.col("lane_id") == F.col("__lane_id"), "left")
+    joined = df.join(med, F.col("lane_id") == F.col("__lane_id"), "left")
     zero_active = is_false(F.col("load_was_cancelled")) & (F.col("mileage") == 0)
     imputed = F.coalesce(zero_active & F.col("__median").isNotNull(), F.lit(False))
     unresolved = F.coalesce(zero_active & F.col("__median").isNull(), F.lit(False))
@@ -113,10 +110,10 @@ def base_loads(stg: DataFrame) -> DataFrame:
     return surrogate_keys(stg).transform(exclusion_reasons)
 
 
-def int_loads(stg: DataFrame, max_broadcast_rows: int = 1_000_000, medians: DataFrame | None = None) -> DataFrame:
+def int_loads(stg: DataFrame, medians: DataFrame | None = None) -> DataFrame:
     """The whole intermediate layer over the staging layer: keys, exclusion
     reasons and imputed mileage (lane medians computed from ``stg`` unless
     given)."""
     if medians is None:
         medians = lane_median_mileage(stg)
-    return impute_mileage(base_loads(stg), medians, max_broadcast_rows)
+    return impute_mileage(base_loads(stg), medians)

@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 
 from lanewise.functions.flags import is_false, is_true
 from lanewise.functions.stats import mean_round2, median_round2, round_half_up, safe_pct
-from lanewise.session import broadcast_if_bounded
-
 MONEY_SUM = "decimal(28,2)"
 
 
@@ -119,9 +117,8 @@ def top_carriers_into_state(
     dim_carrier: DataFrame,
     state: str,
     n: int = 1,
-    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
-    into = delivered(fact).join(broadcast_if_bounded(lanes_into_state(dim_lane, state), max_broadcast_rows), "lane_id", "left_semi")
+    into = delivered(fact).join(lanes_into_state(dim_lane, state), "lane_id", "left_semi")
     counts = into.groupBy("carrier_id").agg(F.count(F.lit(1)).alias("delivered_loads"))
     named = counts.join(dim_carrier, "carrier_id")
     out = ranked(named, [F.col("delivered_loads").desc(), F.col("carrier_name").asc_nulls_last()], n)
@@ -189,7 +186,6 @@ def governed_averages(
     dim_lane: DataFrame,
     by: str = "pickup_state",
     mode: str = "include",
-    max_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """Means and medians of counted prices, mean non-zero mileage and the
     book-per-mile ratio as sum over sum, per value of a lane attribute.
@@ -198,7 +194,7 @@ def governed_averages(
     set.  Medians need the values themselves, so the lane attribute is
     attached to every fact row first; the lane table is broadcast when its
     size is within the bound (a hot lane then never skews a shuffle join)."""
-    lanes = broadcast_if_bounded(dim_lane.select("lane_id", by), max_broadcast_rows)
+    lanes = dim_lane.select("lane_id", by)
     rows = fact.join(lanes, "lane_id")
     aggs = []
     for m in ("book_price", "source_price", "pnl"):

@@ -2,21 +2,16 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
-_WRITE_STATEMENTS = re.compile(
-    r"^\s*(insert|update|delete|merge|drop|create|alter|truncate|refresh|cache|uncache|set|reset|add|load)\b", re.I
-)
-
 
 def star_sql(spark: SparkSession, star, sql: str, limit: int = 200) -> DataFrame:
-    """Runs one read-only Spark SQL statement over the marts (registered as
-    temporary views fact_load, dim_shipper, dim_carrier, dim_equipment,
-    dim_lane, dim_date, price_outlier_bounds, stg_loads and int_loads) and
-    caps the answer at ``limit`` rows inside the plan."""
-    if _WRITE_STATEMENTS.match(sql):
-        raise ValueError("only read-only queries are answered")
+    """Runs one Spark SQL query over the marts (registered as temporary views
+    fact_load, dim_shipper, dim_carrier, dim_equipment, dim_lane, dim_date,
+    price_outlier_bounds, stg_loads and int_loads) and caps the answer at
+    ``limit`` rows inside the plan.
+
+    The text runs as a subquery, so a statement that changes anything is a
+    syntax error."""
     star.register_views()
-    return spark.sql(sql).limit(limit)
+    return spark.sql(f"SELECT * FROM (\n{sql}\n) LIMIT {int(limit)}")

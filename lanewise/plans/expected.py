@@ -1,84 +1,78 @@
 """Registry of the expected-result SQL statements that state query results.
 
-Each statement is DuckDB SQL over the tables loads_raw, load_export_text and
-state_codes (registered as views).  Statements about the star are written as
-a final SELECT over the star's common table expressions and completed here.
+Each statement is DuckDB SQL.  Those of ``expected_sql`` read the tables
+loads_raw, load_export_text and state_codes; those of ``expected_star_sql`` read
+the layers and marts of the published star.
 """
 
 from __future__ import annotations
 
 from lanewise.operators import audits, bi, checks, profiling, questions
-from lanewise.plans import merge, star_sql
+from lanewise.plans import merge
 from lanewise.sources import export
-from lanewise.streaming import loads as streaming
 
 
-def _star(sql: str) -> str:
-    return star_sql.star_query(sql)
+def expected_star_sql() -> dict[str, str]:
+    """Query name -> statement over the published star."""
+    from lanewise.plans import jobs
+
+    return {
+        "data_period": questions.DATA_PERIOD_SQL,
+        "loads_last_full_month": questions.LOADS_LAST_FULL_MONTH_SQL,
+        "top_shippers_by_book_price": questions.TOP_SHIPPERS_BY_BOOK_PRICE_SQL,
+        "lowest_pnl_shippers": questions.LOWEST_PNL_SHIPPERS_SQL,
+        "avg_price_by_pickup_state": questions.AVG_PRICE_BY_PICKUP_STATE_SQL,
+        "top_lanes_by_volume": questions.TOP_LANES_BY_VOLUME_SQL,
+        "top_carriers_into_state": questions.TOP_CARRIERS_INTO_STATE_SQL,
+        "avg_price_by_lane_type": questions.AVG_PRICE_BY_LANE_TYPE_SQL,
+        "top_priced_lanes": questions.TOP_PRICED_LANES_SQL,
+        "cancellation_rate": questions.CANCELLATION_RATE_SQL,
+        "monthly_volume": questions.MONTHLY_VOLUME_SQL,
+        "top_shipper_monthly_trend": questions.TOP_SHIPPER_MONTHLY_TREND_SQL,
+        "monthly_growth": questions.MONTHLY_GROWTH_SQL,
+        "yearly_growth": questions.YEARLY_GROWTH_SQL,
+        "partial_month_compare": questions.PARTIAL_MONTH_COMPARE_SQL,
+        "governed_averages": questions.GOVERNED_AVERAGES_SQL,
+        "lane_scorecard": questions.LANE_SCORECARD_SQL,
+        "carrier_scorecard": questions.CARRIER_SCORECARD_SQL,
+        "carrier_on_time_trend": questions.CARRIER_ON_TIME_TREND_SQL,
+        "lane_rate_per_mile_trend": questions.LANE_RATE_PER_MILE_TREND_SQL,
+        "latest_month_export": questions.LATEST_MONTH_EXPORT_SQL,
+        "lane_price_stats": audits.LANE_PRICE_STATS_SQL,
+        "lane_price_stats_without_outliers": audits.LANE_PRICE_STATS_WITHOUT_OUTLIERS_SQL,
+        "lane_quality_summary": audits.LANE_QUALITY_SUMMARY_SQL,
+        "lane_mileage_values": audits.LANE_MILEAGE_VALUES_SQL,
+        "exclusions_by_reason": audits.EXCLUSIONS_BY_REASON_SQL,
+        "bi_measures_total": bi.BI_MEASURES_TOTAL_SQL,
+        "bi_ranking": bi.BI_RANKING_SQL,
+        "bi_state_totals": bi.BI_STATE_TOTALS_SQL,
+        "bi_monthly_series": bi.BI_MONTHLY_SERIES_SQL,
+        "bi_reference_lines": bi.BI_REFERENCE_LINES_SQL,
+        "bi_pivot": bi.BI_PIVOT_SQL,
+        "bi_subtotals": bi.BI_SUBTOTALS_SQL,
+        "bi_date_hierarchy": bi.BI_DATE_HIERARCHY_SQL,
+        "bi_slice": bi.BI_SLICE_SQL,
+        "fact_zero_mileage_check": checks.FACT_ZERO_MILEAGE_CHECK_SQL,
+        "pnl_match_check": checks.PNL_MATCH_CHECK_SQL,
+        "outlier_flag_check": checks.OUTLIER_FLAG_CHECK_SQL,
+        "fact_order_and_lane_checks": checks.FACT_ORDER_AND_LANE_CHECKS_SQL,
+        "lane_mileage_spread_check": checks.LANE_MILEAGE_SPREAD_CHECK_SQL,
+        "outlier_rate_check": checks.OUTLIER_RATE_CHECK_SQL,
+        "outlier_bounds_check": checks.OUTLIER_BOUNDS_CHECK_SQL,
+        "star_key_checks": checks.STAR_KEY_CHECKS_SQL,
+        "row_problems_fact": audits.ROW_PROBLEMS_FACT_SQL,
+        "ad_hoc_star_query": jobs.AD_HOC_STAR_QUERY_SQL,
+    }
 
 
 def expected_sql() -> dict[str, str]:
-    """Query name -> complete DuckDB statement."""
+    """Query name -> statement over the export tables."""
+    from lanewise.plans import jobs
+
     return {
-        "star_build": _star(star_sql.STAR_BUILD_SQL),
-        "staged_loads": _star(star_sql.STAGED_LOADS_SQL),
-        "unique_loads": _star(star_sql.UNIQUE_LOADS_SQL),
-        "price_outlier_bounds": _star(star_sql.PRICE_OUTLIER_BOUNDS_SQL),
-        "lane_median_mileage": _star(star_sql.LANE_MEDIAN_MILEAGE_SQL),
-        "dim_shipper": _star(star_sql.DIM_SHIPPER_SQL),
-        "dim_carrier": _star(star_sql.DIM_CARRIER_SQL),
-        "dim_equipment": _star(star_sql.DIM_EQUIPMENT_SQL),
-        "dim_lane": _star(star_sql.DIM_LANE_SQL),
-        "dim_date": _star(star_sql.DIM_DATE_SQL),
-        "data_period": _star(questions.DATA_PERIOD_SQL),
-        "loads_last_full_month": _star(questions.LOADS_LAST_FULL_MONTH_SQL),
-        "top_shippers_by_book_price": _star(questions.TOP_SHIPPERS_BY_BOOK_PRICE_SQL),
-        "lowest_pnl_shippers": _star(questions.LOWEST_PNL_SHIPPERS_SQL),
-        "avg_price_by_pickup_state": _star(questions.AVG_PRICE_BY_PICKUP_STATE_SQL),
-        "top_lanes_by_volume": _star(questions.TOP_LANES_BY_VOLUME_SQL),
-        "top_carriers_into_state": _star(questions.TOP_CARRIERS_INTO_STATE_SQL),
-        "avg_price_by_lane_type": _star(questions.AVG_PRICE_BY_LANE_TYPE_SQL),
-        "top_priced_lanes": _star(questions.TOP_PRICED_LANES_SQL),
-        "cancellation_rate": _star(questions.CANCELLATION_RATE_SQL),
-        "monthly_volume": _star(questions.MONTHLY_VOLUME_SQL),
-        "top_shipper_monthly_trend": _star(questions.TOP_SHIPPER_MONTHLY_TREND_SQL),
-        "monthly_growth": _star(questions.MONTHLY_GROWTH_SQL),
-        "yearly_growth": _star(questions.YEARLY_GROWTH_SQL),
-        "partial_month_compare": _star(questions.PARTIAL_MONTH_COMPARE_SQL),
-        "governed_averages": _star(questions.GOVERNED_AVERAGES_SQL),
-        "lane_scorecard": _star(questions.LANE_SCORECARD_SQL),
-        "carrier_scorecard": _star(questions.CARRIER_SCORECARD_SQL),
-        "carrier_on_time_trend": _star(questions.CARRIER_ON_TIME_TREND_SQL),
-        "lane_rate_per_mile_trend": _star(questions.LANE_RATE_PER_MILE_TREND_SQL),
-        "latest_month_export": _star(questions.LATEST_MONTH_EXPORT_SQL),
-        "lane_price_stats": _star(audits.LANE_PRICE_STATS_SQL),
-        "lane_price_stats_without_outliers": _star(audits.LANE_PRICE_STATS_WITHOUT_OUTLIERS_SQL),
-        "lane_quality_summary": _star(audits.LANE_QUALITY_SUMMARY_SQL),
-        "lane_mileage_values": _star(audits.LANE_MILEAGE_VALUES_SQL),
-        "exclusions_by_reason": _star(audits.EXCLUSIONS_BY_REASON_SQL),
-        "price_outlier_list": _star(audits.PRICE_OUTLIER_LIST_SQL),
         "raw_lane_mileage_spread": audits.RAW_LANE_MILEAGE_SPREAD_SQL,
-        "bi_measures_total": _star(bi.BI_MEASURES_TOTAL_SQL),
-        "bi_ranking": _star(bi.BI_RANKING_SQL),
-        "bi_state_totals": _star(bi.BI_STATE_TOTALS_SQL),
-        "bi_monthly_series": _star(bi.BI_MONTHLY_SERIES_SQL),
-        "bi_reference_lines": _star(bi.BI_REFERENCE_LINES_SQL),
-        "bi_pivot": _star(bi.BI_PIVOT_SQL),
-        "bi_subtotals": _star(bi.BI_SUBTOTALS_SQL),
-        "bi_date_hierarchy": _star(bi.BI_DATE_HIERARCHY_SQL),
-        "bi_slice": _star(bi.BI_SLICE_SQL),
-        "fact_zero_mileage_check": _star(checks.FACT_ZERO_MILEAGE_CHECK_SQL),
-        "pnl_match_check": _star(checks.PNL_MATCH_CHECK_SQL),
-        "outlier_flag_check": _star(checks.OUTLIER_FLAG_CHECK_SQL),
-        "fact_order_and_lane_checks": _star(checks.FACT_ORDER_AND_LANE_CHECKS_SQL),
-        "lane_mileage_spread_check": _star(checks.LANE_MILEAGE_SPREAD_CHECK_SQL),
-        "outlier_rate_check": _star(checks.OUTLIER_RATE_CHECK_SQL),
-        "outlier_bounds_check": _star(checks.OUTLIER_BOUNDS_CHECK_SQL),
-        "star_key_checks": _star(checks.STAR_KEY_CHECKS_SQL),
-        "quality_report": _star(checks.QUALITY_REPORT_SQL),
         "duplicate_id_conflicts": checks.DUPLICATE_ID_CONFLICTS_SQL,
         "raw_pickup_after_delivery": checks.RAW_PICKUP_AFTER_DELIVERY_SQL,
-        "raw_lane_format_check": checks.RAW_LANE_FORMAT_CHECK_SQL,
         "table_profile": profiling.TABLE_PROFILE_SQL,
         "duplicate_columns": profiling.DUPLICATE_COLUMNS_SQL,
         "constant_columns": profiling.CONSTANT_COLUMNS_SQL,
@@ -112,23 +106,7 @@ def expected_sql() -> dict[str, str]:
         "export_ingest": export.EXPORT_INGEST_SQL,
         "lenient_export_parse": export.LENIENT_EXPORT_PARSE_SQL,
         "text_batch_merge": merge.TEXT_BATCH_MERGE_SQL,
-        "stream_unique_loads": _star(streaming.STREAM_UNIQUE_LOADS_SQL),
-        "stream_monthly_delivered": _star(streaming.STREAM_MONTHLY_DELIVERED_SQL),
         "row_problems_raw": audits.ROW_PROBLEMS_RAW_SQL,
-        "row_problems_fact": _star(audits.ROW_PROBLEMS_FACT_SQL),
-        "ad_hoc_star_query": _star(_ad_hoc()),
-        "rate_per_mile_extremes": _jobs_sql("RATE_PER_MILE_EXTREMES_SQL"),
-        "pnl_extremes": _jobs_sql("PNL_EXTREMES_SQL"),
+        "rate_per_mile_extremes": jobs.RATE_PER_MILE_EXTREMES_SQL,
+        "pnl_extremes": jobs.PNL_EXTREMES_SQL,
     }
-
-
-def _jobs_sql(name: str) -> str:
-    from lanewise.plans import jobs
-
-    return getattr(jobs, name)
-
-
-def _ad_hoc() -> str:
-    from lanewise.plans.jobs import AD_HOC_STAR_QUERY_SQL
-
-    return AD_HOC_STAR_QUERY_SQL

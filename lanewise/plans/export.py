@@ -21,18 +21,15 @@ EXPORT_COLUMNS = [
 ]
 
 
-def export_latest_month(star, path: str, single_file_max_rows: int = 5_000_000) -> DataFrame:
+def export_latest_month(star, path: str) -> DataFrame:
     """Writes the delivered loads of the latest delivery month to CSV, with a
     header, columns in export order, sorted by delivery date then id.
 
-    One file is written when the month has at most ``single_file_max_rows``
-    loads; a larger month is written as a sorted series of part files
-    (range-partitioned, so part order is row order) instead of funnelling
-    it through one task.  Returns the exported rows as a DataFrame."""
-    # The month's rows are computed once and checkpointed to the shared
-    # work folder, then counted, written and returned without recomputing
-    # the fact joins.
+    The files hold consecutive ranges of the rows, in the order of their
+    names.  Returns the exported rows as a DataFrame."""
+    # The month's rows are computed once and checkpointed to the shared work
+    # folder, then written and returned without repeating the fact joins.
     rows = checkpointed(latest_month_loads(star.fact, star.dim_shipper, star.dim_carrier, star.dim_lane))
-    n = rows.limit(single_file_max_rows + 1).count()
-    write_csv(rows.orderBy("delivery_date", "load_id"), path, EXPORT_COLUMNS, single_file=n <= single_file_max_rows)
-    return rows.orderBy("delivery_date", "load_id")
+    ordered = rows.orderBy("delivery_date", "load_id")
+    write_csv(ordered, path, EXPORT_COLUMNS)
+    return ordered

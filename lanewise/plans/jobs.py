@@ -475,7 +475,7 @@ def duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.duplicate_rows(raw_export(spark, data_dir), DEFAULT_CONFIG.broadcast_row_limit)
+    return profiling.duplicate_rows(raw_export(spark, data_dir))
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -592,7 +592,7 @@ def qq_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zero_mileage_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profiling.zero_mileage_rows(raw_export(spark, data_dir), DEFAULT_CONFIG.broadcast_row_limit)
+    return profiling.zero_mileage_rows(raw_export(spark, data_dir))
 
 
 def lane_mileage_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

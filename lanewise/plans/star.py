@@ -3,12 +3,9 @@
 raw export -> staging -> intermediate (written) -> outlier bounds (written)
 -> fact and five dimensions -> 48 data tests -> publish.
 
-The intermediate layer is written in two parts to the shared work folder:
-the base (every staging column plus surrogate keys and exclusion reasons)
-and the small table of lane medians computed from it.  Imputed mileage is
-derived on read by joining the base with the medians (broadcast when the
-median table is within the size bound), and staging is exposed as a
-projection of the base.  Nothing is held in executor memory between jobs;
+Two layers are written to the shared work folder: the staged loads with their
+surrogate keys and exclusion reasons, and the intermediate layer, which adds
+the imputed mileage.  Every mart reads the written keys and flags.  Nothing is held in executor memory between jobs;
 writing cuts the lineage (the deduplication shuffle is never recomputed,
 also not after an executor loss) and lets every mart and audit prune
 columns and push filters into a Parquet scan.  The marts are published only when every error-severity
@@ -25,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lanewise.config import DEFAULT_CONFIG, PipelineConfig
 from lanewise.operators import checks as chk
 from lanewise.operators import marts
-from lanewise.operators.intermediate import base_loads, int_loads, lane_median_mileage
+from lanewise.operators.intermediate import base_loads, impute_mileage, lane_median_mileage
 from lanewise.operators.staging import stg_loads
 from lanewise.session import new_run_dir
 from lanewise.sources.export import read_export
@@ -97,8 +94,7 @@ def build_layers(
     staged_columns = staging.columns
     base = write_and_read(base_loads(staging), f"{work_dir}/int_loads_base")
     staged = base.select(*staged_columns)
-    medians = write_and_read(lane_median_mileage(staged).coalesce(1), f"{work_dir}/lane_medians")
-    loads = int_loads(staged, cfg.broadcast_row_limit, medians)
+    loads = write_and_read(impute_mileage(base, lane_median_mileage(staged)), f"{work_dir}/int_loads")
     # The one-row bounds table is written too: the fact and every check that
     # reads it then scan one tiny file instead of re-running the percentiles.
     bounds = write_and_read(marts.outlier_bounds(loads, cfg).coalesce(1), f"{work_dir}/price_outlier_bounds")

@@ -22,7 +22,7 @@ def study_sections(raw: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> dict
         "duplicate_columns": profiling.duplicate_columns(raw),
         "constant_columns": profiling.constant_columns(raw),
         "duplicate_summary": profiling.duplicate_summary(raw),
-        "duplicate_rows": profiling.duplicate_rows(raw, cfg.broadcast_row_limit),
+        "duplicate_rows": profiling.duplicate_rows(raw),
         "missing_profile": profiling.missing_profile(raw),
         "empty_like_profile": profiling.empty_like_profile(raw),
         "value_counts": profiling.value_counts(raw),
@@ -47,7 +47,7 @@ def study_sections(raw: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> dict
         "normality_test": profiling.normality_test(raw),
         "histogram_density": profiling.histogram_density(raw),
         "qq_points": profiling.qq_points(raw),
-        "zero_mileage_rows": profiling.zero_mileage_rows(raw, cfg.broadcast_row_limit),
+        "zero_mileage_rows": profiling.zero_mileage_rows(raw),
         "lane_mileage_inventory": profiling.lane_mileage_inventory(raw),
         "raw_lane_mileage_spread": raw_lane_mileage_spread(raw, cfg.mileage_spread_threshold),
     }

@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder and checked broadcasts."""
+"""Session helpers: the shared work folder and checkpoints."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -36,44 +35,6 @@ def new_run_dir(spark: SparkSession, prefix: str) -> str:
     return f"{work_root(spark)}/lanewise-{prefix}-{uuid.uuid4().hex}"
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only when it provably has at most ``max_rows`` rows.
-
-    The bound is checked with a bounded count (``limit(max_rows + 1)``), so
-    the check itself never scans more than needed.  Beyond the bound the side
-    is returned unhinted and the join falls back to a shuffle join, where
-    adaptive execution splits skewed partitions.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def scale_settings(cores: int, input_bytes: int) -> dict[str, str]:
-    """Spark settings suggested for a cluster with ``cores`` executor cores
-    reading about ``input_bytes`` of export data.
-
-    Adaptive execution coalesces small shuffle partitions, splits skewed
-    ones (a hot lane or shipper) and turns joins with small runtime sides
-    into broadcasts.  The initial shuffle partition count allows about 1 GB
-    of input per reducer (partial aggregation and column pruning shrink what
-    is actually shuffled well below the input), at least three waves of the
-    cluster's cores and at most 100,000 reducers, so the map-by-reduce block
-    count stays manageable; adaptive execution then coalesces toward 256 MB.
-    File splits of 512 MB keep the scan task count reasonable at 100 TB.
-    """
-    target = 256 * 1024 * 1024
-    partitions = min(max(cores * 3, input_bytes // (1024**3)), 100_000)
-    return {
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target),
-        "spark.sql.shuffle.partitions": str(int(partitions)),
-        "spark.sql.files.maxPartitionBytes": str(512 * 1024 * 1024),
-        "spark.sql.session.timeZone": "UTC",
-    }
-
-
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and written to the shared checkpoint folder,
     with its lineage cut (a reliable checkpoint survives executor loss)."""

@@ -59,9 +59,9 @@ def write_raw(df: DataFrame, path: str) -> None:
 
 # Timestamps are accepted as 'YYYY-MM-DD HH:MM:SS', with 'T' as separator,
 # or without seconds; the text must also name a real calendar time.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}(:[0-9]{2})?\z"
 # Numbers: optional minus, digits, optionally a point and one or two digits.
-NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?\z"
 # Text that reads as true, after trimming and lower-casing.
 TRUE_WORDS = ["true", "t", "1", "yes"]
 

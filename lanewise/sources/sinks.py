@@ -5,18 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_csv(df: DataFrame, path: str, columns: list[str] | None = None, single_file: bool = True) -> None:
+def write_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
     """Writes chosen columns, in order, as CSV with a header, replacing the
     folder's content.
 
-    ``single_file`` gathers the rows into one file for the business user;
-    the caller must only ask for it on bounded results (a report, one month
-    of loads).  Sorted input keeps its order: ``coalesce(1)`` merges
-    partitions without a shuffle.
+    Sorted input gives sorted part files, whose order by name is the order of
+    the rows; a small result has one.
     """
     out = df.select(*columns) if columns else df
-    if single_file:
-        out = out.coalesce(1)
     (
         out.write.mode("overwrite")
         .option("header", True)

@@ -123,19 +123,15 @@ def _ids_of(rows: DataFrame) -> DataFrame:
     )
 
 
-def update_monthly(spark: SparkSession, out_dir: str, updates: DataFrame, epoch_id: int, max_broadcast_rows: int) -> None:
+def update_monthly(spark: SparkSession, out_dir: str, updates: DataFrame, epoch_id: int) -> None:
     """Applies one epoch's changed ids to the monthly counts incrementally.
 
     Only the changed ids' previous rows are looked up (a semi join with the
-    epoch's ids, broadcast when within the bound, over epochs before this
-    one), so the id table is filtered on the map side instead of being
-    regrouped.  The new counts are the previous epoch's counts plus the
+    epoch's ids over epochs before this one).  The new counts are the previous epoch's counts plus the
     difference between the new and old contributions, written under this
     epoch: replaying the epoch writes the same result."""
-    from lanewise.session import broadcast_if_bounded
-
     ids_path, monthly_path = f"{out_dir}/{ID_TABLE}", f"{out_dir}/{MONTHLY_TABLE}"
-    changed = broadcast_if_bounded(updates.select(F.col("id").alias("__id")).distinct(), max_broadcast_rows)
+    changed = updates.select(F.col("id").alias("__id")).distinct()
     new_contrib = counted_month(_ids_of(updates))
     old_rows = None
     previous = None
@@ -173,7 +169,6 @@ def start_monthly_delivered(
     out_dir: str,
     checkpoint_dir: str,
     files_per_batch: int = 1,
-    max_broadcast_rows: int = 1_000_000,
 ) -> StreamingQuery:
     """Starts the stream that keeps per-id rows and, incrementally after
     every epoch, the delivered counts per month in
@@ -183,7 +178,7 @@ def start_monthly_delivered(
     def sink(updates: DataFrame, epoch_id: int) -> None:
         # The monthly update reads earlier epochs only, so it runs first and
         # a replayed epoch sees the same inputs.
-        update_monthly(spark, out_dir, updates, epoch_id, max_broadcast_rows)
+        update_monthly(spark, out_dir, updates, epoch_id)
         _write_epoch(updates, ids_path, epoch_id)
 
     return (
@@ -212,17 +207,3 @@ def run_to_completion(query: StreamingQuery) -> None:
         query.processAllAvailable()
     finally:
         query.stop()
-
-
-# Expected-result SQL (DuckDB): what the streams hold after all lines, stated over
-# the star's common table expressions.
-
-STREAM_UNIQUE_LOADS_SQL = """
-SELECT id AS load_id, lane, quote_date, delivery_date, book_price, source_price, pnl, mileage, load_was_cancelled,
-  dup_id_copies AS copies FROM kept
-"""
-
-STREAM_MONTHLY_DELIVERED_SQL = """
-SELECT strftime(delivery_date, '%Y-%m') AS year_month, count(*) AS delivered_loads FROM fact_load
-WHERE is_delivered AND delivery_date IS NOT NULL GROUP BY 1
-"""

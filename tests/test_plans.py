@@ -1,11 +1,16 @@
 """Plan shape, ad-hoc SQL and invariants of the published star."""
 
+import csv
+import glob
+
 import pytest
+from pyspark.errors import ParseException
 
 from conftest import data_root
-from lanewise.operators import bi, questions
+from lanewise.operators import bi, marts, questions
 from lanewise.plans import jobs
 from lanewise.plans.adhoc import star_sql
+from lanewise.plans.export import EXPORT_COLUMNS, export_latest_month
 
 
 def plan_text(df) -> str:
@@ -26,15 +31,33 @@ def test_no_python_udfs_in_plans(spark, star):
 def test_filters_and_columns_reach_the_scan(spark, star):
     df = questions.top_lanes_by_volume(star.fact, star.dim_lane, 5)
     text = df._jdf.queryExecution().executedPlan().toString()
-    assert "PushedFilters: [EqualTo(is_delivered,true)" in text or "is_delivered" in text
+    assert "EqualTo(is_delivered,true)" in text  # only a pushed filter is written like this
     assert "ReadSchema: struct<lane_id:string,is_delivered:boolean>" in text
 
 
 def test_ad_hoc_sql_is_capped_and_read_only(spark, star):
     out = star_sql(spark, star, "SELECT * FROM fact_load", limit=7)
     assert out.count() == 7
-    with pytest.raises(ValueError):
-        star_sql(spark, star, "DROP VIEW fact_load")
+    for changing in ("/* c */ DROP VIEW fact_load", "FROM fact_load INSERT OVERWRITE DIRECTORY '/tmp/x' SELECT *"):
+        with pytest.raises(ParseException):
+            star_sql(spark, star, changing)
+
+
+def test_marts_read_stored_keys_and_flags(spark, star):
+    text = plan_text(marts.fact_load(star.loads, star.bounds))
+    assert "md5" not in text
+    assert "EqualTo(exclude_from_fact_flag,false)" in text or "Not(EqualTo(exclude_from_fact_flag,true))" in text
+
+
+def test_latest_month_csv_has_header_and_order(spark, star, scratch):
+    rows = export_latest_month(star, f"{scratch}/csv").collect()
+    lines = []
+    for part in sorted(glob.glob(f"{scratch}/csv/part-*")):
+        with open(part, newline="", encoding="utf-8") as file:
+            header, *own = csv.reader(file)
+        assert header == EXPORT_COLUMNS
+        lines += own
+    assert [line[0] for line in lines] == [r.load_id for r in rows]
 
 
 def test_subtotals_reconcile_with_measures(spark, star):
@@ -67,15 +90,3 @@ def test_first_line_per_id_is_reduced_before_the_shuffle(spark):
     text = staged._jdf.queryExecution().executedPlan().toString()
     # A group limit runs on the map side (below the exchange) as well as after it.
     assert text.count("WindowGroupLimit") >= 2
-
-
-def test_broadcast_only_within_the_bound(spark):
-    from lanewise.session import broadcast_if_bounded
-
-    small = spark.range(10)
-    big = spark.range(1000)
-    probe = spark.range(5000)
-    hinted = probe.join(broadcast_if_bounded(small, 100), "id")
-    unhinted = probe.join(broadcast_if_bounded(big, 100), "id")
-    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in unhinted._jdf.queryExecution().analyzed().toString().lower()

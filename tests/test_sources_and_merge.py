@@ -20,7 +20,7 @@ def test_csv_export_round_trip_by_position(spark, scratch):
     lines = [line(load_id=" 1", equipment_type=""), line(load_id=None, mileage=None), line(load_id="2", lane=None)]
     df = raw_df(spark, lines)
     path = f"{scratch}/export_csv"
-    write_csv(df, path)
+    write_csv(df.coalesce(1), path)
     files = glob.glob(f"{path}/*.csv")
     assert len(files) == 1
     # The export repeats a header name; the reader must not rely on names.

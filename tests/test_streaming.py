@@ -95,7 +95,7 @@ def test_replaying_an_epoch_changes_nothing(spark, scratch):
             # The state store merges a changed id's earlier lines; done by hand here.
             changed = [r["id"] for r in updates.collect()]
             updates = streaming.per_id_state(first.unionByName(second)).where(F.col("id").isin(changed))
-        streaming.update_monthly(spark, out, updates, epoch, 1000)
+        streaming.update_monthly(spark, out, updates, epoch)
         streaming._write_epoch(updates, ids, epoch)
         got = {r.year_month: r.delivered_loads for r in streaming.read_monthly(spark, out).collect()}
         if epoch == 1:
