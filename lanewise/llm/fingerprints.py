@@ -26,23 +26,25 @@ MOST_VOTES = 12
 RADIUS, BLOCKS = 3, 6
 
 
-def fingerprinted(texts: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``key`` and ``fingerprint`` (long) of rows with ``key`` and ``text``."""
-    words = texts.select(key, F.explode(F.split(F.coalesce("text", F.lit("")), r"\s+")).alias("word"))
+def fingerprinted(texts: DataFrame, *keys: str) -> DataFrame:
+    """``fingerprint`` (long) of ``text``, with the columns ``keys`` (or ``doc_id``),
+    which tell the texts apart."""
+    keys = keys or ("doc_id",)
+    words = texts.select(*keys, F.explode(F.split(F.coalesce("text", F.lit("")), r"\s+")).alias("word"))
     length = F.least(F.length("word"), F.lit(MOST_VOTES)).cast("long")
-    votes = words.select(key, F.xxhash64("word").alias("h"), (length * length).alias("w"))
+    votes = words.select(*keys, F.xxhash64("word").alias("h"), (length * length).alias("w"))
     # Two bits are counted in one number, 32 bits apart: half as many sums.
     pairs = F.lit((1 << 32) | 1)
     sums = [
         F.sum(F.shiftrightunsigned("h", n).bitwiseAND(pairs) * F.col("w")).alias(f"v{n}") for n in range(32)
     ]
-    counted = votes.groupBy(key).agg(F.sum("w").alias("all"), *sums)
+    counted = votes.groupBy(*keys).agg(F.sum("w").alias("all"), *sums)
     bits = []
     for n in range(32):
         low, high = F.col(f"v{n}").bitwiseAND(F.lit((1 << 32) - 1)), F.shiftrightunsigned(f"v{n}", 32)
         bits += [F.when(low * 2 > F.col("all"), F.lit(1 << n)).otherwise(F.lit(0).cast("long"))]
         bits += [F.when(high * 2 > F.col("all"), F.shiftleft(F.lit(1).cast("long"), n + 32)).otherwise(F.lit(0).cast("long"))]
-    return counted.select(key, F.aggregate(F.array(*bits), F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)).alias("fingerprint"))
+    return counted.select(*keys, F.aggregate(F.array(*bits), F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -105,11 +107,9 @@ def edit_likeness(spark: SparkSession, folder: str, every: int = 50) -> DataFram
     docs = read_documents(spark, folder)
     own = checkpointed(fingerprinted(docs.where("doc_id is not null")))
     edited = edited_texts(docs)
-    changed = checkpointed(
-        fingerprinted(edited).withColumnRenamed("fingerprint", "edited").join(
-            edited.select("doc_id", "next", "n_chars", F.sha2("text", 256).alias("edited_sha256")), "doc_id"
-        )
-    )
+    # The digest goes along as a key, so that the edited texts are made only once.
+    edited = edited.withColumn("edited_sha256", F.sha2("text", 256))
+    changed = fingerprinted(edited, "doc_id", "next", "n_chars", "edited_sha256").withColumnRenamed("fingerprint", "edited")
     near = within_radius(own.where(F.col("doc_id") % every == 0), own).groupBy("fingerprint").agg(F.count("*").alias("n_near"))
     following = own.toDF("next", "following")
     shown = lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))
