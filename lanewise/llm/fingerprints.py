@@ -74,29 +74,31 @@ def within_radius(wanted: DataFrame, fingerprints: DataFrame) -> DataFrame:
 
 
 def next_keys(rows: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``key`` and ``next``, the following key in ascending order; the first follows
-    the last.  Keys are sorted in ranges, and only the ends of ranges are compared
-    across them."""
-    ranged = rows.select(key).where(F.col(key).isNotNull()).repartitionByRange(key)
+    """All columns of ``rows`` and ``next``, the following key in ascending order; the
+    first follows the last.  Keys are sorted in ranges, and only the ends of ranges are
+    compared across them."""
+    ranged = rows.where(F.col(key).isNotNull()).repartitionByRange(key)
     ranged = checkpointed(ranged.withColumn("range", F.spark_partition_id()))
     ends = ranged.groupBy("range").agg(F.min(key).alias("first"))
     around = Window.orderBy("range")
     ends = ends.select("range", F.coalesce(F.lead("first").over(around), F.first("first").over(around)).alias("after"))
     following = ranged.withColumn("next", F.lead(key).over(Window.partitionBy("range").orderBy(key)))
-    return following.join(ends, "range").select(key, F.coalesce("next", "after").alias("next"))
+    return following.join(ends, "range").select(*rows.columns, F.coalesce("next", "after").alias("next"))
 
 
 def edited_texts(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``next``, ``n_chars`` and ``text``: every text with the last half of
-    its characters replaced by as many from the start of the next document."""
-    size = F.length("text")
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    heads = texts.join(next_keys(docs), "doc_id").select(
-        "doc_id", "next", size.alias("n_chars"), F.left("text", size - F.floor(size / 2).cast("int")).alias("head")
-    )
-    parts = texts.select(F.col("doc_id").alias("next"), F.col("text").alias("following"))
-    edited = F.concat("head", F.left("following", F.floor(F.col("n_chars") / 2).cast("int")))
-    return heads.join(parts, "next").select("doc_id", "next", F.col("n_chars").cast("long").alias("n_chars"), edited.alias("text"))
+    its characters replaced by as many from the start of the next document.
+
+    Whole texts move once, to learn how much of their start is wanted; after that only
+    the parts that are used do."""
+    text = F.coalesce("text", F.lit(""))
+    half = lambda size: F.floor(size / 2).cast("int")
+    places = next_keys(docs.select("doc_id", F.length(text).alias("n_chars")))
+    starts = docs.select(F.col("doc_id").alias("next"), text.alias("text")).join(places, "next")
+    starts = starts.select("doc_id", "next", F.col("n_chars").cast("long").alias("n_chars"), F.left("text", half(F.col("n_chars"))).alias("start"))
+    heads = docs.select("doc_id", F.left(text, F.length(text) - half(F.length(text))).alias("head"))
+    return starts.join(heads, "doc_id").select("doc_id", "next", "n_chars", F.concat("head", "start").alias("text"))
 
 
 def edit_likeness(spark: SparkSession, folder: str, every: int = 50) -> DataFrame:
