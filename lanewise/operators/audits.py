@@ -9,7 +9,9 @@ every map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType, IntegerType, LongType, StringType
 
@@ -21,6 +23,9 @@ from lanewise.operators.marts import FACT_COLUMNS
 from lanewise.operators.questions import mean
 from lanewise.schemas import PRICE_METRICS
 
+# Columns that are often empty or zero in a sound export.
+OFTEN_EMPTY_COLUMNS = ["carrier_rating", "carrier_dropped_us_count", "sourcing_channel"]
+
 LANE_STAT_METRICS = [
     ("book_price", "book_price", "book_price_outlier_flag", True),
     ("source_price", "source_price", "source_price_outlier_flag", True),
@@ -241,13 +246,15 @@ def price_outlier_list(fact: DataFrame, dim_lane: DataFrame, bounds: DataFrame)
     )
 
 
-def row_problems(df: DataFrame, id_col: str = "load_id") -> DataFrame:
+def row_problems(df: DataFrame, id_col: str = "load_id", exclude: Collection[str] = ()) -> DataFrame:
     """Per row, the columns that are NULL ('c:null'), blank text after
     trimming spaces ('c:blank') or numeric zero ('c:zero'), in schema order;
     rows with problems only, most problems first.  Booleans are never blank
-    or zero."""
-    checks = []
+    or zero.  Columns named in ``exclude`` are left out of the report."""
+    checks = [F.lit(None).cast("string")]
     for field in df.schema.fields:
+        if field.name in exclude:
+            continue
         c, name, t = F.col(field.name), field.name, field.dataType
         checks.append(F.when(c.isNull(), F.lit(f"{name}:null")))
         if isinstance(t, StringType):
@@ -263,6 +270,40 @@ def row_problems(df: DataFrame, id_col: str = "load_id") -> DataFrame:
     )
 
 
+def quality_trend(staged: DataFrame) -> DataFrame:
+    """Share of loads that fail each quality rule per quote month, and over all
+    earlier months together.  Loads without a quote date form one group, which
+    no other month is compared with."""
+    rules = {
+        "dup_id": F.col("dup_id_copies") > 1,
+        "lane_format_invalid": F.col("lane_format_invalid_flag"),
+        "price_analysis_exclude": F.col("price_analysis_exclude_flag"),
+        "pnl_mismatch": F.col("pnl_mismatch_flag"),
+        "date_order": F.col("date_order_flag_count") > 0,
+        "pickup_after_delivery": F.col("pickup_date") > F.col("delivery_date"),
+        "zero_mileage": F.col("mileage") == 0,
+    }
+    months = staged.groupBy(F.date_format(F.to_date("quote_date"), "yyyy-MM").alias("year_month")).agg(
+        F.count(F.lit(1)).alias("loads"), *[F.count_if(fails).alias(rule) for rule, fails in rules.items()]
+    )
+    per_rule = months.select(
+        "year_month",
+        "loads",
+        F.inline(F.array(*[F.struct(F.lit(rule).alias("rule"), F.col(rule).alias("failing")) for rule in rules])),
+    )
+    # The windows hold one row per month, however many loads there are.
+    dated = F.col("year_month").isNotNull()
+    earlier = Window.partitionBy("rule", dated).orderBy("year_month").rowsBetween(Window.unboundedPreceding, -1)
+    return per_rule.select(
+        "year_month",
+        "rule",
+        "loads",
+        "failing",
+        (100 * F.col("failing") / F.col("loads")).alias("failing_pct"),
+        (100 * F.sum("failing").over(earlier) / F.sum("loads").over(earlier)).alias("earlier_pct"),
+    )
+
+
 # Expected-result SQL (DuckDB), final SELECTs over the star's common table expressions.
 
 

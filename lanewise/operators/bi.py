@@ -7,6 +7,7 @@ and then rolls the partial results up through the small dimensions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -166,6 +167,47 @@ def bi_subtotals(star) -> DataFrame:
     ).select("level", "pickup_state", F.col("year").cast("int").alias("year"), "total_book_price")
 
 
+def bi_matrix(star, rows: Sequence[str], column: str | None = None, measure: str = "avg_book_price") -> DataFrame:
+    """The report matrix with up to two row fields, a column field and all subtotals.
+
+    Fields are those of ``dimension_table`` and the measure is one of MEASURES.
+    ``row_depth`` tells how many row fields a level uses and ``column_depth``
+    whether it uses the column field.  Members are text; a field that a level
+    doesn't use is NULL, as is the unknown member.  Each value is computed from
+    the loads of its group, not from other cells.  Fact rows without a delivery
+    date are left out."""
+    if len(rows) > 2 or measure not in MEASURES:
+        raise ValueError(f"a matrix takes at most two row fields and one of the measures {MEASURES}")
+    fields = {f"row_{n}": field for n, field in enumerate(rows, 1)} | ({"column_1": column} if column else {})
+    found = {name: dimension_table(star, field) for name, field in fields.items()}
+    keys = {key: F.col(key) for table, key, _ in found.values() if table is not None}
+    dates = {name: attr.alias(name) for name, (table, _, attr) in found.items() if table is None}
+    cells = star.fact.where(F.col("delivery_date").isNotNull()).groupBy(*keys.values(), *dates.values())
+    cells = cells.agg(*partial_measures(), F.count(F.lit(1)).alias("n")).where("n > 0")
+    for name, (table, key, attr) in found.items():
+        if table is not None:
+            cells = cells.join(table.select(key, attr.alias(name)), key, "left")
+
+    def member(name: str, used: bool) -> Column:
+        return (F.col(name) if used else F.lit(None)).cast("string").alias(name)
+
+    levels = [
+        F.struct(
+            F.lit(depth).alias("row_depth"),
+            F.lit(across).alias("column_depth"),
+            member("row_1", depth >= 1),
+            member("row_2", depth >= 2),
+            member("column_1", across == 1),
+        )
+        for depth in range(len(rows) + 1)
+        for across in range(2 if column else 1)
+    ]
+    parts = [c for c in cells.columns if c.startswith("__")]
+    members = ["row_depth", "column_depth", "row_1", "row_2", "column_1"]
+    totals = cells.select(*parts, F.inline(F.array(*levels))).groupBy(*members).agg(*final_measures())
+    return totals.select(*members, F.col(measure).cast("double").alias("value"))
+
+
 def bi_date_hierarchy(fact: DataFrame, milestone: str = "delivery_date") -> DataFrame:
     """Delivered loads by year, quarter, month and day over a calendar padded
     to whole years, with every level of the drill-down (a rollup)."""

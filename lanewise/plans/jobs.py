@@ -10,6 +10,7 @@ them many times.
 
 from __future__ import annotations
 
+import logging
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,8 @@ from lanewise.plans.adhoc import star_sql
 from lanewise.plans.export import export_latest_month
 from lanewise.plans.merge import merge_batch, merge_text_batch, read_load_table
 from lanewise.plans.star import Star, build_star
-from lanewise.plans.study import study_summary
-from lanewise.session import checkpointed, new_run_dir
+from lanewise.plans.study import write_study
+from lanewise.session import checkpointed, modified_at, new_run_dir
 from lanewise.sources.export import parse_text_export, read_export, write_raw
 from lanewise.sources.sinks import write_table
 from lanewise.streaming import loads as streaming
@@ -31,16 +32,17 @@ RAW = "loads_raw.parquet"
 TEXT = "load_export_text.parquet"
 STATES = "state_codes.parquet"
 
+log = logging.getLogger(__name__)
 _lock = threading.Lock()
 _stars: dict[tuple, tuple[Star, list]] = {}
 
 
-def write_listing(spark: SparkSession, name: str, rows: DataFrame) -> str:
-    """Writes the lines behind an audit's counts to a table in the shared work
-    folder, for inspection, and returns its path."""
-    path = f"{new_run_dir(spark, 'listing')}/{name}"
+def write_listing(spark: SparkSession, name: str, rows: DataFrame, path: str | None = None) -> None:
+    """Writes the lines behind an audit's counts to a table at ``path``, or to a new
+    folder in the shared work folder, and logs where they are."""
+    path = path or f"{new_run_dir(spark, 'listing')}/{name}"
     write_table(rows, path)
-    return path
+    log.info("%s written to %s", name, path)
 
 
 def raw_path(data_dir: str) -> str:
@@ -53,8 +55,8 @@ def raw_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def published_star(spark: SparkSession, data_dir: str, cfg: PipelineConfig = DEFAULT_CONFIG) -> tuple[Star, list]:
     """The star built, tested and published from ``data_dir``, once per
-    session, input and configuration."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), cfg)
+    session, input and configuration; a replaced export is built afresh."""
+    key = (spark.sparkContext.applicationId, raw_path(data_dir), modified_at(spark, raw_path(data_dir)), cfg)
     with _lock:
         if key not in _stars:
             _stars[key] = build_star(spark, raw_path(data_dir), f"{data_dir.rstrip('/')}/{STATES}", cfg=cfg)
@@ -244,6 +246,16 @@ def row_problems_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.row_problems(raw_export(spark, data_dir))
 
 
+def row_problems_chosen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row problems without the columns that are often empty in a sound export."""
+    return audits.row_problems(raw_export(spark, data_dir), exclude=audits.OFTEN_EMPTY_COLUMNS)
+
+
+def export_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing shares of the quality rules per quote month, against earlier months."""
+    return audits.quality_trend(star_of(spark, data_dir).staged)
+
+
 def row_problems_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.row_problems(star_of(spark, data_dir).fact)
 
@@ -454,8 +466,9 @@ def lane_rate_per_mile_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_quality_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every section of the raw quality study with its row count."""
-    return study_summary(raw_export(spark, data_dir))
+    """Runs the whole raw quality study; returns each section's number of findings
+    and the table that holds them."""
+    return write_study(raw_export(spark, data_dir), new_run_dir(spark, "study"))
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -502,11 +515,11 @@ def numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.numeric_summary(raw_export(spark, data_dir))
 
 
-def negative_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def negative_values(spark: SparkSession, data_dir: str, listing: str | None = None) -> DataFrame:
     """Negative counts per numeric column; the lines with any negative value
-    are written as a listing."""
+    are written as a table at ``listing``."""
     raw = raw_export(spark, data_dir)
-    write_listing(spark, "negative_value_lines", profiling.negative_value_rows(raw))
+    write_listing(spark, "negative_value_lines", profiling.negative_value_rows(raw), listing)
     return profiling.negative_values(raw)
 
 
@@ -530,36 +543,36 @@ def cross_period_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.cross_period_loads(raw_export(spark, data_dir))
 
 
-def on_time_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def on_time_audit(spark: SparkSession, data_dir: str, listing: str | None = None) -> DataFrame:
     """Recomputed versus reported on-time status; mismatching lines are
-    written as a listing."""
+    written as a table at ``listing``."""
     raw = raw_export(spark, data_dir)
-    write_listing(spark, "on_time_mismatches", profiling.on_time_mismatch_rows(raw, by_date=False))
+    write_listing(spark, "on_time_mismatches", profiling.on_time_mismatch_rows(raw, by_date=False), listing)
     return profiling.on_time_audit(raw, by_date=False)
 
 
-def on_time_audit_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def on_time_audit_by_date(spark: SparkSession, data_dir: str, listing: str | None = None) -> DataFrame:
     """The on-time audit on calendar dates; mismatching lines are written as
-    a listing."""
+    a table at ``listing``."""
     raw = raw_export(spark, data_dir)
-    write_listing(spark, "on_time_mismatches_by_date", profiling.on_time_mismatch_rows(raw, by_date=True))
+    write_listing(spark, "on_time_mismatches_by_date", profiling.on_time_mismatch_rows(raw, by_date=True), listing)
     return profiling.on_time_audit(raw, by_date=True)
 
 
-def exact_appointment_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def exact_appointment_matches(spark: SparkSession, data_dir: str, listing: str | None = None) -> DataFrame:
     """Pickups exactly at the appointment by reported flag; the matching
-    lines are written as a listing."""
+    lines are written as a table at ``listing``."""
     raw = raw_export(spark, data_dir)
-    write_listing(spark, "exact_appointment_lines", profiling.exact_appointment_rows(raw))
+    write_listing(spark, "exact_appointment_lines", profiling.exact_appointment_rows(raw), listing)
     return profiling.exact_appointment_matches(raw)
 
 
-def on_time_tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def on_time_tolerance_sweep(spark: SparkSession, data_dir: str, listing: str | None = None) -> DataFrame:
     """Pickups within each window of the appointment; the lines mismatching
-    in the widest window are written as a listing."""
+    in the widest window are written as a table at ``listing``."""
     raw = raw_export(spark, data_dir)
     widest = max(DEFAULT_CONFIG.on_time_windows)
-    write_listing(spark, f"tolerance_mismatches_{widest}h", profiling.tolerance_mismatch_rows(raw, widest))
+    write_listing(spark, f"tolerance_mismatches_{widest}h", profiling.tolerance_mismatch_rows(raw, widest), listing)
     return profiling.on_time_tolerance_sweep(raw, DEFAULT_CONFIG.on_time_windows)
 
 
@@ -677,6 +690,11 @@ def bi_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return bi.bi_pivot(star_of(spark, data_dir))
 
 
+def bi_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average book price by delivery state, equipment and year, with all subtotals."""
+    return bi.bi_matrix(star_of(spark, data_dir), ["delivery_state", "equipment_type"], "year", "avg_book_price")
+
+
 def bi_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return bi.bi_subtotals(star_of(spark, data_dir))
 

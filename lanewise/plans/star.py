@@ -9,15 +9,19 @@ the imputed mileage.  Every mart reads the written keys and flags.  Nothing is h
 writing cuts the lineage (the deduplication shuffle is never recomputed,
 also not after an executor loss) and lets every mart and audit prune
 columns and push filters into a Parquet scan.  The marts are published only when every error-severity
-test passes; each published table replaces its earlier content in full.
+test passes.  Each published build has its own folder, and a log of builds tells
+readers which one is current: they change from one build to the next with all
+tables at once, and nothing is ever deleted.
 """
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanewise.config import DEFAULT_CONFIG, PipelineConfig
 from lanewise.operators import checks as chk
@@ -30,6 +34,7 @@ from lanewise.sources.sinks import write_and_read
 from lanewise.sources.states import read_state_codes
 
 MART_TABLES = ["fact_load", "dim_shipper", "dim_carrier", "dim_equipment", "dim_lane", "dim_date", "price_outlier_bounds"]
+BUILD_LOG = "builds"
 
 
 @dataclass(frozen=True)
@@ -144,8 +149,8 @@ def publish(
     The marts are first written to a candidate folder in the shared work
     area, so the 48 tests scan small written tables instead of recomputing
     the marts.  With ``out_dir`` None the candidate folder is the published
-    location; otherwise every table is then written to ``out_dir/<table>``,
-    replacing earlier content.  When a test fails, ``QualityGateError`` is
+    location; otherwise the tables are then written to a new folder in
+    ``out_dir``, which ``published_tables`` reads from then on.  When a test fails, ``QualityGateError`` is
     raised and nothing is published.  Returns the published star and the
     test report rows (one per test)."""
     candidate = write_marts(spark, star, candidate_dir or f"{new_run_dir(spark, 'marts')}")
@@ -157,7 +162,18 @@ def publish(
         raise chk.QualityGateError(f"error-severity checks failed, nothing published: {failed}")
     if out_dir is None:
         return candidate, report_rows
-    return write_marts(spark, candidate, out_dir), report_rows
+    build = uuid.uuid4().hex
+    published = write_marts(spark, candidate, f"{out_dir}/{build}")
+    entry = spark.range(1).select(F.lit(build).alias("build"), F.current_timestamp().alias("published_at"))
+    entry.coalesce(1).write.mode("append").parquet(f"{out_dir}/{BUILD_LOG}")
+    return published, report_rows
+
+
+def published_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The tables of the build last published to ``out_dir``, by name."""
+    builds = spark.read.parquet(f"{out_dir}/{BUILD_LOG}")
+    current = builds.orderBy(F.col("published_at").desc(), "build").first().build
+    return {table: spark.read.parquet(f"{out_dir}/{current}/{table}") for table in MART_TABLES}
 
 
 def build_star(

@@ -1,18 +1,19 @@
 """The exploratory quality study of the raw export, as one job.
 
-Each section of the study is a lazy DataFrame; ``run_study`` evaluates them
-and returns one summary row per section (rows in the section's result), so a
-scheduler can run the whole study and keep the detailed tables if wanted.
+Each section of the study is a lazy DataFrame; ``write_study`` writes them all as
+tables and tells where each one is.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lanewise.config import DEFAULT_CONFIG, PipelineConfig
 from lanewise.operators import checks, profiling
 from lanewise.operators.audits import raw_lane_mileage_spread
+from lanewise.sources.sinks import write_and_read
 
 
 def study_sections(raw: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
@@ -53,22 +54,18 @@ def study_sections(raw: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> dict
     }
 
 
-def study_summary(raw: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
-    """One row per study section with the number of rows it produced.
+def write_study(raw: DataFrame, folder: str, cfg: PipelineConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Writes the findings of every section as a Parquet table under ``folder``.
 
-    The sections are counted inside one union query, so Spark plans and
-    schedules the whole study at once."""
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(i).alias("position"), F.lit(name).alias("section"), "rows")
-        for i, (name, df) in enumerate(study_sections(raw, cfg).items())
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    Returns one row per section: its place in the study, its name, how many
+    findings it has and the path of their table."""
 
+    def written(section: tuple[int, tuple[str, DataFrame]]) -> tuple[int, str, int, str]:
+        position, (name, findings) = section
+        path = f"{folder}/{name}"
+        return position, name, write_and_read(findings, path).count(), path
 
-def write_study(raw: DataFrame, out_dir: str, cfg: PipelineConfig = DEFAULT_CONFIG) -> None:
-    """Writes every section as a Parquet table under ``out_dir``."""
-    for name, df in study_sections(raw, cfg).items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    # The sections don't depend on each other; some run side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(written, enumerate(study_sections(raw, cfg).items())))
+    return raw.sparkSession.createDataFrame(rows, "position int, section string, rows long, location string")

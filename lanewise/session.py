@@ -35,6 +35,23 @@ def new_run_dir(spark: SparkSession, prefix: str) -> str:
     return f"{work_root(spark)}/lanewise-{prefix}-{uuid.uuid4().hex}"
 
 
+def _place(spark: SparkSession, path: str):
+    """A path and the file system that holds it, as Spark itself reaches it."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    place, files = _place(spark, path)
+    return files.exists(place)
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in milliseconds."""
+    place, files = _place(spark, path)
+    return files.getFileStatus(place).getModificationTime()
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and written to the shared checkpoint folder,
     with its lineage cut (a reliable checkpoint survives executor loss)."""

@@ -53,8 +53,8 @@ def read_export_csv(spark: SparkSession, path: str, timestamp_format: str = "yyy
 
 
 def write_raw(df: DataFrame, path: str) -> None:
-    """Writes the raw table, replacing earlier content."""
-    df.select(*RAW_COLUMNS).write.mode("overwrite").parquet(path)
+    """Writes the raw table to a new folder."""
+    df.select(*RAW_COLUMNS).write.parquet(path)
 
 
 # Timestamps are accepted as 'YYYY-MM-DD HH:MM:SS', with 'T' as separator,

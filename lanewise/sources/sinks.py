@@ -1,4 +1,7 @@
-"""Writers: CSV exports and table publishing."""
+"""Writers: CSV exports and Parquet tables.
+
+They write to new folders only and fail where one exists, so that a mistaken path
+never costs a user their data."""
 
 from __future__ import annotations
 
@@ -6,15 +9,14 @@ from pyspark.sql import DataFrame
 
 
 def write_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
-    """Writes chosen columns, in order, as CSV with a header, replacing the
-    folder's content.
+    """Writes chosen columns, in order, as CSV with a header.
 
     Sorted input gives sorted part files, whose order by name is the order of
     the rows; a small result has one.
     """
     out = df.select(*columns) if columns else df
     (
-        out.write.mode("overwrite")
+        out.write
         .option("header", True)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         # Text is written exactly: Spark would otherwise trim padded values.
@@ -25,8 +27,8 @@ def write_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> Non
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Writes a table as Parquet, replacing its earlier content in full."""
-    w = df.write.mode("overwrite")
+    """Writes a table as Parquet."""
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

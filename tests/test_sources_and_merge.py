@@ -163,6 +163,8 @@ def test_compacted_table_reads_the_same_and_accepts_new_batches(spark, scratch):
     assert sorted(map(tuple, read_load_table(spark, new).collect())) == sorted(
         map(tuple, read_load_table(spark, old).collect())
     )
+    # A batch that is already in the compacted table changes nothing.
+    merge_batch(spark, new, raw_df(spark, lines[:6]), "a")
     merge_batch(spark, new, raw_df(spark, lines[10:]), "c")
     merged = {r.load_id: (r.book_price, r.copies) for r in read_load_table(spark, new).collect()}
     staged = {r.load_id: (r.book_price, r.dup_id_copies) for r in stg_loads(raw_df(spark, lines)).collect()}
