@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -15,18 +17,46 @@ def to_cents(c: Column) -> Column:
     return (c * 100).cast("long")
 
 
-def percentile_of_cents(c: Column, q) -> Column:
-    """Exact linearly interpolated percentile (position q*(n-1)) of a money
-    column, as a double in the column's unit.  ``q`` may be a float or a list.
-
-    Spark's ``percentile`` keeps one count per distinct value in a partial
-    aggregation buffer, so a hot group costs memory in proportion to its
-    distinct values, not its rows.
-    """
-    p = F.percentile(to_cents(c), q)
-    if isinstance(q, (list, tuple)):
-        return F.transform(p, lambda x: x / 100.0)
-    return p / 100.0
+# Value ranges that ``variable_percentiles`` counts, per unit of the logarithm: each
+# is 0.02 % wide, and all doubles together have under 6 million.
+RANGES_PER_UNIT = 4096
+
+
+def variable_percentiles(values: DataFrame, probs: list[float]) -> DataFrame:
+    """Exact, linearly interpolated percentiles of a few variables with many values.
+
+    ``values`` has a ``name`` and a double ``v``; NULL values are left out.  Returns
+    ``name``, the number ``n`` of its values and ``quantiles``, one for each of
+    ``probs``, at position p * (n - 1).
+
+    No task holds all distinct values, as the buffer of ``percentile`` does.  Rows are
+    first counted in narrow ranges of the value.  Only in the few ranges that hold a
+    wanted position are the values themselves counted and put in order."""
+    v, position = F.col("v"), lambda p: (F.col("total") - 1) * p
+    values = values.where(v.isNotNull()).select(
+        "name", v, F.floor(F.signum(v) * F.log1p(F.abs(v)) * RANGES_PER_UNIT).alias("range")
+    )
+    ranges = values.groupBy("name", "range").agg(F.count("v").alias("n"))
+    up_to = F.sum("n").over(Window.partitionBy("name").orderBy("range"))
+    ranges = ranges.withColumns({"before": up_to - F.col("n"), "total": F.sum("n").over(Window.partitionBy("name"))})
+    around = [rounded(position(F.lit(p))) for p in probs for rounded in (F.floor, F.ceil)]
+    ranks = F.filter(F.array_distinct(F.array(*around)), lambda r: (r >= F.col("before")) & (r < F.col("before") + F.col("n")))
+    wanted = ranges.select("name", "range", "before", "total", ranks.alias("ranks")).where(F.size("ranks") > 0)
+    # At most two ranges for each variable and percentile are wanted.
+    inside = values.join(F.broadcast(wanted), ["name", "range"]).groupBy("v", *wanted.columns).agg(F.count("v").alias("n"))
+    end = F.col("before") + F.sum("n").over(Window.partitionBy("name", "range").orderBy("v"))
+    held = inside.withColumn("end", end).select(
+        "name", "total", "v", F.explode(F.filter("ranks", lambda r: (r >= F.col("end") - F.col("n")) & (r < F.col("end")))).alias("rank")
+    )
+    found = held.groupBy("name", "total").agg(F.map_from_entries(F.collect_list(F.struct("rank", "v"))).alias("at"))
+
+    def between(p: float) -> Column:
+        at = position(F.lit(p))
+        low, high = F.floor(at), F.ceil(at)
+        mixed = (high - at) * F.element_at("at", low) + (at - low) * F.element_at("at", high)
+        return F.when(low == high, F.element_at("at", low)).otherwise(mixed)
+
+    return found.select("name", F.col("total").alias("n"), F.array(*map(between, probs)).alias("quantiles"))
 
 
 def round_half_up(c: Column, scale: int) -> Column:
@@ -39,6 +69,13 @@ def round_half_up(c: Column, scale: int) -> Column:
     return F.signum(c) * F.floor(F.abs(c) * f + 0.5) / f
 
 
+def nonzero_cents(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A row of ``name`` and ``v``, in whole cents, for each value of the money
+    columns that is neither zero nor NULL."""
+    cents = [F.struct(F.lit(c).alias("name"), to_cents(F.col(c)).cast("double").alias("v")) for c in columns]
+    return df.select(F.inline(F.array(*cents))).where("v <> 0")
+
+
 def median_cents_rounded(c: Column) -> Column:
     """Median of a 2-decimal column, rounded half away from zero to 2 decimals,
     as decimal(18,2).  Rounding happens in cents, where halves are exact."""

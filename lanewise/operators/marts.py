@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lanewise.config import DEFAULT_CONFIG, PipelineConfig
 from lanewise.functions.flags import is_false, is_true
-from lanewise.functions.stats import to_cents
+from lanewise.functions.stats import nonzero_cents, to_cents, variable_percentiles
 from lanewise.schemas import MILESTONES, PRICE_METRICS
 
 # Columns of the fact table, in order.
@@ -60,12 +60,13 @@ def outlier_bounds(loads: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG, metri
     interpolated lower and upper percentiles of its non-zero, non-NULL
     values.  With no value, n is 0 and both bounds are NULL."""
     lo, hi = cfg.outlier_lower_quantile, cfg.outlier_upper_quantile
+    found = variable_percentiles(nonzero_cents(bounds_input(loads), metrics), [lo, hi])
     aggs = []
     for m in metrics:
-        v = F.when(F.col(m) != 0, F.col(m))
-        aggs.append(F.count(v).alias(f"{m}_n"))
-        aggs.append(F.percentile(to_cents(v), [lo, hi]).alias(f"__{m}_q"))
-    row = bounds_input(loads).agg(*aggs)
+        own = F.col("name") == m
+        aggs.append(F.coalesce(F.max(F.when(own, F.col("n"))), F.lit(0)).alias(f"{m}_n"))
+        aggs.append(F.max(F.when(own, F.col("quantiles"))).alias(f"__{m}_q"))
+    row = found.agg(*aggs)
     cols = [F.lit(lo).alias("lower_quantile"), F.lit(hi).alias("upper_quantile")]
     for m in metrics:
         cols += [

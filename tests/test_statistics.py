@@ -142,3 +142,21 @@ def test_approximate_bounds_rank_bound(spark, scratch):
     assert r.book_price_n == 2000
     assert _rank_ok(values, r.book_price_lower, 0.01 * 2000, 0.001 * 2000 + 1)
     assert _rank_ok(values, r.book_price_upper, 0.99 * 2000, 0.001 * 2000 + 1)
+
+
+def test_percentiles_equal_sorted_values(spark):
+    from lanewise.functions.stats import variable_percentiles
+
+    rnd = random.Random(5)
+    own = {
+        "one": [3.5],
+        "ties": [7.0] * 900 + [8.0] * 100,
+        "signs": [rnd.choice([-1, 1]) * rnd.lognormvariate(0, 4) for _ in range(800)] + [0.0] * 200,
+        "close": [1000 + rnd.random() / 100 for _ in range(500)],
+    }
+    rows = [(name, v) for name, values in own.items() for v in [*values, None]] + [("empty", None)]
+    probs = [0.0, 0.01, 0.25, 0.5, 0.999, 1.0]
+    found = variable_percentiles(spark.createDataFrame(rows, "name string, v double"), probs).collect()
+    assert {r.name: r.n for r in found} == {name: len(values) for name, values in own.items()}
+    for r in found:
+        assert r.quantiles == pytest.approx(np.quantile(own[r.name], probs).tolist(), rel=1e-12), r.name
