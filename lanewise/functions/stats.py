@@ -33,14 +33,15 @@ def variable_percentiles(values: DataFrame, probs: list[float]) -> DataFrame:
     first counted in narrow ranges of the value.  Only in the few ranges that hold a
     wanted position are the values themselves counted and put in order."""
     v, position = F.col("v"), lambda p: (F.col("total") - 1) * p
+    wanted_probs = F.array(*map(F.lit, probs))
     values = values.where(v.isNotNull()).select(
         "name", v, F.floor(F.signum(v) * F.log1p(F.abs(v)) * RANGES_PER_UNIT).alias("range")
     )
     ranges = values.groupBy("name", "range").agg(F.count("v").alias("n"))
     up_to = F.sum("n").over(Window.partitionBy("name").orderBy("range"))
     ranges = ranges.withColumns({"before": up_to - F.col("n"), "total": F.sum("n").over(Window.partitionBy("name"))})
-    around = [rounded(position(F.lit(p))) for p in probs for rounded in (F.floor, F.ceil)]
-    ranks = F.filter(F.array_distinct(F.array(*around)), lambda r: (r >= F.col("before")) & (r < F.col("before") + F.col("n")))
+    around = F.flatten(F.transform(wanted_probs, lambda p: F.array(F.floor(position(p)), F.ceil(position(p)))))
+    ranks = F.filter(F.array_distinct(around), lambda r: (r >= F.col("before")) & (r < F.col("before") + F.col("n")))
     wanted = ranges.select("name", "range", "before", "total", ranks.alias("ranks")).where(F.size("ranks") > 0)
     # At most two ranges for each variable and percentile are wanted.
     inside = values.join(F.broadcast(wanted), ["name", "range"]).groupBy("v", *wanted.columns).agg(F.count("v").alias("n"))
@@ -50,13 +51,13 @@ def variable_percentiles(values: DataFrame, probs: list[float]) -> DataFrame:
     )
     found = held.groupBy("name", "total").agg(F.map_from_entries(F.collect_list(F.struct("rank", "v"))).alias("at"))
 
-    def between(p: float) -> Column:
-        at = position(F.lit(p))
+    def between(p: Column) -> Column:
+        at = position(p)
         low, high = F.floor(at), F.ceil(at)
         mixed = (high - at) * F.element_at("at", low) + (at - low) * F.element_at("at", high)
         return F.when(low == high, F.element_at("at", low)).otherwise(mixed)
 
-    return found.select("name", F.col("total").alias("n"), F.array(*map(between, probs)).alias("quantiles"))
+    return found.select("name", F.col("total").alias("n"), F.transform(wanted_probs, between).alias("quantiles"))
 
 
 def round_half_up(c: Column, scale: int) -> Column:
