@@ -192,8 +192,7 @@ def governed_averages(
 
     In mode 'exclude' a price also stops counting when its outlier flag is
     set.  Medians need the values themselves, so the lane attribute is
-    attached to every fact row first; the lane table is broadcast when its
-    size is within the bound (a hot lane then never skews a shuffle join)."""
+    attached to every fact row first."""
     lanes = dim_lane.select("lane_id", by)
     rows = fact.join(lanes, "lane_id")
     aggs = []
@@ -470,8 +469,7 @@ def lane_rate_per_mile_trend(fact: DataFrame, dim_lane: DataFrame) -> DataFrame:
 
 
 # Expected-result SQL (DuckDB) ------------------------------------------------------------
-# Each statement independently states a question's answer over the star's
-# common table expressions (see lanewise.plans.star_sql).
+# Each statement states a question's answer over the published tables.
 
 
 def exact_mean_sql(expr: str) -> str:

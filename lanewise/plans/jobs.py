@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.config import DEFAULT_CONFIG, PipelineConfig
-from lanewise.operators import audits, bi, checks, intermediate, marts, profiling, questions
+from lanewise.operators import audits, bi, checks, intermediate, marts, planning, pricing, profiling, questions
 from lanewise.plans.adhoc import star_sql
 from lanewise.plans.export import export_latest_month
 from lanewise.plans.merge import merge_batch, merge_text_batch, read_load_table
@@ -25,7 +25,7 @@ from lanewise.plans.star import Star, build_star
 from lanewise.plans.study import write_study
 from lanewise.session import checkpointed, modified_at, new_run_dir
 from lanewise.sources.export import parse_text_export, read_export, write_raw
-from lanewise.sources.sinks import write_table
+from lanewise.sources.sinks import write_and_read, write_table
 from lanewise.streaming import loads as streaming
 
 RAW = "loads_raw.parquet"
@@ -366,6 +366,25 @@ def governed_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return questions.governed_averages(s.fact, s.dim_lane, "pickup_state")
 
 
+def next_load_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each truck could have taken on where it delivered."""
+    s = star_of(spark, data_dir)
+    return planning.next_load_options(s.fact, s.dim_lane, s.dim_equipment)
+
+
+def load_price_estimates(
+    spark: SparkSession, data_dir: str, split: str = "2025-01-01 00:00:00", model_path: str | None = None
+) -> DataFrame:
+    """Learns prices from the loads quoted before ``split``, saves the model at
+    ``model_path`` (or in a new folder) and estimates the price of all later loads."""
+    loads = pricing.quoted_loads(star_of(spark, data_dir).fact)
+    before = F.col("quote_date") < F.lit(split).cast("timestamp_ntz")
+    path = model_path or f"{new_run_dir(spark, 'prices')}/model"
+    model = write_and_read(pricing.learn_prices(loads.where(before)), path)
+    log.info("price model written to %s", path)
+    return pricing.price_estimates(loads.where(~before), model)
+
+
 def rate_per_mile_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return extremes_rate(raw_export(spark, data_dir), 8)
 
