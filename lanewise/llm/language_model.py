@@ -1,11 +1,15 @@
 """Log-probability of texts by context-tree weighting, and by word frequencies.
 
 The model reads a text byte by byte, and each byte as eight binary choices.  For every
-choice there are counts behind the last two bytes, behind the last one, and behind
+choice there are counts behind the last DEPTH bytes, behind one less, and so on down to
 none.  Each gives a Krichevsky-Trofimov estimate, and the tree weights them by how well
 each depth has coded the training texts.  A context that was never seen leaves the
 choice to the shorter ones.
 
+Each byte with its context is a window.  Windows are counted and weighted in parts that
+share their last TOP + 1 context bytes; only what lies above those parts, which no
+corpus can make larger than 256 ** (TOP + 1) choices, is weighted in one place.
+
 Word frequencies give a plain measure beside it: each word's share of all training
 tokens, where unknown words count half.  A-Z counts as a-z in both.  Null texts count as
 empty: they have only the end token.
@@ -24,12 +28,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lanewise.llm.common import fold, read_documents
+from lanewise.llm.common import fold, portions, read_documents
 from lanewise.llm.near_duplicates import LOWER
 from lanewise.session import checkpointed
 
 #: A byte that UTF-8 never uses stands before and after each text.
 EDGE = b"\xff"
+#: Context bytes of a window, at most six, and of the choices weighted in one place.
+DEPTH, TOP = 6, 2
+#: Windows that are looked up where texts are read; others are joined.
+MOST_HELD = 1 << 22
 #: The end token; no word holds white space.
 END = b" "
 #: Words with at least this share of all tokens are looked up where texts are read;
@@ -46,16 +54,19 @@ def word_key(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word) - (1 << 63)
 
 
-def byte_stream(data: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """All texts' bytes, each with the two before it in one number, and their sizes."""
-    flat = np.frombuffer(b"".join(EDGE + EDGE + d + EDGE for d in data), np.uint8).astype(np.int64)
+def byte_windows(data: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each byte of all texts and for their ends, and each text's share of
+    them.  It holds the context from the last byte back, and then the byte itself."""
+    flat = b"".join(EDGE * 8 + d + EDGE for d in data)
+    before = np.ndarray(len(flat) - 8, "<u8", flat, strides=(1,))
+    windows = before >> np.uint64(64 - 8 * DEPTH)
+    windows <<= np.uint64(8)
+    windows |= np.frombuffer(flat, np.uint8)[8:]
     sizes = np.array([len(d) + 1 for d in data])
-    codes = (flat[:-2] << 16) | (flat[1:-1] << 8) | flat[2:]
-    # The two edges before a text are contexts only.
-    text_ends = np.cumsum(sizes + 2) - 1
-    keep = np.ones(len(codes), bool)
-    keep[np.r_[text_ends[:-1] - 1, text_ends[:-1]]] = False
-    return codes[keep], sizes
+    # The edges before a text are contexts only.
+    keep = np.ones(len(windows), bool)
+    keep[(np.cumsum(sizes + 8)[:-1, None] - 8 + np.arange(8)).ravel()] = False
+    return windows[keep].view(np.int64), sizes
 
 
 def log_estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -71,106 +82,201 @@ def log_estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class ContextTree:
-    """Base-10 log-probability of each byte behind each known context of two bytes,
-    and behind one byte for all others."""
-
-    row: np.ndarray
-    table: np.ndarray
+class Level:
+    """Binary choices behind contexts of one length.  A choice's number is its context
+    and, in the last byte, a one followed by the bits that are settled."""
+
+    choices: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    #: Log-probability of the counts by all longer contexts.
+    below: np.ndarray
+    #: Where the choice behind one byte less stands in the next level.
+    shorter: np.ndarray | None = None
 
     @staticmethod
-    def learn(codes: np.ndarray, counts: np.ndarray) -> ContextTree:
-        """From how often each three bytes follow each other."""
-        contexts, at = np.unique(codes >> 8, return_inverse=True)
-        deep = np.zeros((len(contexts), 256))
-        deep[at, codes & 255] = counts
-        last = contexts & 255
-        middle = np.zeros((256, 256))
-        np.add.at(middle, last, deep)
-        table = np.zeros((len(contexts) + 256, 256))
-        for bit in range(8):
-            two, one, none = (c.reshape(len(c), 1 << bit, 2, -1).sum(3) for c in (deep, middle, middle.sum(0, keepdims=True)))
-            # How likely the counts are if a node is a leaf, and if it is split.
-            leaf = [log_estimate(c[:, :, 0], c[:, :, 1]) for c in (two, one, none)]
-            split_one = np.zeros_like(leaf[1])
-            np.add.at(split_one, last, leaf[0])
-            whole_one = np.logaddexp(leaf[1], split_one) - math.log(2)
-            split_none = whole_one.sum(0, keepdims=True)
-            weight_one = np.exp(leaf[1] - np.logaddexp(leaf[1], split_one))[:, :, None]
-            weight_none = np.exp(leaf[2] - np.logaddexp(leaf[2], split_none))[:, :, None]
-            guess = lambda c: (c + 0.5) / (c.sum(2, keepdims=True) + 1)
-            seen = lambda c: c.sum(2, keepdims=True) > 0
-            by_one = np.where(seen(one), guess(one), guess(none))
-            by_two = np.where(seen(two), guess(two), by_one[last])
-            mixed_one = weight_none * guess(none) + (1 - weight_none) * by_one
-            mixed_two = weight_one[last] * by_one[last] + (1 - weight_one[last]) * by_two
-            mixed_two = weight_none * guess(none) + (1 - weight_none) * mixed_two
-            table += np.log10(np.concatenate([mixed_two, mixed_one])).repeat(128 >> bit, axis=2).reshape(-1, 256)
-        row = len(contexts) + (np.arange(65536) & 255)
-        row[contexts] = np.arange(len(contexts))
-        return ContextTree(row.astype(np.int32), table.astype(np.float32))
-
-    def score(self, data: list[bytes]) -> np.ndarray:
-        codes, sizes = byte_stream(data)
-        found = self.table[self.row[codes >> 8], codes & 255].astype(np.float64)
-        return np.add.reduceat(found, np.cumsum(sizes) - sizes)
-
-
-def training_counts(texts: DataFrame) -> DataFrame:
-    """``kind`` (word or bytes), ``key`` and ``n`` over all rows of ``text``."""
+    def of_windows(windows: np.ndarray, counts: np.ndarray) -> tuple[Level, np.ndarray, np.ndarray]:
+        """The longest contexts; the place of each window's eight choices, and their bits."""
+        bit = np.arange(8)[:, None]
+        settled = ((windows & 255) | 256) >> (8 - bit)
+        ones = ((windows >> (7 - bit)) & 1).astype(bool)
+        choices, at = np.unique((windows & ~255) | settled, return_inverse=True)
+        at = at.reshape(ones.shape)
+        count = lambda chosen: np.bincount(at.ravel(), (chosen * counts).ravel(), len(choices))
+        level = Level(choices, count(~ones), count(ones), np.zeros(0))
+        level.below = log_estimate(level.zeros, level.ones)
+        return level, at, ones
+
+    def next(self) -> Level:
+        """The same choices behind one byte less."""
+        choices, self.shorter = np.unique((self.choices >> 16 << 8) | (self.choices & 255), return_inverse=True)
+        whole = np.logaddexp(log_estimate(self.zeros, self.ones), self.below) - math.log(2)
+        return Level(choices, *(np.bincount(self.shorter, x, len(choices)) for x in (self.zeros, self.ones, whole)))
+
+    def mixed(self, above: np.ndarray) -> np.ndarray:
+        """Of each choice: the probability of a one, the part of it that this context and
+        shorter ones give, and the weight left for longer ones.  ``above`` has the same
+        for the context with one byte less."""
+        shorter, given, left = above
+        leaf = log_estimate(self.zeros, self.ones)
+        own = np.exp(leaf - np.logaddexp(leaf, self.below))
+        guess = (self.ones + 0.5) / (self.zeros + self.ones + 1)
+        chance = np.where(self.zeros + self.ones > 0, given + left * guess, shorter)
+        return np.stack([chance, given + left * own * guess, left * (1 - own)])
+
+
+def climbed(level: Level, steps: int) -> list[Level]:
+    levels = [level]
+    for _ in range(steps):
+        levels.append(levels[-1].next())
+    return levels
+
+
+def descended(levels: list[Level], above: np.ndarray) -> np.ndarray:
+    """What ``mixed`` gives for the first of ``levels``, from that above the last."""
+    found = levels[-1].mixed(above)
+    for level in levels[-2::-1]:
+        found = level.mixed(found[:, level.shorter])
+    return found
+
+
+def top_choices(choices: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The choices behind TOP bytes in order, and what ``mixed`` gives for them."""
+    choices = choices.sort_values("choice")
+    level = Level(choices["choice"].to_numpy(np.int64), *(choices[c].to_numpy(float) for c in ("zeros", "ones", "below")))
+    levels = climbed(level, TOP)
+    return level.choices, descended(levels, np.array([[0.5], [0.0], [1.0]]))
+
+
+def by_context(batches: Iterator[pd.DataFrame], size: int = 100_000) -> Iterator[pd.DataFrame]:
+    """The windows of a partition in parts of about ``size``; those with the same last
+    TOP + 1 context bytes stay together."""
+    held = [b for b in batches if len(b)]
+    if held:
+        rows = pd.concat(held, ignore_index=True).sort_values("key")
+        starts = np.flatnonzero(np.diff(rows["key"].to_numpy() >> 8 * (DEPTH - TOP), prepend=-1))
+        cuts = starts[np.diff(starts // size, prepend=-1) > 0]
+        for a, b in zip(cuts, [*cuts[1:], len(rows)]):
+            yield rows.iloc[a:b]
+
+
+def window_scores(windows: DataFrame) -> DataFrame:
+    """``key``, ``times`` and ``log``, the base-10 log-probability of each window's byte
+    behind its context.  ``windows`` has ``key``, ``times`` and ``n``, how often the
+    window stands in training texts; windows with the same last TOP + 1 context bytes
+    are in one partition."""
+
+    def climb(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in by_context(batches):
+            level, _, _ = Level.of_windows(part["key"].to_numpy(), part["n"].to_numpy())
+            top = climbed(level, DEPTH - TOP)[-1]
+            yield pd.DataFrame({"choice": top.choices, "zeros": top.zeros, "ones": top.ones, "below": top.below})
+
+    parts = windows.mapInPandas(climb, "choice long, zeros double, ones double, below double")
+    top = parts.groupBy("choice").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below")))
+    held = windows.sparkSession.sparkContext.broadcast(top_choices(top.toArrow().to_pandas()))
+
+    def descend(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in by_context(batches):
+            level, at, ones = Level.of_windows(part["key"].to_numpy(), part["n"].to_numpy())
+            *levels, last = climbed(level, DEPTH - TOP)
+            choices, mixed = held.value
+            chance = descended(levels, mixed[:, np.searchsorted(choices, last.choices)][:, levels[-1].shorter])[0][at]
+            yield part[["key", "times"]].assign(log=np.log10(np.where(ones, chance, 1 - chance)).sum(0))
+
+    return windows.mapInPandas(descend, "key long, times long, log double")
+
+
+def most_frequent(windows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys in order and logs of the most frequent windows, MOST_HELD at most."""
+    size = F.floor(F.log2("times") * 8)
+    sizes = sorted(windows.groupBy(size.alias("size")).count().collect(), reverse=True)
+    fit = [r["size"] for r, all_ in zip(sizes, np.cumsum([r["count"] for r in sizes])) if all_ <= MOST_HELD]
+    found = windows.where(size >= min(fit, default=1 << 20)).select("key", F.col("log").cast("float")).toArrow()
+    keys, logs = (found[c].to_numpy() for c in ("key", "log"))
+    order = np.argsort(keys)
+    return keys[order], logs[order]
+
+
+def looked_up(windows: np.ndarray, keys: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """The log of each window, NaN if it isn't held."""
+    found = np.full(len(windows), np.nan)
+    if len(keys):
+        # Sorted first, they are found several times faster.
+        order = np.argsort(windows)
+        wanted = windows[order]
+        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        found[order] = np.where(keys[at] == wanted, logs[at], np.nan)
+    return found
+
+
+def text_counts(texts: DataFrame) -> DataFrame:
+    """Words and windows (``word`` tells which) of all rows of ``text``: ``key``,
+    ``times``, and ``n``, how often it stands in rows that ``teach``.  Words are counted
+    in those only."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            data = [lowered(t) for t in batch["text"].fillna("")]
             words: Counter = Counter()
-            for d in data:
-                words.update(d.split())
-            words[END] += len(data)
-            yield pd.DataFrame({"kind": "word", "key": list(map(word_key, words)), "n": list(words.values())})
-            seen = np.zeros(1 << 24, np.int32)
-            for n in range(0, len(data), 200):
-                np.add.at(seen, byte_stream(data[n : n + 200])[0], 1)
-            found = np.flatnonzero(seen)
-            yield pd.DataFrame({"kind": "bytes", "key": found, "n": seen[found]})
-
-    seen = texts.select("text").mapInPandas(count, "kind string, key long, n long")
-    return seen.groupBy("kind", "key").agg(F.sum("n").alias("n"))
-
-
-@dataclass
-class CommonWords:
-    counts: dict[int, int]
-
-
-SCORED = "doc_id long, held_out boolean, key long, times long, n_tokens long, n_known long, base double, score double"
+            for teach in (True, False):
+                for part in portions(batch["text"][batch["teach"] == teach], 12_000_000):
+                    data = [lowered(t) for t in part]
+                    if teach:
+                        for d in data:
+                            words.update(d.split())
+                        words[END] += len(data)
+                    windows = np.empty(sum(map(len, data)) + len(data), np.int64)
+                    at = 0
+                    for n in range(0, len(data), 200):
+                        own, _ = byte_windows(data[n : n + 200])
+                        windows[at : at + len(own)] = own
+                        at += len(own)
+                    windows.sort()
+                    first = np.flatnonzero(np.r_[True, windows[1:] != windows[:-1]])
+                    times = np.diff(first, append=len(windows))
+                    yield pd.DataFrame({"word": False, "key": windows[first], "times": times, "n": times * teach})
+            if words:
+                n = list(words.values())
+                yield pd.DataFrame({"word": True, "key": list(map(word_key, words)), "times": n, "n": n})
+
+    seen = texts.select("text", "teach").mapInPandas(count, "word boolean, key long, times long, n long")
+    return seen.groupBy("word", "key").agg(F.sum("times").alias("times"), F.sum("n").alias("n"))
+
+
+SCORED = "doc_id long, held_out boolean, word boolean, key long, times long, n_tokens long, n_known long, base double, score double"
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Scores every row of ``doc_id`` and ``text``; those where ``held_out`` is false
     teach.  Rows with the same ``doc_id`` are added up."""
-    counts = checkpointed(training_counts(docs.where(~held_out)))
-    words = counts.where("kind = 'word'").select("key", "n")
+    counts = text_counts(docs.select("text", F.coalesce(~held_out, F.lit(False)).alias("teach")))
+    counts = checkpointed(counts.repartition("word", F.shiftright("key", 8 * (DEPTH - TOP))))
+    words = counts.where("word").select("key", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    # At most 256 * 256 * 256 rows, and at most 10,000.
-    triples = counts.where("kind = 'bytes'").select("key", "n").toPandas()
-    tree = ContextTree.learn(triples["key"].to_numpy(np.int64), triples["n"].to_numpy(np.float64))
+    windows = checkpointed(window_scores(counts.where("not word").select("key", "times", "n")))
+    # At most 10,000.
     common = words.where(F.col("n") >= max(total * COMMON_SHARE, 1)).toPandas()
-    held = docs.sparkSession.sparkContext.broadcast((tree, dict(zip(common["key"].tolist(), common["n"].tolist()))))
+    held = docs.sparkSession.sparkContext.broadcast(
+        (most_frequent(windows), dict(zip(common["key"].tolist(), common["n"].tolist())))
+    )
     everything = math.log10(total + 0.5 * (distinct + 1))
     names = [c.split()[0] for c in SCORED.split(", ")]
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tree, known = held.value
+        frequent, known = held.value
         keys: dict[bytes, int] = {}
         for batch in batches:
             for n in range(0, len(batch), 200):
                 part = batch.iloc[n : n + 200]
                 data = [lowered(t) for t in part["text"].fillna("")]
+                own_windows, sizes = byte_windows(data)
+                logs = looked_up(own_windows, *frequent)
+                scores = np.add.reduceat(np.nan_to_num(logs), np.cumsum(sizes) - sizes)
                 rows = []
                 rare: list[tuple] = []
                 if len(keys) > 250_000:
                     keys.clear()
-                for doc, out, text, found in zip(part["doc_id"], part["held_out"], data, tree.score(data)):
+                for doc, out, text, found in zip(part["doc_id"], part["held_out"], data, scores):
                     own = Counter(text.split())
                     own[END] = 1
                     base, tokens, met = 0.0, 0, 0
@@ -183,21 +289,26 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                             base += times * math.log10(known[key] + 0.5)
                             met += times
                         else:
-                            rare.append((doc, out, key, times))
+                            rare.append((doc, out, True, key, times))
                     # This row meets no word: its key is as good as random and its times are 0.
-                    rows.append((doc, out, key, 0, tokens, met, base - tokens * everything, found))
+                    rows.append((doc, out, True, key, 0, tokens, met, base - tokens * everything, found))
                 yield pd.DataFrame(rows, columns=names)
-                yield pd.DataFrame(rare, columns=names[:4]).reindex(columns=names)
+                yield pd.DataFrame(rare, columns=names[:5]).reindex(columns=names)
+                missed = np.flatnonzero(np.isnan(logs))
+                texts = part[["doc_id", "held_out"]].iloc[np.repeat(np.arange(len(part)), sizes)[missed]]
+                yield texts.assign(word=False, key=own_windows[missed], times=1).reindex(columns=names)
 
     parts = docs.select("doc_id", held_out.alias("held_out"), "text").mapInPandas(score, SCORED)
-    joined = parts.join(words.withColumnRenamed("n", "seen"), "key", "left")
-    times, seen = F.col("times"), F.coalesce("seen", F.lit(0))
+    values = words.select(F.lit(True).alias("word"), "key", F.col("n").alias("seen"), F.lit(None).cast("double").alias("log"))
+    values = values.unionAll(windows.select(F.lit(False), "key", F.lit(None).cast("long"), "log"))
+    joined = parts.join(values, ["word", "key"], "left")
+    times, seen = F.when(F.col("word"), F.col("times")).otherwise(0), F.coalesce("seen", F.lit(0))
     return joined.groupBy("doc_id", "held_out").agg(
         F.sum("n_tokens").alias("n_tokens"),
         (F.sum("n_known") + F.sum(F.when(seen > 0, times).otherwise(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.sum("base") + F.sum(times * F.log10(seen + 0.5))).alias("base_score"),
-        F.sum("score").alias("score"),
+        (F.sum("score") + F.coalesce(F.sum(F.col("log") * F.col("times")), F.lit(0.0))).alias("score"),
     )
 
 
