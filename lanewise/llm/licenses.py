@@ -1,8 +1,7 @@
 """License statements in texts, by ordered signature rules.
 
-A text is read as lower-case words, so line breaks and signs don't matter.  A
-text that holds none of the gate words is passed over.  Otherwise each rule whose
-keyword occurs is tried.  Rules with a lower rank are more certain; a find that
+A text is read as lower-case words, so line breaks and signs don't matter.  Each
+rule is tried whose keyword begins a word of the text.  Rules with a lower rank are more certain; a find that
 lies inside one of a lower or equal rank is dropped.
 
 Null and empty texts have no words and no licenses.
@@ -56,11 +55,11 @@ FAMILIES = [
     ("postgresql", "postgresql", r"postgresql", r"0"),
     ("openssl", "openssl", r"openssl", r"0"),
     ("cc0", "cc0", r"(?:creative commons )?cc0", r"1 0(?: universal)?"),
-    ("cc-by-nc-nd", "nd", r"(?:cc|creative commons) by nc nd", r"[1234] [05]"),
-    ("cc-by-nc-sa", "sa", r"(?:cc|creative commons) by nc sa", r"[1234] [05]"),
-    ("cc-by-nc", "nc", r"(?:cc|creative commons) by nc", r"[1234] [05]"),
-    ("cc-by-nd", "nd", r"(?:cc|creative commons) by nd", r"[1234] [05]"),
-    ("cc-by-sa", "sa", r"(?:cc|creative commons) by sa", r"[1234] [05]"),
+    ("cc-by-nc-nd", "by nc nd", r"(?:cc|creative commons) by nc nd", r"[1234] [05]"),
+    ("cc-by-nc-sa", "by nc sa", r"(?:cc|creative commons) by nc sa", r"[1234] [05]"),
+    ("cc-by-nc", "by nc", r"(?:cc|creative commons) by nc", r"[1234] [05]"),
+    ("cc-by-nd", "by nd", r"(?:cc|creative commons) by nd", r"[1234] [05]"),
+    ("cc-by-sa", "by sa", r"(?:cc|creative commons) by sa", r"[1234] [05]"),
     ("cc-by", "by", r"(?:cc|creative commons) by", r"[1234] [05]"),
     ("cc-by-sa", "sharealike", r"creative commons attribution sharealike", r"[1234] [05]"),
     ("cc-by-nc", "noncommercial", r"creative commons attribution noncommercial", r"[1234] [05]"),
@@ -88,8 +87,6 @@ TEXTS = [
     ("public-domain", "domain", r"(?:dedicated to|released into|placed in|in) the public domain"),
     ("proprietary", "reserved", r"all rights reserved"),
 ]
-#: One of these stands in every find.
-GATES = [b"licen", b"under", b"cc by", b"gpl", b"spdx", b"subject to", b"governed by", b"according to", b"covered by", b"permi", b"public domain", b"reserved", b"compliance", b"misrepresented", b"unencumbered", b"redistribut", b" version ", b"clause", b" v ", b"creative commons", b"cc0"]
 #: A-Z as a-z; ASCII characters that are neither letters nor digits as spaces.
 WORDS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 
@@ -119,8 +116,6 @@ def scan(text: str, ordered: list[Rule]) -> tuple[int, list[tuple], list[tuple]]
     finds (first word, word after the last, label, certainty)."""
     words = text.encode("utf-8", "replace").translate(WORDS).split()
     joined = b" " + b" ".join(words) + b" "
-    if not any(gate in joined for gate in GATES):
-        return len(words), [], []
     number = lambda at: joined.count(b" ", 0, at)
     places = [
         (number(m.start()), label)
@@ -128,8 +123,9 @@ def scan(text: str, ordered: list[Rule]) -> tuple[int, list[tuple], list[tuple]]
         for m in re.finditer(b" (?=" + phrase.encode() + b" )", joined)
     ]
     kept: list[tuple] = []
+    present = {k for k in {rule.keyword for rule in ordered} if b" " + k in joined}
     for rule in ordered:
-        if rule.keyword in joined:
+        if rule.keyword in present:
             for m in rule.pattern.finditer(joined):
                 if not any(a <= m.start() and m.end() <= b for a, b, *_ in kept):
                     kept.append((m.start(), m.end(), rule.label, rule.certainty))
