@@ -48,6 +48,29 @@ FAMILIES = [
     ("python", "python", r"python software foundation", r"2(?: 0)?"),
     ("ofl", "font", r"sil open font", r"1 [01]"),
     ("unlicense", "unlicense", r"unlicense", r"0"),
+    ("bsd", "0bsd", r"0bsd", r"0"),
+    ("gfdl", "gfdl", r"(?:gnu )?gfdl", r"1 [123]"),
+    ("gfdl", "fdl", r"(?:gnu )?fdl", r"1 [123]"),
+    ("epl", "epl", r"epl", r"[12] 0"),
+    ("eupl", "eupl", r"eupl", r"1 [012]"),
+    ("ofl", "ofl", r"(?:sil )?ofl", r"1 [01]"),
+    ("boost", "bsl", r"bsl", r"1 0"),
+    ("python", "psf", r"psf", r"2(?: 0)?"),
+    ("odbl", "odbl", r"(?:odc )?odbl", r"1 0"),
+    ("ms-pl", "ms pl", r"ms pl", r"0"),
+    ("ms-rl", "ms rl", r"ms rl", r"0"),
+    ("afl", "afl", r"afl", r"(?:1 [12]|2 [01]|3 0)"),
+    ("afl", "academic", r"academic free", r"(?:1 [12]|2 [01]|3 0)"),
+    ("osl", "osl", r"osl", r"(?:1 [01]|2 [01]|3 0)"),
+    ("osl", "open software", r"open software", r"(?:1 [01]|2 [01]|3 0)"),
+    ("cpl", "common public", r"common public", r"1 0"),
+    ("cecill", "cecill", r"cecill(?: [bc])?", r"(?:1 [01]|2 [01])"),
+    ("upl", "universal", r"universal permissive", r"1 0"),
+    ("ncsa", "ncsa", r"(?:university of illinois )?ncsa(?: open source)?", r"0"),
+    ("mulan", "mulan", r"mulan(?: permissive software| psl)", r"[12](?: 0)?"),
+    ("sspl", "sspl", r"sspl", r"1(?: 0)?"),
+    ("sspl", "server side", r"server side public", r"1(?: 0)?"),
+    ("busl", "business source", r"business source", r"1 [01]"),
     ("wtfpl", "wtfpl", r"wtfpl", r"2"),
     ("odbl", "database", r"open (?:data commons )?(?:open )?database", r"1 0"),
     ("ms-pl", "microsoft", r"microsoft public", r"0"),
@@ -65,14 +88,17 @@ FAMILIES = [
     ("cc-by-nc", "noncommercial", r"creative commons attribution noncommercial", r"[1234] [05]"),
     ("cc-by", "attribution", r"creative commons attribution", r"[1234] [05]"),
 ]
+#: A version after a name, also joined to it: "gpl version 3", "gpl v3", "gplv3", "gpl3".
+VERSION = r"(?:(?: licen[cs]e)?(?: version| ver| v)? v?|v?){version}"
 #: How a family is named: rank, certainty and the words around its name.
 STATEMENTS = [
-    (0, 1.0, r"spdx license identifier {name}(?: {version})?(?: only| or later)?"),
-    (1, 0.95, r"(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?{name}(?: license)?(?: (?:version |v )?{version})?"),
-    (2, 0.9, r"(?:subject to|governed by|according to|covered by) (?:the )?(?:terms of )?(?:the )?{name}(?: license)?(?: (?:version )?{version})?"),
-    (3, 0.8, r"{name}(?: license)? (?:version |v )?{version}"),
-    (4, 0.6, r"(?:the )?{name} licen[cs]e"),
-    (5, 0.5, r"licen[cs]e(?: is| type| name)? (?:the )?{name}"),
+    (0, 1.0, r"spdx license identifier {name}(?:{joined})?(?: only| or later)?"),
+    (1, 0.95, r"(?:dual |re)?(?:licen[cs]ed|released|distributed|available|published|provided|shared|offered) (?:under|with|as|by) (?:the |an? )?(?:terms of )?(?:the )?{name}(?:{joined}| licen[cs]e)?"),
+    (2, 0.9, r"(?:subject to|governed by|according to|covered by|under) (?:the |an? )?(?:terms (?:and conditions )?of )(?:the |an? )?{name}(?:{joined}| licen[cs]e)?"),
+    (2, 0.9, r"(?:subject to|governed by|according to|covered by) (?:the |an? )?{name}(?:{joined}| licen[cs]e)?"),
+    (3, 0.8, r"{name}{joined}"),
+    (4, 0.6, r"(?:the )?{name} (?:style |type )?licen[cs]ed?"),
+    (5, 0.5, r"licen[cs]e[sd]?(?: is| type| name| id)? (?:the )?{name}"),
 ]
 #: Sentences of license texts: label, keyword and pattern.
 TEXTS = [
@@ -84,6 +110,17 @@ TEXTS = [
     ("apache", "compliance", r"you may not use this file except in compliance with the license"),
     ("unlicense", "unencumbered", r"this is free and unencumbered software released into the public domain"),
     ("zlib", "misrepresented", r"the origin of this software must not be misrepresented"),
+    ("apache", "contributor", r"licensed to the apache software foundation asf under one or more contributor license agreements"),
+    ("agpl", "redistribute", r"you can redistribute it and or modify it under the terms of the gnu affero general public license"),
+    ("gpl", "verbatim", r"everyone is permitted to copy and distribute verbatim copies of this license document"),
+    ("mpl", "source code form", r"this source code form is subject to the terms of the mozilla public license"),
+    ("gfdl", "permission", r"permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license"),
+    ("boost", "permission", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    ("postgresql", "permission", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement"),
+    ("openssl", "openssl", r"this product includes software developed by the openssl project"),
+    ("cc0", "waived", r"has waived all copyright and related or neighboring rights"),
+    ("wtfpl", "do what", r"do what the fuck you want to public license"),
+    ("bsd", "endorse", r"may be used to endorse or promote products derived from this software without specific prior written permission"),
     ("public-domain", "domain", r"(?:dedicated to|released into|placed in|in) the public domain"),
     ("proprietary", "reserved", r"all rights reserved"),
 ]
@@ -103,7 +140,7 @@ class Rule:
 def rules() -> list[Rule]:
     """All signature rules, most certain first."""
     out = [
-        Rule(rank, certainty, label, keyword.encode(), re.compile(rb" " + words.format(name=f"(?:{name})", version=version).encode() + rb"(?= )"))
+        Rule(rank, certainty, label, keyword.encode(), re.compile(rb" " + words.format(name=f"(?:{name})", joined=VERSION.format(version=version)).encode() + rb"(?= )"))
         for rank, certainty, words in STATEMENTS
         for label, keyword, name, version in FAMILIES
     ]
