@@ -33,9 +33,11 @@ from lanewise.llm.transducer import Transducer
 from lanewise.session import checkpointed
 
 LEAST_DOCUMENTS, MOST_TERMS = 3, 200
-BILLION = 1_000_000_000
 #: Terms in a part of the vocabulary, about.
-PART_TERMS = 250_000
+PART_TERMS = 50_000
+#: Lower bits of an ordinal that number the terms of a part, as Spark numbers the rows of
+#: a partition.
+PART_BITS = 33
 #: Characters of texts that are counted at once.
 PORTION = 30_000_000
 #: Lower-cases A-Z and puts a space for everything that isn't in a term.
@@ -63,11 +65,12 @@ def document_terms(docs: DataFrame) -> DataFrame:
 
 
 def vocabulary(docs: DataFrame) -> DataFrame:
-    """The kept terms of each ``lang`` with their ``part``; parts follow the order of terms."""
+    """The kept terms of each ``lang``, numbered in order: the upper bits of an ``ordinal``
+    tell the part of the vocabulary."""
     held = document_terms(docs).groupBy("lang", "term").agg(F.sum("n").alias("n"))
     kept = checkpointed(held.where(F.col("n") >= LEAST_DOCUMENTS).select("lang", "term"))
-    ranges = kept.repartitionByRange(kept.count() // PART_TERMS + 1, "lang", "term")
-    return checkpointed(ranges.withColumn("part", F.spark_partition_id()))
+    ranges = kept.repartitionByRange(kept.count() // PART_TERMS + 1, "lang", "term").sortWithinPartitions("lang", "term")
+    return checkpointed(ranges.withColumn("ordinal", F.monotonically_increasing_id()))
 
 
 def source_terms(docs: DataFrame, begins: list[tuple[bytes, bytes, int]]) -> DataFrame:
@@ -93,86 +96,92 @@ def source_terms(docs: DataFrame, begins: list[tuple[bytes, bytes, int]]) -> Dat
     return docs.select("lang", "source", "text").mapInPandas(count, schema)
 
 
-def numbered_terms(kept: DataFrame, used: DataFrame) -> DataFrame:
-    """Streams the terms that texts use through the transducers of their parts.
-
-    Returns how often, ``n``, each ``source`` of a language uses the kept term with each
-    ``ordinal``; and in rows without ``source`` the ``term`` that an ordinal stands for."""
+def ordinal_counts(kept: DataFrame, used: DataFrame) -> DataFrame:
+    """Streams the terms that texts use through the transducers of their parts: how often,
+    ``n``, each ``source`` of a language uses the kept term with each ``ordinal``."""
 
     def stream(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         part, waiting, built = None, {}, {}
         for batch in batches:
-            for (now, in_text, lang), rows in batch.groupby(["part", "in_text", "lang"]):
+            for (now, in_text, lang), rows in batch.groupby(["part", batch["source"].notna(), "lang"]):
                 if now != part:
-                    part, waiting, built = int(now), {}, {}
+                    part, waiting, built = now, {}, {}
                 if not in_text:
-                    first = len(waiting.setdefault(lang, []))
-                    waiting[lang].extend(rows["term"])
-                    ordinals = (part << 32) + np.arange(first, len(waiting[lang]))
-                    yield rows[["lang", "source", "n", "term"]].assign(ordinal=ordinals)
+                    first, terms = waiting.setdefault(lang, (rows["place"].iloc[0], []))
+                    terms.extend(rows["term"])
                     continue
                 if lang in waiting:
-                    built[lang] = Transducer(waiting.pop(lang))
+                    first, terms = waiting.pop(lang)
+                    built[lang] = first, Transducer(terms)
                 if lang in built:
-                    found = built[lang].ordinals(rows["term"].tolist())
-                    rows = rows[["lang", "source", "n"]].assign(term=None, ordinal=(part << 32) + found)
-                    yield rows[found >= 0]
+                    first, transducer = built[lang]
+                    found = transducer.ordinals(rows["term"].tolist())
+                    yield rows[["lang", "source", "n"]].assign(ordinal=first + found)[found >= 0]
+
+    part = F.shiftright("ordinal", PART_BITS).cast("int").alias("part")
+    rows = kept.select(part, F.col("ordinal").alias("place"), "lang", F.lit(None).alias("source"), "term", F.lit(None).alias("n"))
+    # The vocabulary of a part comes in order, and after it what texts use.
+    last = F.shiftleft(F.col("part").cast("long") + 1, PART_BITS) - 1
+    rows = rows.unionByName(used.withColumn("place", last)).repartition("part").sortWithinPartitions("place")
+    found = rows.mapInPandas(stream, "lang string, source string, n long, ordinal long")
+    return found.groupBy("lang", "source", "ordinal").agg(F.sum("n").alias("n"))
 
-    rows = kept.select("part", "lang", F.lit(None).cast("string").alias("source"), "term", F.lit(0).cast("long").alias("n"))
-    rows = rows.unionByName(used).withColumn("in_text", F.col("source").isNotNull())
-    # The sorted vocabulary of each part comes before the terms of texts.
-    rows = rows.repartition("part").sortWithinPartitions("part", "in_text", "lang", "term")
-    found = rows.mapInPandas(stream, "lang string, source string, n long, term binary, ordinal long")
-    return found.groupBy("lang", "source", "ordinal").agg(F.sum("n").alias("n"), F.first("term", True).alias("term"))
+
+def whole(a: Column, b: Column) -> Column:
+    return F.call_function("div", a, b)
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
-    """The share of ``n`` among ``total`` in billionths, each of the terms once more."""
-    wide = [c.cast("decimal(20,0)") for c in (n + 1, total + terms)]
-    return F.call_function("div", wide[0] * F.lit(BILLION).cast("decimal(10,0)"), wide[1]) + 1
+    """The share of ``n`` among ``total`` in billionths, each of the terms once more.
+
+    It is divided out three digits at a time, which fits 64 bits up to 9e15 terms in all."""
+    everything = total + terms
+    left, found = n + 1, F.lit(1)
+    for digits in (1_000_000, 1000, 1):
+        found += whole(left * 1000, everything) * digits
+        left = left * 1000 % everything
+    return found
 
 
 def divergence(p: Column, q: Column) -> Column:
     """Shares are a billion at most, so this fits 64 bits, also in sum: shares add up to
     about a billion."""
-    return F.call_function("div", (p - q) * (p - q), q)
+    return whole((p - q) * (p - q), q)
 
 
 def source_pairs(sources: DataFrame, counts: DataFrame) -> DataFrame:
-    """``value``, the divergence of each ``source`` from each other one, ``item``, of its
+    """``value``, the divergence of each source ``id`` from each ``other`` one of its
     language over all kept terms.
 
     ``sources`` has the number of kept terms, ``terms``, and the share ``none`` of a term
     that the source doesn't use; ``counts`` the ``share`` of each that it does.  Terms that
     one source uses are added by how many have the same share, as if no other source used
     them.  Only terms that two sources share are joined, to put that right."""
-    own = counts.groupBy("lang", "source", "share").agg(F.count("*").alias("times"))
-    ends = lambda name: sources.select("lang", F.col("source").alias(name), F.col("none").alias(f"{name}_none"), "terms")
     col = F.col
+    own = counts.groupBy("id", "share").agg(F.count("*").alias("times"))
+    ends = sources.select("id", "lang", "terms", "none")
+    both = ends.join(ends.select(col("id").alias("other"), "lang", col("none").alias("other_none")), "lang").where("id <> other")
+    both = both.drop("lang")
 
     def sum_of(rows: DataFrame, value: Column) -> DataFrame:
-        return rows.groupBy("lang", "source", "item").agg(F.sum(value).alias("value"))
-
-    different = col("source") != col("item")
-    both = ends("source").join(ends("item").drop("terms"), "lang").where(different)
-    nowhere = both.select("lang", "source", "item", F.when(col("terms") > 0, col("terms") * divergence(col("source_none"), col("item_none"))).otherwise(0).alias("value"))
-    # What a used term adds to, or takes from, the value that it has where no source uses it.
-    plain = lambda: divergence(col("source_none"), col("item_none"))
-    by_source = own.join(both, ["lang", "source"])
-    by_source = sum_of(by_source, col("times") * (divergence(col("share"), col("item_none")) - plain()))
-    by_item = own.withColumnRenamed("source", "item").join(both, ["lang", "item"])
-    by_item = sum_of(by_item, col("times") * (divergence(col("source_none"), col("share")) - plain()))
-    used = counts.select("lang", "ordinal", "source", "share", col("none").alias("source_none"))
-    shared = used.join(used.toDF("lang", "ordinal", "item", "item_share", "item_none"), ["lang", "ordinal"]).where(different)
-    p, q = col("share"), col("item_share")
-    put_right = divergence(p, q) - divergence(p, col("item_none")) - divergence(col("source_none"), q) + plain()
-    parts = nowhere.unionByName(by_source).unionByName(by_item).unionByName(sum_of(shared, put_right))
+        return rows.groupBy("id", "other").agg(F.sum(value).alias("value"))
+
+    # What each term adds where neither source uses it, and how a used term changes that.
+    plain = divergence(col("none"), col("other_none"))
+    nowhere = both.select("id", "other", F.when(col("terms") > 0, col("terms") * plain).otherwise(0).alias("value"))
+    by_source = sum_of(own.join(both, "id"), col("times") * (divergence(col("share"), col("other_none")) - plain))
+    by_other = own.withColumnRenamed("id", "other").join(both, "other")
+    by_other = sum_of(by_other, col("times") * (divergence(col("none"), col("share")) - plain))
+    used = counts.select("ordinal", "id", "share", "none")
+    shared = used.join(used.toDF("ordinal", "other", "other_share", "other_none"), "ordinal").where("id <> other")
+    p, q = col("share"), col("other_share")
+    put_right = divergence(p, q) - divergence(p, col("other_none")) - divergence(col("none"), q) + plain
+    parts = nowhere.unionByName(by_source).unionByName(by_other).unionByName(sum_of(shared, put_right))
     return sum_of(parts, col("value"))
 
 
-def ranked(rows: DataFrame, *ties: str) -> DataFrame:
-    order = Window.partitionBy("lang", "source").orderBy(F.col("value").desc(), *ties)
-    return rows.withColumn("rank", F.row_number().over(order))
+def ranked(rows: DataFrame, tie: str) -> DataFrame:
+    return rows.withColumn("rank", F.row_number().over(Window.partitionBy("id").orderBy(F.col("value").desc(), tie)))
 
 
 def source_divergence(docs: DataFrame) -> DataFrame:
@@ -182,26 +191,29 @@ def source_divergence(docs: DataFrame) -> DataFrame:
     or the term."""
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source", "text")))
     kept = vocabulary(docs)
-    begins = kept.groupBy("part").agg(F.min(F.struct("lang", "term")).alias("first")).collect()
-    begins = sorted((r.first.lang.encode(), bytes(r.first.term), r.part) for r in begins)
-    found = checkpointed(numbered_terms(kept, source_terms(docs, begins or [(b"", b"", 0)])))
-    counts = found.where("source is not null").drop("term")
+    begins = kept.where(F.col("ordinal") % (1 << PART_BITS) == 0).collect()
+    begins = sorted((r.lang.encode(), bytes(r.term), r.ordinal >> PART_BITS) for r in begins)
+    counts = checkpointed(ordinal_counts(kept, source_terms(docs, begins or [(b"", b"", 0)])))
     terms = kept.groupBy("lang").agg(F.count("*").alias("terms"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     sources = docs.select("lang", "source").distinct().join(terms, "lang", "left").join(totals, ["lang", "source"], "left")
-    sources = checkpointed(sources.fillna(0, ["terms", "total"]))
+    # From here on a number stands for a source and its language.
+    sources = sources.join(totals.groupBy("lang").agg(F.sum("total").alias("lang_total")), "lang", "left")
+    sources = sources.fillna(0, ["terms", "total", "lang_total"]).withColumn("id", F.monotonically_increasing_id())
+    sources = checkpointed(sources)
     number = lambda n: F.when(F.col("terms") > 0, share(n, F.col("total"), F.col("terms")))
-    sources = sources.withColumn("none", number(F.lit(0)))
-    counts = counts.join(sources, ["lang", "source"]).withColumn("share", number(F.col("n")))
-
-    pairs = ranked(source_pairs(sources, counts), "item")
-    of_lang = sources.groupBy("lang", "terms").agg(F.sum("total").alias("total"))
-    everywhere = counts.groupBy("lang", "ordinal").agg(F.sum("n").alias("n")).join(of_lang, "lang")
-    everywhere = everywhere.select("lang", "ordinal", number(F.col("n")).alias("usual"))
-    typical = counts.join(everywhere, ["lang", "ordinal"]).where(F.col("share") > F.col("usual"))
-    typical = typical.withColumn("value", divergence(F.col("share"), F.col("usual"))).select("lang", "source", "ordinal", "value")
-    names = found.where("source is null").select("lang", "ordinal", F.col("term").cast("string").alias("item"))
-    typical = ranked(typical, "ordinal").where(F.col("rank") <= MOST_TERMS).join(names, ["lang", "ordinal"])
+    sources = sources.withColumn("none", number(F.lit(0).cast("long")))
+    counts = counts.join(sources, ["lang", "source"]).select("id", "ordinal", "n", number(F.col("n")).alias("share"), "none", "lang_total", "terms")
+
+    names = sources.select("id", "lang", "source")
+    pairs = source_pairs(sources, counts).join(sources.select(F.col("id").alias("other"), F.col("source").alias("item")), "other")
+    pairs = ranked(pairs, "item").join(names, "id")
+    everywhere = counts.groupBy("ordinal", "lang_total", "terms").agg(F.sum("n").alias("n"))
+    everywhere = everywhere.select("ordinal", share(F.col("n"), F.col("lang_total"), F.col("terms")).alias("usual"))
+    typical = counts.select("id", "ordinal", "share").join(everywhere, "ordinal").where(F.col("share") > F.col("usual"))
+    typical = typical.select("id", "ordinal", divergence(F.col("share"), F.col("usual")).alias("value"))
+    items = kept.select("ordinal", F.col("term").cast("string").alias("item"))
+    typical = ranked(typical, "ordinal").where(F.col("rank") <= MOST_TERMS).join(items, "ordinal").join(names, "id")
     columns = lambda part: ("lang", "source", F.lit(part).alias("part"), "item", "value", "rank")
     return pairs.select(*columns("pair")).unionAll(typical.select(*columns("term")))
 
