@@ -22,34 +22,37 @@ def to_cents(c: Column) -> Column:
 RANGES_PER_UNIT = 4096
 
 
-def variable_percentiles(values: DataFrame, probs: list[float]) -> DataFrame:
-    """Exact, linearly interpolated percentiles of a few variables with many values.
+def variable_percentiles(values: DataFrame, probs: list[float], keys: Sequence[str] = ()) -> DataFrame:
+    """Exact, linearly interpolated percentiles of variables with many values.
 
     ``values`` has a ``name`` and a double ``v``; NULL values are left out.  Returns
     ``name``, the number ``n`` of its values and ``quantiles``, one for each of
-    ``probs``, at position p * (n - 1).
+    ``probs``, at position p * (n - 1).  With ``keys``, columns without NULL, it does so
+    for each variable of each group.
 
     No task holds all distinct values, as the buffer of ``percentile`` does.  Rows are
     first counted in narrow ranges of the value.  Only in the few ranges that hold a
     wanted position are the values themselves counted and put in order."""
+    group = [*keys, "name"]
     v, position = F.col("v"), lambda p: (F.col("total") - 1) * p
     wanted_probs = F.array(*map(F.lit, probs))
     values = values.where(v.isNotNull()).select(
-        "name", v, F.floor(F.signum(v) * F.log1p(F.abs(v)) * RANGES_PER_UNIT).alias("range")
+        *group, v, F.floor(F.signum(v) * F.log1p(F.abs(v)) * RANGES_PER_UNIT).alias("range")
     )
-    ranges = values.groupBy("name", "range").agg(F.count("v").alias("n"))
-    up_to = F.sum("n").over(Window.partitionBy("name").orderBy("range"))
-    ranges = ranges.withColumns({"before": up_to - F.col("n"), "total": F.sum("n").over(Window.partitionBy("name"))})
+    ranges = values.groupBy(*group, "range").agg(F.count("v").alias("n"))
+    up_to = F.sum("n").over(Window.partitionBy(*group).orderBy("range"))
+    ranges = ranges.withColumns({"before": up_to - F.col("n"), "total": F.sum("n").over(Window.partitionBy(*group))})
     around = F.flatten(F.transform(wanted_probs, lambda p: F.array(F.floor(position(p)), F.ceil(position(p)))))
     ranks = F.filter(F.array_distinct(around), lambda r: (r >= F.col("before")) & (r < F.col("before") + F.col("n")))
-    wanted = ranges.select("name", "range", "before", "total", ranks.alias("ranks")).where(F.size("ranks") > 0)
-    # At most two ranges for each variable and percentile are wanted.
-    inside = values.join(F.broadcast(wanted), ["name", "range"]).groupBy("v", *wanted.columns).agg(F.count("v").alias("n"))
-    end = F.col("before") + F.sum("n").over(Window.partitionBy("name", "range").orderBy("v"))
+    wanted = ranges.select(*group, "range", "before", "total", ranks.alias("ranks")).where(F.size("ranks") > 0)
+    # At most two ranges for each variable and percentile are wanted: few without keys.
+    inside = values.join(wanted if keys else F.broadcast(wanted), [*group, "range"])
+    inside = inside.groupBy("v", *wanted.columns).agg(F.count("v").alias("n"))
+    end = F.col("before") + F.sum("n").over(Window.partitionBy(*group, "range").orderBy("v"))
     held = inside.withColumn("end", end).select(
-        "name", "total", "v", F.explode(F.filter("ranks", lambda r: (r >= F.col("end") - F.col("n")) & (r < F.col("end")))).alias("rank")
+        *group, "total", "v", F.explode(F.filter("ranks", lambda r: (r >= F.col("end") - F.col("n")) & (r < F.col("end")))).alias("rank")
     )
-    found = held.groupBy("name", "total").agg(F.map_from_entries(F.collect_list(F.struct("rank", "v"))).alias("at"))
+    found = held.groupBy(*group, "total").agg(F.map_from_entries(F.collect_list(F.struct("rank", "v"))).alias("at"))
 
     def between(p: Column) -> Column:
         at = position(p)
@@ -57,7 +60,16 @@ def variable_percentiles(values: DataFrame, probs: list[float]) -> DataFrame:
         mixed = (high - at) * F.element_at("at", low) + (at - low) * F.element_at("at", high)
         return F.when(low == high, F.element_at("at", low)).otherwise(mixed)
 
-    return found.select("name", F.col("total").alias("n"), F.transform(wanted_probs, between).alias("quantiles"))
+    return found.select(*group, F.col("total").alias("n"), F.transform(wanted_probs, between).alias("quantiles"))
+
+
+def group_medians(rows: DataFrame, keys: Sequence[str], values: dict[str, Column]) -> DataFrame:
+    """The exact median of each double in ``values`` per group of ``keys``, under its name;
+    NULL values are left out, and groups without any value.  Keys are without NULL."""
+    named = F.array(*(F.struct(F.lit(name).alias("name"), v.cast("double").alias("v")) for name, v in values.items()))
+    medians = variable_percentiles(rows.select(*keys, F.inline(named)), [0.5], keys)
+    own = lambda name: F.max(F.when(F.col("name") == name, F.col("quantiles")[0])).alias(name)
+    return medians.groupBy(*keys).agg(*map(own, values))
 
 
 def round_half_up(c: Column, scale: int) -> Column:
@@ -104,10 +116,3 @@ def mean_round2(c: Column, sum_type: str = "decimal(28,2)") -> Column:
     it would cut the quotient to 6 decimals and round twice."""
     quotient = F.try_divide(F.sum(c).cast(sum_type), F.count(c).cast("decimal(12,0)"))
     return F.round(quotient, 2).cast("double")
-
-
-def median_round2(c: Column) -> Column:
-    """Median of a 2-decimal column rounded half away from zero to 2
-    decimals.  The interpolated median of cents is exact (at most half a
-    cent), so rounding in cents is exact too."""
-    return (F.round(F.percentile(to_cents(c), 0.5), 0) / 100.0).alias("median")

@@ -1,10 +1,8 @@
 """Audit reports over the intermediate layer and the star.
 
 Per-lane statistics group by the lane key first and attach the lane label
-afterwards, so the only join is with the small lane dimension.  Exact
-medians use Spark's percentile aggregate, whose partial buffers hold one
-count per distinct value: a lane carrying a third of all loads is reduced on
-every map task before the shuffle.
+afterwards.  Exact medians count value ranges first, so that no task holds
+all prices of a busy lane.
 """
 
 from __future__ import annotations
@@ -17,7 +15,7 @@ from pyspark.sql.types import DecimalType, DoubleType, FloatType, IntegerType, L
 
 from lanewise.config import DEFAULT_CONFIG, PipelineConfig
 from lanewise.functions.flags import is_false, is_true
-from lanewise.functions.stats import mean_round2, median_round2, round_half_up, safe_pct
+from lanewise.functions.stats import group_medians, mean_round2, round_half_up, safe_pct, to_cents
 from lanewise.functions.text import blank, money_text, trim_whitespace
 from lanewise.operators.marts import FACT_COLUMNS
 from lanewise.operators.questions import mean
@@ -34,24 +32,22 @@ LANE_STAT_METRICS = [
 ]
 
 
+def nonzero(value: Column) -> Column:
+    return F.when(value != 0, value)
+
+
 def nonzero_stats(value: Column, name: str, money: bool) -> list[Column]:
-    """n, min, max, mean and median (last two rounded to 2 decimals) of the
-    values of ``value`` that are not NULL and not 0.  ``value`` must already
-    be NULL where a row is masked."""
-    v = F.when(value != 0, value)
-    if money:
-        avg, median = mean_round2(v), median_round2(v)
-    else:
-        # The mean of a double metric is taken over 12-decimal values, so the
-        # sum is exact and does not depend on the order rows are added in.
-        avg = mean_round2(v.cast("decimal(38,12)"), "decimal(30,12)")
-        median = round_half_up(F.percentile(v.cast("double"), 0.5), 2)
+    """n, min, max and mean (rounded to 2 decimals) of the values of ``value`` that are
+    not NULL and not 0.  ``value`` must already be NULL where a row is masked."""
+    v = nonzero(value)
+    # The mean of a double metric is taken over 12-decimal values, so the sum is exact
+    # and does not depend on the order rows are added in.
+    mean_ = mean_round2(v) if money else mean_round2(v.cast("decimal(38,12)"), "decimal(30,12)")
     return [
         F.count(v).alias(f"{name}_n"),
         F.min(v).cast("double").alias(f"{name}_min"),
         F.max(v).cast("double").alias(f"{name}_max"),
-        avg.alias(f"{name}_avg"),
-        median.alias(f"{name}_median"),
+        mean_.alias(f"{name}_avg"),
     ]
 
 
@@ -59,15 +55,21 @@ def lane_price_stats(fact: DataFrame, dim_lane: DataFrame, mode: str = "include"
     """Per lane: all fact loads, and price statistics of loads not excluded
     from price analysis, ignoring zeros and NULLs.  In mode 'exclude' each
     metric also leaves out its outliers (per-mile uses the book flag)."""
-    aggs = [F.count(F.lit(1)).alias("loads_total")]
+    aggs, medians, columns = [F.count(F.lit(1)).alias("loads_total")], {}, ["lane", "loads_total"]
     for name, col, flag, money in LANE_STAT_METRICS:
         keep = ~F.col("price_analysis_exclude_flag")
         if mode == "exclude":
             keep = keep & ~F.col(flag)
-        aggs += nonzero_stats(F.when(keep, F.col(col)), name, money)
-    per_lane = fact.groupBy("lane_id").agg(*aggs)
-    out = per_lane.join(dim_lane.select("lane_id", "lane"), "lane_id").drop("lane_id")
-    return out.select("lane", *[c for c in out.columns if c != "lane"]).orderBy(
+        value = F.when(keep, F.col(col))
+        aggs += nonzero_stats(value, name, money)
+        # Halves of cents are exact, so money is rounded in cents.
+        medians[f"{name}_median"] = nonzero(to_cents(value) if money else value)
+        columns += [f"{name}_{stat}" for stat in ("n", "min", "max", "avg", "median")]
+    per_lane = fact.groupBy("lane_id").agg(*aggs).join(group_medians(fact, ["lane_id"], medians), "lane_id", "left")
+    for name, _, _, money in LANE_STAT_METRICS:
+        median = F.col(f"{name}_median")
+        per_lane = per_lane.withColumn(f"{name}_median", F.round(median, 0) / 100.0 if money else round_half_up(median, 2))
+    return per_lane.join(dim_lane.select("lane_id", "lane"), "lane_id").select(*columns).orderBy(
         F.col("loads_total").desc(), F.col("lane")
     )
 
@@ -340,36 +342,6 @@ def _lane_stats_sql(mode: str) -> str:
 LANE_PRICE_STATS_SQL = _lane_stats_sql("include")
 LANE_PRICE_STATS_WITHOUT_OUTLIERS_SQL = _lane_stats_sql("exclude")
 
-LANE_QUALITY_SUMMARY_SQL = """
-SELECT l.lane, count(*) AS loads_total,
-  count_if(i.zero_book_price_flag) AS zero_book_price, count_if(i.zero_source_price_flag) AS zero_source_price,
-  count_if(i.zero_pnl_flag) AS zero_pnl, count_if(i.zero_mileage_flag) AS zero_mileage,
-  count_if(i.mileage_imputed_flag) AS mileage_imputed, count_if(i.mileage_unresolved_flag) AS mileage_unresolved,
-  sum(i.zero_entry_count) AS zero_entries_total, sum(i.date_order_flag_count) AS date_order_mismatches_total,
-  count_if(i.zero_entry_count > 0 OR i.date_order_flag_count > 0) AS loads_with_any_error,
-  round(100.0 * count_if(i.zero_entry_count > 0 OR i.date_order_flag_count > 0) / count(*), 2) AS pct_loads_with_error
-FROM int_loads i JOIN dim_lane l USING (lane_id)
-WHERE NOT i.exclude_from_fact_flag GROUP BY l.lane
-"""
-
-LANE_MILEAGE_VALUES_SQL = """
-, pairs AS (
-  SELECT lane_id, mileage, count(*) AS cnt FROM fact_load
-  WHERE load_was_cancelled = false AND mileage IS NOT NULL GROUP BY ALL
-), g AS (
-  SELECT lane_id,
-    list_sort(list(mileage) FILTER (WHERE mileage <> 0)) AS mileage_values,
-    count(*) FILTER (WHERE mileage <> 0) AS n_values,
-    map_from_entries(list(struct_pack(k := CAST(mileage AS VARCHAR), v := cnt)) FILTER (WHERE mileage <> 0))
-      AS value_counts,
-    sum(cnt) AS total_count, bool_or(mileage = 0) AS has_zero,
-    CAST(max(mileage) FILTER (WHERE mileage <> 0) - min(mileage) FILTER (WHERE mileage <> 0) AS DECIMAL(18, 2)) AS spread
-  FROM pairs GROUP BY lane_id
-)
-SELECT l.lane, g.mileage_values, g.n_values, g.value_counts, g.total_count, g.has_zero, g.spread
-FROM g JOIN dim_lane l USING (lane_id) WHERE g.n_values > 1 AND g.spread > 100
-"""
-
 EXCLUSIONS_BY_REASON_SQL = """
 SELECT reason, count(*) AS excluded_loads FROM (SELECT unnest(fact_exclusion_reasons) AS reason FROM int_loads)
 GROUP BY reason

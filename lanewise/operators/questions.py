@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanewise.functions.flags import is_false, is_true
-from lanewise.functions.stats import mean_round2, median_round2, round_half_up, safe_pct
+from lanewise.functions.stats import group_medians, mean_round2, round_half_up, safe_pct, to_cents
 MONEY_SUM = "decimal(28,2)"
 
 
@@ -192,16 +192,17 @@ def governed_averages(
 
     In mode 'exclude' a price also stops counting when its outlier flag is
     set.  Medians need the values themselves, so the lane attribute is
-    attached to every fact row first."""
+    attached to every fact row first; it is taken as text."""
     lanes = dim_lane.select("lane_id", by)
-    rows = fact.join(lanes, "lane_id")
-    aggs = []
+    rows = fact.join(lanes, "lane_id").withColumn("__none", F.col(by).isNull()).withColumn("__by", F.coalesce(F.col(by).cast("string"), F.lit("")))
+    aggs, medians, columns = [F.first(by).alias(by)], {}, [by]
     for m in ("book_price", "source_price", "pnl"):
         v = governed_value(m)
         if mode == "exclude":
             v = F.when(~F.col(f"{m}_outlier_flag"), v)
         aggs.append(mean_round2(v).alias(f"{m}_avg"))
-        aggs.append(median_round2(v).alias(f"{m}_median"))
+        medians[f"{m}_median"] = to_cents(v)
+        columns += [F.col(f"{m}_avg"), (F.round(f"{m}_median", 0) / 100.0).alias(f"{m}_median")]
     mil = F.when(F.col("mileage") != 0, F.col("mileage"))
     aggs.append(mean_round2(mil).alias("avg_mileage"))
     both = governed_value("book_price").isNotNull() & is_true(F.col("mileage") > 0)
@@ -211,7 +212,9 @@ def governed_averages(
             F.nullif(F.sum(F.when(both, F.col("mileage"))).cast("double"), F.lit(0.0)),
         ).alias("book_price_per_mile_ratio")
     )
-    return rows.groupBy(by).agg(*aggs)
+    keys = ["__none", "__by"]
+    found = rows.groupBy(*keys).agg(*aggs).join(group_medians(rows, keys, medians), keys, "left")
+    return found.select(*columns, "avg_mileage", "book_price_per_mile_ratio")
 
 
 # Trends -----------------------------------------------------------------------
@@ -455,14 +458,15 @@ def lane_rate_per_mile_trend(fact: DataFrame, dim_lane: DataFrame) -> DataFrame:
     under the averaging rule and whose mileage is positive, and the median
     of their book price per mile (rounded half away from zero to 4
     decimals), for pricing reviews.  Lanes are aggregated by key and labelled
-    afterwards; the exact median keeps one count per distinct rate."""
+    afterwards."""
     rows = delivered(fact).where(
         governed_value("book_price").isNotNull() & is_true(F.col("mileage") > 0) & F.col("delivery_date").isNotNull()
     )
-    per = rows.groupBy("lane_id", F.date_format("delivery_date", "yyyy-MM").alias("year_month")).agg(
-        F.count(F.lit(1)).alias("loads"),
-        round_half_up(F.percentile(F.col("book_price_per_mile"), 0.5), 4).alias("median_book_price_per_mile"),
-    )
+    keys = ["lane_id", "year_month"]
+    rows = rows.select("lane_id", F.date_format("delivery_date", "yyyy-MM").alias("year_month"), "book_price_per_mile")
+    medians = group_medians(rows, keys, {"median_book_price_per_mile": F.col("book_price_per_mile")})
+    per = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("loads")).join(medians, keys)
+    per = per.withColumn("median_book_price_per_mile", round_half_up(F.col("median_book_price_per_mile"), 4))
     return per.join(dim_lane.select("lane_id", "lane"), "lane_id").select(
         "lane", "year_month", "loads", "median_book_price_per_mile"
     )

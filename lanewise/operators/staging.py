@@ -157,13 +157,18 @@ def pnl_reconcile(df: DataFrame) -> DataFrame:
 
 
 def stg_loads(raw: DataFrame) -> DataFrame:
-    """The whole staging layer over the 31-column raw export.
+    """The whole staging layer over the 31-column raw export."""
+    return staged_lines(keep_first_per_key(raw, clean_id(F.col("load_id")), RAW_COLUMNS, "dup_id_copies"))
+
+
+def staged_lines(kept: DataFrame) -> DataFrame:
+    """The staging layer over one kept line per id, with the id as ``__key`` and the
+    number of its lines as ``dup_id_copies``.
 
     The kept line is cleaned and parsed in one projection, and every flag is
     added in a second one (each flag is a column expression over the first),
     so Spark analyzes and generates code for two flat projections instead of
     a long chain of small ones."""
-    kept = keep_first_per_key(raw, clean_id(F.col("load_id")), RAW_COLUMNS, "dup_id_copies")
     cleaned = clean_loads(kept)
     parsed = cleaned.select("*", *[v.alias(k) for k, v in lane_parts(F.col("lane")).items()])
     return parsed.select("*", *[c.alias(n) for n, c in staging_flags().items()])

@@ -40,8 +40,6 @@ def expected_star_sql() -> dict[str, str]:
         "latest_month_export": questions.LATEST_MONTH_EXPORT_SQL,
         "lane_price_stats": audits.LANE_PRICE_STATS_SQL,
         "lane_price_stats_without_outliers": audits.LANE_PRICE_STATS_WITHOUT_OUTLIERS_SQL,
-        "lane_quality_summary": audits.LANE_QUALITY_SUMMARY_SQL,
-        "lane_mileage_values": audits.LANE_MILEAGE_VALUES_SQL,
         "exclusions_by_reason": audits.EXCLUSIONS_BY_REASON_SQL,
         "bi_measures_total": bi.BI_MEASURES_TOTAL_SQL,
         "bi_ranking": bi.BI_RANKING_SQL,
@@ -56,8 +54,6 @@ def expected_star_sql() -> dict[str, str]:
         "pnl_match_check": checks.PNL_MATCH_CHECK_SQL,
         "outlier_flag_check": checks.OUTLIER_FLAG_CHECK_SQL,
         "fact_order_and_lane_checks": checks.FACT_ORDER_AND_LANE_CHECKS_SQL,
-        "lane_mileage_spread_check": checks.LANE_MILEAGE_SPREAD_CHECK_SQL,
-        "outlier_rate_check": checks.OUTLIER_RATE_CHECK_SQL,
         "outlier_bounds_check": checks.OUTLIER_BOUNDS_CHECK_SQL,
         "star_key_checks": checks.STAR_KEY_CHECKS_SQL,
         "row_problems_fact": audits.ROW_PROBLEMS_FACT_SQL,

@@ -21,11 +21,13 @@ from lanewise.operators import audits, bi, checks, intermediate, marts, planning
 from lanewise.plans.adhoc import star_sql
 from lanewise.plans.export import export_latest_month
 from lanewise.plans.merge import merge_batch, merge_text_batch, read_load_table
+from lanewise.plans.refresh import LOAD_VALUES, refresh_star, refresh_star_with_text
 from lanewise.plans.star import Star, build_star
 from lanewise.plans.study import write_study
 from lanewise.session import checkpointed, modified_at, new_run_dir
 from lanewise.sources.export import parse_text_export, read_export, write_raw
 from lanewise.sources.sinks import write_and_read, write_table
+from lanewise.sources.states import read_state_codes
 from lanewise.streaming import loads as streaming
 
 RAW = "loads_raw.parquet"
@@ -72,27 +74,16 @@ def star_of(spark: SparkSession, data_dir: str) -> Star:
 
 def star_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds, tests and publishes the star; returns the published fact."""
-    s = star_of(spark, data_dir)
-    return s.fact.select(
-        "load_id",
-        "quote_date",
-        "book_date",
-        "source_date",
-        "pickup_date",
-        "delivery_date",
-        "book_price",
-        "source_price",
-        "pnl",
-        "pnl_calculated",
-        "mileage",
-        "book_price_per_mile",
-        "load_was_cancelled",
-        "is_delivered",
-        "zero_entry_count",
-        "book_price_outlier_flag",
-        "source_price_outlier_flag",
-        "pnl_outlier_flag",
-    )
+    return star_of(spark, data_dir).fact.select(*LOAD_VALUES)
+
+
+def star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishes the star of the typed export, brings it up to date with the untyped
+    batch, and returns what that changed, load by load."""
+    home, folder = new_run_dir(spark, "refresh"), data_dir.rstrip("/")
+    states = read_state_codes(spark, f"{folder}/{STATES}")
+    refresh_star(spark, home, raw_export(spark, data_dir), states, "typed-export")
+    return refresh_star_with_text(spark, home, spark.read.parquet(f"{folder}/{TEXT}"), states, "text-export")
 
 
 def staged_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,14 +213,13 @@ def _run_stream(spark: SparkSession, data_dir: str, monthly: bool) -> str:
     # A file stream watches a folder or a glob; the one-character class makes
     # the glob match exactly the export file.
     src = f"{data_dir.rstrip('/')}/[l]{RAW[1:]}"
-    start = streaming.start_monthly_delivered if monthly else streaming.start_unique_loads
-    streaming.run_to_completion(start(spark, src, f"{run}/tables", f"{run}/checkpoint"))
+    streaming.run_to_completion(streaming.start_stream(spark, src, f"{run}/tables", f"{run}/checkpoint", monthly=monthly))
     return f"{run}/tables"
 
 
 def stream_unique_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     out = _run_stream(spark, data_dir, monthly=False)
-    return streaming.read_current_ids(spark, f"{out}/{streaming.ID_TABLE}").select(
+    return streaming.read_current_ids(spark, out).select(
         "load_id", "lane", "quote_date", "delivery_date", "book_price", "source_price", "pnl", "mileage",
         "load_was_cancelled", "copies",
     )

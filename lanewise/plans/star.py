@@ -17,10 +17,11 @@ tables at once, and nothing is ever deleted.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.config import DEFAULT_CONFIG, PipelineConfig
@@ -28,13 +29,14 @@ from lanewise.operators import checks as chk
 from lanewise.operators import marts
 from lanewise.operators.intermediate import base_loads, impute_mileage, lane_median_mileage
 from lanewise.operators.staging import stg_loads
-from lanewise.session import new_run_dir
+from lanewise.session import exists, new_run_dir
 from lanewise.sources.export import read_export
 from lanewise.sources.sinks import write_and_read
 from lanewise.sources.states import read_state_codes
 
 MART_TABLES = ["fact_load", "dim_shipper", "dim_carrier", "dim_equipment", "dim_lane", "dim_date", "price_outlier_bounds"]
 BUILD_LOG = "builds"
+BUILD_LOG_SCHEMA = "build string, published_at timestamp, batches array<string>"
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,10 @@ def build_layers(
 ) -> Star:
     """Writes the staging and intermediate layers under ``work_dir`` and
     returns the star with lazily defined marts over the written layer."""
-    staging = stg_loads(raw)
+    return layers_of(stg_loads(raw), states, work_dir, cfg)
+
+
+def layers_of(staging: DataFrame, states: DataFrame, work_dir: str, cfg: PipelineConfig = DEFAULT_CONFIG) -> Star:
     staged_columns = staging.columns
     base = write_and_read(base_loads(staging), f"{work_dir}/int_loads_base")
     staged = base.select(*staged_columns)
@@ -162,17 +167,31 @@ def publish(
         raise chk.QualityGateError(f"error-severity checks failed, nothing published: {failed}")
     if out_dir is None:
         return candidate, report_rows
+    return release(spark, candidate, out_dir), report_rows
+
+
+def release(spark: SparkSession, star: Star, out_dir: str, batches: Sequence[str] = ()) -> Star:
+    """Writes tested marts to a new folder in ``out_dir`` and makes it the current build.
+    ``batches`` names the batches of lines that it holds."""
     build = uuid.uuid4().hex
-    published = write_marts(spark, candidate, f"{out_dir}/{build}")
-    entry = spark.range(1).select(F.lit(build).alias("build"), F.current_timestamp().alias("published_at"))
+    published = write_marts(spark, star, f"{out_dir}/{build}")
+    held = F.lit(list(batches)).cast("array<string>").alias("batches")
+    entry = spark.range(1).select(F.lit(build).alias("build"), F.current_timestamp().alias("published_at"), held)
     entry.coalesce(1).write.mode("append").parquet(f"{out_dir}/{BUILD_LOG}")
-    return published, report_rows
+    return published
+
+
+def current_build(spark: SparkSession, out_dir: str) -> Row | None:
+    """The log's entry of the build last published to ``out_dir``."""
+    if not exists(spark, f"{out_dir}/{BUILD_LOG}"):
+        return None
+    builds = spark.read.schema(BUILD_LOG_SCHEMA).parquet(f"{out_dir}/{BUILD_LOG}")
+    return builds.orderBy(F.col("published_at").desc(), "build").first()
 
 
 def published_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
     """The tables of the build last published to ``out_dir``, by name."""
-    builds = spark.read.parquet(f"{out_dir}/{BUILD_LOG}")
-    current = builds.orderBy(F.col("published_at").desc(), "build").first().build
+    current = current_build(spark, out_dir).build
     return {table: spark.read.parquet(f"{out_dir}/{current}/{table}") for table in MART_TABLES}
 
 

@@ -1,19 +1,13 @@
 """Streaming ingestion of the load export.
 
-The export is read as a file stream.  A streaming aggregation keyed by the
-trimmed id keeps, in Spark's fault-tolerant state store, each id's first line
-(all 31 columns ascending, NULLs last) and its line count; because ``min`` and
-``count`` do not depend on arrival order, the result does not depend on how
-lines are batched.  Each micro-batch emits only the ids it changed (update
-mode); ``foreachBatch`` writes them under the batch's epoch id with dynamic
-partition overwrite, so a batch replayed after a restart rewrites the same
-part and nothing is counted twice.  The stream's checkpoint records progress,
-so a restarted job resumes where it stopped.
-
-The current table is the latest row of each id across epochs.  The monthly
-count of delivered loads is maintained incrementally: after each epoch only
-the changed ids' previous rows are looked up, and the per-month difference
-between their old and new contributions is added to the previous counts.
+The export is read as a file stream.  Each micro-batch is merged into the load table by
+id (see ``plans.merge``): the kept line and the number of lines don't depend on how lines
+are batched.  The stream's checkpoint records progress, so a restarted job resumes where
+it stopped, and the table knows the batches that it holds, so one that is replayed counts
+once.
+
+The delivered loads per month are counted in each bucket that a batch rewrites.  All
+months are the sum over the buckets' current versions, whatever the number of batches.
 """
 
 from __future__ import annotations
@@ -22,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lanewise.operators.staging import clean_id, nulls_last_key
-from lanewise.schemas import RAW_COLUMNS, RAW_SCHEMA
+from lanewise.functions.lanes import lane_format_invalid, lane_parts
+from lanewise.plans.merge import BUCKETS, bucket_versions, prepare_merge, read_buckets, read_load_table
+from lanewise.schemas import RAW_SCHEMA
 
 ID_TABLE = "loads"
 MONTHLY_TABLE = "monthly_delivered"
-MONTHLY_SCHEMA = "year_month string, delivered_loads bigint, epoch long"
+MONTHLY_SCHEMA = "bucket int, year_month string, delivered_loads long"
 
 
 def export_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -36,169 +31,62 @@ def export_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1
     return spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
 
 
-def per_id_state(lines: DataFrame) -> DataFrame:
-    """Streaming aggregate: one row per trimmed id with its first line and copies."""
-    id_ = clean_id(F.col("load_id"))
-    return (
-        lines.where(id_.isNotNull())
-        .groupBy(id_.alias("id"))
-        .agg(F.min(nulls_last_key(RAW_COLUMNS)).alias("first_line"), F.count(F.lit(1)).alias("copies"))
-    )
-
-
-def _write_epoch(updates: DataFrame, table_path: str, epoch_id: int) -> None:
-    (
-        updates.withColumn("epoch", F.lit(epoch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("epoch")
-        .parquet(table_path)
-    )
-
-
-def read_current_ids(spark: SparkSession, table_path: str) -> DataFrame:
-    """Latest row per id over all written epochs, with the kept line's columns."""
-    rows = spark.read.parquet(table_path)
-    latest = rows.groupBy("id").agg(F.max_by(F.struct("first_line", "copies"), F.col("epoch")).alias("r"))
-    return latest.select(
-        F.col("id").alias("load_id"),
-        *[F.col(f"r.first_line.v{i}").alias(c) for i, c in enumerate(RAW_COLUMNS) if c != "load_id"],
-        F.col("r.copies").cast("long").alias("copies"),
-    )
-
-
-def start_unique_loads(
-    spark: SparkSession,
-    source_dir: str,
-    out_dir: str,
-    checkpoint_dir: str,
-    files_per_batch: int = 1,
-    on_epoch=None,
-) -> StreamingQuery:
-    """Starts the upsert stream; the table goes to ``out_dir/loads``."""
-    table_path = f"{out_dir}/{ID_TABLE}"
-
-    def sink(updates: DataFrame, epoch_id: int) -> None:
-        _write_epoch(updates, table_path, epoch_id)
-        if on_epoch is not None:
-            on_epoch(spark, out_dir, epoch_id)
-
-    return (
-        per_id_state(export_stream(spark, source_dir, files_per_batch))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(sink)
-        .start()
-    )
-
-
-def counted_month(ids: DataFrame) -> DataFrame:
-    """(load_id, year_month) of id rows whose kept line counts as a
-    delivered fact load: a valid lane, no pickup after delivery, a false
-    cancelled flag and a delivery date.  Other ids contribute no row."""
-    from lanewise.functions.lanes import lane_format_invalid, lane_parts
-
+def delivered_months(loads: DataFrame) -> DataFrame:
+    """The ``year_month`` of each load that counts as a delivered fact load: a valid lane,
+    no pickup after delivery, a false cancelled flag and a delivery date."""
     parts = lane_parts(F.col("lane"))
-    invalid = lane_format_invalid(
-        F.col("lane"), parts["pickup_city"], parts["pickup_state"], parts["delivery_city"], parts["delivery_state"]
-    )
-    return ids.where(
-        ~invalid
+    cities = (parts[c] for c in ("pickup_city", "pickup_state", "delivery_city", "delivery_state"))
+    return loads.where(
+        ~lane_format_invalid(F.col("lane"), *cities)
         & ~F.coalesce(F.col("pickup_date") > F.col("delivery_date"), F.lit(False))
         & F.col("load_was_cancelled").eqNullSafe(F.lit(False))
         & F.col("delivery_date").isNotNull()
-    ).select("load_id", F.date_format("delivery_date", "yyyy-MM").alias("year_month"))
-
-
-def monthly_from_ids(ids: DataFrame) -> DataFrame:
-    """Delivered fact loads per delivery month from current id rows."""
-    return counted_month(ids).groupBy("year_month").agg(F.count(F.lit(1)).alias("delivered_loads"))
-
-
-def _ids_of(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        F.col("id").alias("load_id"),
-        *[F.col(f"first_line.v{i}").alias(c) for i, c in enumerate(RAW_COLUMNS) if c != "load_id"],
-        F.col("copies").cast("long").alias("copies"),
-    )
-
-
-def update_monthly(spark: SparkSession, out_dir: str, updates: DataFrame, epoch_id: int) -> None:
-    """Applies one epoch's changed ids to the monthly counts incrementally.
-
-    Only the changed ids' previous rows are looked up (a semi join with the
-    epoch's ids over epochs before this one).  The new counts are the previous epoch's counts plus the
-    difference between the new and old contributions, written under this
-    epoch: replaying the epoch writes the same result."""
-    ids_path, monthly_path = f"{out_dir}/{ID_TABLE}", f"{out_dir}/{MONTHLY_TABLE}"
-    changed = updates.select(F.col("id").alias("__id")).distinct()
-    new_contrib = counted_month(_ids_of(updates))
-    old_rows = None
-    previous = None
-    if epoch_id > 0:
-        id_schema = updates.schema.add("epoch", "long")
-        earlier = spark.read.schema(id_schema).parquet(ids_path).where(F.col("epoch") < epoch_id)
-        touched = earlier.join(changed, F.col("id") == F.col("__id"), "left_semi")
-        latest = touched.groupBy("id").agg(F.max_by(F.struct("first_line", "copies"), F.col("epoch")).alias("r"))
-        old_rows = _ids_of(latest.select("id", "r.first_line", "r.copies"))
-        months = spark.read.schema(MONTHLY_SCHEMA).parquet(monthly_path).where(F.col("epoch") < epoch_id)
-        last = months.agg(F.max("epoch").alias("__e"))
-        previous = months.join(F.broadcast(last), F.col("epoch") == F.col("__e")).select(
-            "year_month", F.col("delivered_loads").alias("__prev")
-        )
-    delta = new_contrib.groupBy("year_month").agg(F.count(F.lit(1)).alias("__d"))
-    if old_rows is not None:
-        old = counted_month(old_rows).groupBy("year_month").agg((-F.count(F.lit(1))).alias("__d"))
-        delta = delta.unionByName(old).groupBy("year_month").agg(F.sum("__d").alias("__d"))
-    if previous is None:
-        result = delta.select("year_month", F.col("__d").cast("long").alias("delivered_loads"))
-    else:
-        result = previous.join(delta, "year_month", "full_outer").select(
-            "year_month", (F.coalesce("__prev", F.lit(0)) + F.coalesce("__d", F.lit(0))).cast("long").alias(
-                "delivered_loads"
-            )
-        )
-    # Months that drop to zero are kept (and filtered on read), so every epoch
-    # writes its full counts and the latest epoch is always complete.
-    _write_epoch(result, monthly_path, epoch_id)
-
-
-def start_monthly_delivered(
-    spark: SparkSession,
-    source_dir: str,
-    out_dir: str,
-    checkpoint_dir: str,
-    files_per_batch: int = 1,
+    ).withColumn("year_month", F.date_format("delivery_date", "yyyy-MM"))
+
+
+def apply_batch(
+    spark: SparkSession, out_dir: str, lines: DataFrame, batch_id: str, monthly: bool = False, buckets: int = BUCKETS
+) -> None:
+    """Merges a batch of lines into the load table in ``out_dir``.  With ``monthly`` the
+    delivered loads of the buckets that it changes are counted too, before it counts as
+    merged."""
+    merge = prepare_merge(spark, f"{out_dir}/{ID_TABLE}", lines, batch_id, buckets)
+    if monthly and merge.changed:
+        rows = read_buckets(spark, merge.table_dir, dict.fromkeys(merge.changed, merge.version))
+        bucket = F.pmod(F.xxhash64("__key"), F.lit(merge.buckets)).cast("int").alias("bucket")
+        counts = delivered_months(rows).groupBy(bucket, "year_month").agg(F.count("*").alias("delivered_loads"))
+        counts.coalesce(1).write.parquet(f"{out_dir}/{MONTHLY_TABLE}/{merge.version}")
+    merge.commit(spark)
+
+
+def start_stream(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1, monthly: bool = False
 ) -> StreamingQuery:
-    """Starts the stream that keeps per-id rows and, incrementally after
-    every epoch, the delivered counts per month in
-    ``out_dir/monthly_delivered``."""
-    ids_path = f"{out_dir}/{ID_TABLE}"
-
-    def sink(updates: DataFrame, epoch_id: int) -> None:
-        # The monthly update reads earlier epochs only, so it runs first and
-        # a replayed epoch sees the same inputs.
-        update_monthly(spark, out_dir, updates, epoch_id)
-        _write_epoch(updates, ids_path, epoch_id)
-
-    return (
-        per_id_state(export_stream(spark, source_dir, files_per_batch))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(sink)
-        .start()
-    )
+    """Starts the upsert stream into the table ``out_dir/loads``; with ``monthly`` it keeps
+    the delivered loads per month too."""
+
+    def merge(lines: DataFrame, epoch: int) -> None:
+        apply_batch(spark, out_dir, lines, f"{checkpoint_dir}#{epoch}", monthly)
+
+    lines = export_stream(spark, source_dir, files_per_batch)
+    return lines.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge).start()
+
+
+def read_current_ids(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per id with its kept line's columns and the number of its lines."""
+    return read_load_table(spark, f"{out_dir}/{ID_TABLE}")
 
 
 def read_monthly(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The counts of the latest epoch, months with at least one load."""
-    rows = spark.read.schema(MONTHLY_SCHEMA).parquet(f"{out_dir}/{MONTHLY_TABLE}")
-    last = rows.agg(F.max("epoch").alias("__e"))
-    return (
-        rows.join(F.broadcast(last), F.col("epoch") == F.col("__e"))
-        .where(F.col("delivered_loads") > 0)
-        .select("year_month", "delivered_loads")
-    )
+    """Delivered loads per month, months with at least one."""
+    versions = bucket_versions(spark, f"{out_dir}/{ID_TABLE}")
+    current = F.struct("version", "bucket").isin([F.struct(F.lit(v), F.lit(b)) for b, v in versions.items()])
+    paths = [f"{out_dir}/{MONTHLY_TABLE}/{v}" for v in sorted(set(versions.values()))]
+    if not paths:
+        return spark.createDataFrame([], "year_month string, delivered_loads long")
+    rows = spark.read.schema(MONTHLY_SCHEMA).parquet(*paths)
+    rows = rows.withColumn("version", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2))
+    return rows.where(current).groupBy("year_month").agg(F.sum("delivered_loads").alias("delivered_loads"))
 
 
 def run_to_completion(query: StreamingQuery) -> None:

@@ -9,7 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanewise.operators.staging import stg_loads
-from lanewise.plans.merge import merge_batch, merge_text_batch, read_load_table, read_quarantine
+from lanewise.plans.merge import (
+    bucket_versions,
+    merge_batch,
+    merge_text_batch,
+    prepare_merge,
+    read_load_table,
+    read_quarantine,
+)
 from lanewise.schemas import RAW_COLUMNS, RAW_SCHEMA
 from lanewise.sources.export import parse_text_export, read_export, read_export_csv
 from lanewise.sources.sinks import write_csv
@@ -152,20 +159,34 @@ def test_merge_equals_deduplicating_all_lines_at_once(spark, scratch):
     assert merged == staged
 
 
-def test_compacted_table_reads_the_same_and_accepts_new_batches(spark, scratch):
-    from lanewise.plans.merge import compact_load_table
-
-    lines = [line(load_id=str(i % 4), book_price=Decimal(f"{i}.00")) for i in range(12)]
-    old, new = f"{scratch}/old", f"{scratch}/new"
-    merge_batch(spark, old, raw_df(spark, lines[:6]), "a")
-    merge_batch(spark, old, raw_df(spark, lines[6:10]), "b")
-    compact_load_table(spark, old, new)
-    assert sorted(map(tuple, read_load_table(spark, new).collect())) == sorted(
-        map(tuple, read_load_table(spark, old).collect())
-    )
-    # A batch that is already in the compacted table changes nothing.
-    merge_batch(spark, new, raw_df(spark, lines[:6]), "a")
-    merge_batch(spark, new, raw_df(spark, lines[10:]), "c")
-    merged = {r.load_id: (r.book_price, r.copies) for r in read_load_table(spark, new).collect()}
-    staged = {r.load_id: (r.book_price, r.dup_id_copies) for r in stg_loads(raw_df(spark, lines)).collect()}
-    assert merged == staged
+def test_a_batch_rewrites_only_the_buckets_of_its_ids(spark, scratch):
+    table = f"{scratch}/buckets"
+    lines = [line(load_id=str(i), book_price=Decimal("9.00")) for i in range(40)]
+    merge_batch(spark, table, raw_df(spark, lines), "all")
+    before = bucket_versions(spark, table)
+    merge_batch(spark, table, raw_df(spark, [line(load_id=" 7", book_price=Decimal("5.00"))]), "one")
+    after = bucket_versions(spark, table)
+    assert sum(before[b] != after[b] for b in before) == 1 and len(before) == len(after) > 10
+    rows = {r.load_id: (r.book_price, r.copies) for r in read_load_table(spark, table).collect()}
+    assert rows == {str(i): (Decimal("9.00"), 1) for i in range(40)} | {"7": (Decimal("5.00"), 2)}
+
+
+def test_a_known_batch_counts_once_and_must_not_change(spark, scratch):
+    table = f"{scratch}/known"
+    lines = [line(load_id="1"), line(load_id="1"), line(load_id="2")]
+    for batch in ("a", "b", "a"):
+        merge_batch(spark, table, raw_df(spark, lines), batch)
+    assert {r.load_id: r.copies for r in read_load_table(spark, table).collect()} == {"1": 4, "2": 2}
+    with pytest.raises(ValueError):
+        merge_batch(spark, table, raw_df(spark, lines[1:]), "a")
+
+
+def test_a_merge_counts_once_committed(spark, scratch):
+    table = f"{scratch}/pending"
+    merge_batch(spark, table, raw_df(spark, [line(load_id="1")]), "a")
+    pending = prepare_merge(spark, table, raw_df(spark, [line(load_id="2")]), "b")
+    assert read_load_table(spark, table).count() == 1 and pending.rows(spark).count() == 2
+    pending.commit(spark)
+    assert read_load_table(spark, table).count() == 2
+    merge_batch(spark, table, raw_df(spark, []), "empty")
+    assert read_load_table(spark, table).count() == 2

@@ -43,26 +43,26 @@ def expected(spark, rows):
 def test_stream_upsert_matches_batch_staging(spark, scratch):
     rows = lines()
     write_batches(spark, f"{scratch}/src", rows, 5)
-    q = streaming.start_unique_loads(spark, f"{scratch}/src/*", f"{scratch}/out", f"{scratch}/ckpt")
+    q = streaming.start_stream(spark, f"{scratch}/src/*", f"{scratch}/out", f"{scratch}/ckpt")
     streaming.run_to_completion(q)
-    got = {r.load_id: (r.book_price, r.copies) for r in streaming.read_current_ids(spark, f"{scratch}/out/loads").collect()}
+    got = {r.load_id: (r.book_price, r.copies) for r in streaming.read_current_ids(spark, f"{scratch}/out").collect()}
     assert got == expected(spark, rows)
 
 
 def test_stream_resumes_after_restart_without_double_counting(spark, scratch):
     rows = lines()
     write_batches(spark, f"{scratch}/src", rows[:30], 2)
-    q = streaming.start_monthly_delivered(spark, f"{scratch}/src/*", f"{scratch}/out", f"{scratch}/ckpt")
+    q = streaming.start_stream(spark, f"{scratch}/src/*", f"{scratch}/out", f"{scratch}/ckpt", monthly=True)
     streaming.run_to_completion(q)
     # More lines arrive while the job is down; the restarted job resumes.
     size = 10
     rest = rows[30:]
     for b in range(3):
         raw_df(spark, rest[b * size : (b + 1) * size] or rest[-1:]).coalesce(1).write.parquet(f"{scratch}/src/batch=late{b}")
-    q = streaming.start_monthly_delivered(spark, f"{scratch}/src/*", f"{scratch}/out", f"{scratch}/ckpt")
+    q = streaming.start_stream(spark, f"{scratch}/src/*", f"{scratch}/out", f"{scratch}/ckpt", monthly=True)
     streaming.run_to_completion(q)
     all_rows = rows[:30] + rest[:30] + (rest[-1:] if not rest[20:30] else [])
-    got = {r.load_id: r.copies for r in streaming.read_current_ids(spark, f"{scratch}/out/loads").collect()}
+    got = {r.load_id: r.copies for r in streaming.read_current_ids(spark, f"{scratch}/out").collect()}
     staged = stg_loads(raw_df(spark, all_rows))
     assert got == {r.load_id: r.dup_id_copies for r in staged.collect()}
     monthly = {r.year_month: r.delivered_loads for r in streaming.read_monthly(spark, f"{scratch}/out").collect()}
@@ -80,24 +80,16 @@ def test_stream_resumes_after_restart_without_double_counting(spark, scratch):
     assert monthly == {r.m: r["count"] for r in want}
 
 
-def test_replaying_an_epoch_changes_nothing(spark, scratch):
-    # Epochs are applied by hand: the second one moves id 1 to March.
-    out = f"{scratch}/out"
-    first = raw_df(spark, [line(load_id="1"), line(load_id="2")])
-    second = raw_df(
-        spark,
-        [line(load_id=" 1", delivery_date=dt.datetime(2024, 3, 2), pickup_date=dt.datetime(2024, 3, 1))],
-    )
-    ids = f"{out}/{streaming.ID_TABLE}"
-    for epoch, batch in ((0, first), (1, second), (1, second)):
-        updates = streaming.per_id_state(batch)
-        if epoch > 0:
-            # The state store merges a changed id's earlier lines; done by hand here.
-            changed = [r["id"] for r in updates.collect()]
-            updates = streaming.per_id_state(first.unionByName(second)).where(F.col("id").isin(changed))
-        streaming.update_monthly(spark, out, updates, epoch)
-        streaming._write_epoch(updates, ids, epoch)
-        got = {r.year_month: r.delivered_loads for r in streaming.read_monthly(spark, out).collect()}
-        if epoch == 1:
-            # ' 1' sorts before '1', so the March line becomes id 1's kept line.
-            assert got == {"2024-01": 1, "2024-03": 1}
+def test_replaying_a_batch_changes_nothing(spark, scratch):
+    # The second batch moves load 1 to March: ' 1' sorts before '1'.
+    moved = line(load_id=" 1", delivery_date=dt.datetime(2024, 3, 2), pickup_date=dt.datetime(2024, 3, 1))
+    first, second = raw_df(spark, [line(load_id="1"), line(load_id="2")]), raw_df(spark, [moved])
+    assert streaming.read_monthly(spark, f"{scratch}/out").collect() == []
+    for batch, lines, months in (
+        ("0", first, {"2024-01": 2}),
+        ("1", second, {"2024-01": 1, "2024-03": 1}),
+        ("1", second, {"2024-01": 1, "2024-03": 1}),
+        ("0", first, {"2024-01": 1, "2024-03": 1}),
+    ):
+        streaming.apply_batch(spark, f"{scratch}/out", lines, batch, monthly=True)
+        assert {r.year_month: r.delivered_loads for r in streaming.read_monthly(spark, f"{scratch}/out").collect()} == months
