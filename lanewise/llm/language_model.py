@@ -38,6 +38,8 @@ EDGE = b"\xff"
 DEPTH, TOP = 6, 2
 #: Windows that are looked up where texts are read; others are joined.
 MOST_HELD = 1 << 22
+#: Characters of texts whose windows are sorted at once.
+COUNTED_AT_ONCE = 6_000_000
 #: The end token; no word holds white space.
 END = b" "
 #: Words with at least this share of all tokens are looked up where texts are read;
@@ -149,22 +151,28 @@ def top_choices(choices: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def by_context(batches: Iterator[pd.DataFrame], size: int = 100_000) -> Iterator[pd.DataFrame]:
-    """The windows of a partition in parts of about ``size``; those with the same last
-    TOP + 1 context bytes stay together."""
-    held = [b for b in batches if len(b)]
-    if held:
-        rows = pd.concat(held, ignore_index=True).sort_values("key")
-        starts = np.flatnonzero(np.diff(rows["key"].to_numpy() >> 8 * (DEPTH - TOP), prepend=-1))
-        cuts = starts[np.diff(starts // size, prepend=-1) > 0]
-        for a, b in zip(cuts, [*cuts[1:], len(rows)]):
-            yield rows.iloc[a:b]
+    """Sorted windows in parts of about ``size``; those with the same last TOP + 1 context
+    bytes stay together."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= size:
+            rows = pd.concat(held, ignore_index=True)
+            context = rows["key"].to_numpy() >> 8 * (DEPTH - TOP)
+            # The last context may go on in the next batch.
+            cut = int(np.searchsorted(context, context[-1]))
+            if cut:
+                yield rows.iloc[:cut]
+            held = [rows.iloc[cut:]]
+    if sum(map(len, held)):
+        yield pd.concat(held, ignore_index=True)
 
 
 def window_scores(windows: DataFrame) -> DataFrame:
     """``key``, ``times`` and ``log``, the base-10 log-probability of each window's byte
     behind its context.  ``windows`` has ``key``, ``times`` and ``n``, how often the
     window stands in training texts; windows with the same last TOP + 1 context bytes
-    are in one partition."""
+    are in one partition, and each partition is sorted by ``key``."""
 
     def climb(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in by_context(batches):
@@ -213,13 +221,13 @@ def looked_up(windows: np.ndarray, keys: np.ndarray, logs: np.ndarray) -> np.nda
 def text_counts(texts: DataFrame) -> DataFrame:
     """Words and windows (``word`` tells which) of all rows of ``text``: ``key``,
     ``times``, and ``n``, how often it stands in rows that ``teach``.  Words are counted
-    in those only."""
+    in those only.  Partitions are as ``window_scores`` takes them."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words: Counter = Counter()
             for teach in (True, False):
-                for part in portions(batch["text"][batch["teach"] == teach], 12_000_000):
+                for part in portions(batch["text"][batch["teach"] == teach], COUNTED_AT_ONCE):
                     data = [lowered(t) for t in part]
                     if teach:
                         for d in data:
@@ -234,13 +242,19 @@ def text_counts(texts: DataFrame) -> DataFrame:
                     windows.sort()
                     first = np.flatnonzero(np.r_[True, windows[1:] != windows[:-1]])
                     times = np.diff(first, append=len(windows))
-                    yield pd.DataFrame({"word": False, "key": windows[first], "times": times, "n": times * teach})
+                    for n in range(0, len(first), 500_000):
+                        own = times[n : n + 500_000]
+                        yield pd.DataFrame({"word": False, "key": windows[first[n : n + 500_000]], "times": own, "n": own * teach})
             if words:
                 n = list(words.values())
                 yield pd.DataFrame({"word": True, "key": list(map(word_key, words)), "times": n, "n": n})
 
     seen = texts.select("text", "teach").mapInPandas(count, "word boolean, key long, times long, n long")
-    return seen.groupBy("word", "key").agg(F.sum("times").alias("times"), F.sum("n").alias("n"))
+    # One shuffle serves the sums and what is computed for each context: counts are summed
+    # in portions of texts already.
+    context = F.shiftright("key", 8 * (DEPTH - TOP)).alias("context")
+    seen = seen.select("*", context).repartition("word", "context").groupBy("word", "context", "key")
+    return seen.agg(F.sum("times").alias("times"), F.sum("n").alias("n")).drop("context").sortWithinPartitions("key")
 
 
 SCORED = "doc_id long, held_out boolean, word boolean, key long, times long, n_tokens long, n_known long, base double, score double"
@@ -250,7 +264,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Scores every row of ``doc_id`` and ``text``; those where ``held_out`` is false
     teach.  Rows with the same ``doc_id`` are added up."""
     counts = text_counts(docs.select("text", F.coalesce(~held_out, F.lit(False)).alias("teach")))
-    counts = checkpointed(counts.repartition("word", F.shiftright("key", 8 * (DEPTH - TOP))))
+    counts = checkpointed(counts)
     words = counts.where("word").select("key", "n")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     windows = checkpointed(window_scores(counts.where("not word").select("key", "times", "n")))
