@@ -40,6 +40,8 @@ DEPTH, TOP = 6, 2
 MOST_HELD = 1 << 22
 #: Characters of texts whose windows are sorted at once.
 COUNTED_AT_ONCE = 6_000_000
+#: Different windows that are counted together before they are handed on, about.
+MOST_COUNTED = 10_000_000
 #: The end token; no word holds white space.
 END = b" "
 #: Words with at least this share of all tokens are looked up where texts are read;
@@ -218,12 +220,41 @@ def looked_up(windows: np.ndarray, keys: np.ndarray, logs: np.ndarray) -> np.nda
     return found
 
 
+class WindowCounts:
+    """Sorted windows, how often each was added, and how often in texts that teach."""
+
+    def __init__(self) -> None:
+        self.keys, self.times, self.taught = np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0, np.int32)
+
+    def add(self, windows: np.ndarray, teach: bool) -> None:
+        windows.sort()
+        first = np.flatnonzero(np.r_[True, windows[1:] != windows[:-1]])
+        times = np.diff(first, append=len(windows)).astype(np.int32)
+        keys = windows[first]
+        at = np.searchsorted(self.keys, keys)
+        known = np.append(self.keys, -1)[at] == keys
+        self.times[at[known]] += times[known]
+        self.taught[at[known]] += times[known] * teach
+        at, keys, times = at[~known], keys[~known], times[~known]
+        self.keys, self.times = np.insert(self.keys, at, keys), np.insert(self.times, at, times)
+        self.taught = np.insert(self.taught, at, times * teach)
+
+    def taken(self, size: int = 500_000) -> Iterator[pd.DataFrame]:
+        """All counts in slices; none are left."""
+        keys, times, taught = self.keys, self.times, self.taught
+        self.__init__()
+        for n in range(0, len(keys), size):
+            part = slice(n, n + size)
+            yield pd.DataFrame({"word": False, "key": keys[part], "times": times[part], "n": taught[part]})
+
+
 def text_counts(texts: DataFrame) -> DataFrame:
     """Words and windows (``word`` tells which) of all rows of ``text``: ``key``,
     ``times``, and ``n``, how often it stands in rows that ``teach``.  Words are counted
     in those only.  Partitions are as ``window_scores`` takes them."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = WindowCounts()
         for batch in batches:
             words: Counter = Counter()
             for teach in (True, False):
@@ -239,21 +270,19 @@ def text_counts(texts: DataFrame) -> DataFrame:
                         own, _ = byte_windows(data[n : n + 200])
                         windows[at : at + len(own)] = own
                         at += len(own)
-                    windows.sort()
-                    first = np.flatnonzero(np.r_[True, windows[1:] != windows[:-1]])
-                    times = np.diff(first, append=len(windows))
-                    for n in range(0, len(first), 500_000):
-                        own = times[n : n + 500_000]
-                        yield pd.DataFrame({"word": False, "key": windows[first[n : n + 500_000]], "times": own, "n": own * teach})
+                    held.add(windows, teach)
+                    if len(held.keys) > MOST_COUNTED:
+                        yield from held.taken()
             if words:
                 n = list(words.values())
                 yield pd.DataFrame({"word": True, "key": list(map(word_key, words)), "times": n, "n": n})
+        yield from held.taken()
 
     seen = texts.select("text", "teach").mapInPandas(count, "word boolean, key long, times long, n long")
     # One shuffle serves the sums and what is computed for each context: counts are summed
     # in portions of texts already.
-    context = F.shiftright("key", 8 * (DEPTH - TOP)).alias("context")
-    seen = seen.select("*", context).repartition("word", "context").groupBy("word", "context", "key")
+    context = F.shiftright("key", 8 * (DEPTH - TOP))
+    seen = seen.repartition("word", context).groupBy("word", context.alias("context"), "key")
     return seen.agg(F.sum("times").alias("times"), F.sum("n").alias("n")).drop("context").sortWithinPartitions("key")
 
 
