@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType, IntegerType, LongType, StringType
 
 from lanewise.config import DEFAULT_CONFIG, PipelineConfig
-from lanewise.functions.flags import is_false, is_true
+from lanewise.functions.flags import is_false, is_true, milestone_order_flags
 from lanewise.functions.stats import group_medians, mean_round2, round_half_up, safe_pct, to_cents
 from lanewise.functions.text import blank, money_text, trim_whitespace
 from lanewise.operators.marts import FACT_COLUMNS
@@ -119,6 +119,17 @@ def lane_quality_summary(loads: DataFrame, dim_lane: DataFrame) -> DataFrame:
     )
 
 
+def lane_date_mistakes(fact: DataFrame, dim_lane: DataFrame) -> DataFrame:
+    """Per lane: its fact loads, and how many have each of the ten mistakes in the order
+    of milestones.  A load counts for every mistake that it has."""
+    mistakes = [F.count_if(flag).alias(name) for name, flag in milestone_order_flags().items()]
+    per_lane = fact.groupBy("lane_id").agg(F.count(F.lit(1)).alias("loads_total"), *mistakes)
+    labelled = per_lane.join(dim_lane.select("lane_id", "lane"), "lane_id").drop("lane_id")
+    # Lanes whose cities differ in their cleaned parts only can have one label.
+    sums = [F.sum(c).alias(c) for c in labelled.columns if c != "lane"]
+    return labelled.groupBy("lane").agg(*sums).orderBy("lane")
+
+
 def mileage_values_per_group(
     df: DataFrame, key: str, value: str, zero_is_value: bool, n_values_type: str = "long"
 ) -> DataFrame:

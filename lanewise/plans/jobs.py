@@ -270,6 +270,11 @@ def lane_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.lane_quality_summary(s.loads, s.dim_lane)
 
 
+def lane_date_mistakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = star_of(spark, data_dir)
+    return audits.lane_date_mistakes(s.fact, s.dim_lane)
+
+
 def lane_mileage_values(spark: SparkSession, data_dir: str) -> DataFrame:
     s = star_of(spark, data_dir)
     return audits.lane_mileage_values(s.fact, s.dim_lane, DEFAULT_CONFIG.mileage_spread_threshold)

@@ -78,3 +78,20 @@ def test_group_medians_equal_sorted_values(spark):
     of = lambda g, n: [r[n] for r in rows if r[0] == g and r[n] is not None]
     want = {g: (middle(of(g, 1)), middle(of(g, 2))) for g in {r[0] for r in rows}}
     assert {r.g: (r.x, r.y) for r in found.collect()} == {g: m for g, m in want.items() if m != (None, None)}
+
+
+def test_date_mistakes_per_lane(star):
+    rows = {r.lane: r.asDict() for r in audits.lane_date_mistakes(star.fact, star.dim_lane).collect()}
+    plain = dict.fromkeys(rows[BIRCH], 0)
+    assert len(plain) == 12
+    assert rows == {
+        BIRCH: plain | {"lane": BIRCH, "loads_total": 7},
+        CEDAR: plain | {"lane": CEDAR, "loads_total": 2, "book_after_source": 1, "book_after_pickup": 1, "book_after_delivery": 1},
+        "Fir,TX -> Oak,CA": plain | {"lane": "Fir,TX -> Oak,CA", "loads_total": 1},
+    }
+
+
+def test_relationship_failures_count_rows(spark):
+    child = spark.createDataFrame([("a", 1), ("b", 1), ("b", None), (None, 2), ("b", 3)], "x string, y int")
+    parents = {"x": spark.createDataFrame([("a",), ("a",), (None,)], "x string"), "y": spark.createDataFrame([(1,), (2,)], "y int")}
+    assert {r.col: r.failures for r in checks.relationship_failures(child, parents).collect()} == {"x": 3, "y": 1}
