@@ -17,30 +17,45 @@ from lanewise.sources.sinks import write_and_read
 
 
 def study_sections(raw: DataFrame, cfg: PipelineConfig = DEFAULT_CONFIG) -> dict[str, DataFrame]:
-    """Every section of the raw quality study, keyed by name."""
+    """Every section of the raw quality study, keyed by name, in order.  One scan computes
+    the totals that eleven of them need; the others read the columns that they group by."""
+    parts = {
+        "table_profile": profiling.table_profile.parts(raw),
+        "duplicate_columns": profiling.duplicate_columns.parts(raw),
+        "constant_columns": profiling.constant_columns.parts(raw),
+        "missing_profile": profiling.missing_profile.parts(raw),
+        "empty_like_profile": profiling.empty_like_profile.parts(raw),
+        "negative_values": profiling.negative_values.parts(raw),
+        "date_anomaly_summary": profiling.date_anomaly_summary.parts(raw),
+        "cross_period_loads": profiling.cross_period_loads.parts(raw),
+        "on_time_audit": profiling.on_time_audit.parts(raw),
+        "on_time_audit_by_date": profiling.on_time_audit.parts(raw, by_date=True),
+        "on_time_tolerance_sweep": profiling.on_time_tolerance_sweep.parts(raw, cfg.on_time_windows),
+    }
+    totals = profiling.together(raw, parts)
     return {
-        "table_profile": profiling.table_profile(raw),
-        "duplicate_columns": profiling.duplicate_columns(raw),
-        "constant_columns": profiling.constant_columns(raw),
+        "table_profile": totals["table_profile"],
+        "duplicate_columns": totals["duplicate_columns"],
+        "constant_columns": totals["constant_columns"],
         "duplicate_summary": profiling.duplicate_summary(raw),
         "duplicate_rows": profiling.duplicate_rows(raw),
-        "missing_profile": profiling.missing_profile(raw),
-        "empty_like_profile": profiling.empty_like_profile(raw),
+        "missing_profile": totals["missing_profile"],
+        "empty_like_profile": totals["empty_like_profile"],
         "value_counts": profiling.value_counts(raw),
         "lane_pattern_violations": profiling.lane_pattern_violations(raw),
         "carrier_attribute_conflicts": profiling.attribute_conflicts(raw),
         "numeric_summary": profiling.numeric_summary(raw),
-        "negative_values": profiling.negative_values(raw),
+        "negative_values": totals["negative_values"],
         "pnl_tolerance_check": profiling.pnl_tolerance_check(raw),
         "cancellation_price_audit": profiling.cancellation_price_audit(raw),
-        "date_anomaly_summary": profiling.date_anomaly_summary(raw),
+        "date_anomaly_summary": totals["date_anomaly_summary"],
         "date_anomaly_combinations": profiling.date_anomaly_combinations(raw),
-        "cross_period_loads": profiling.cross_period_loads(raw),
+        "cross_period_loads": totals["cross_period_loads"],
         "raw_pickup_after_delivery": checks.check_raw_pickup_after_delivery(raw),
-        "on_time_audit": profiling.on_time_audit(raw),
-        "on_time_audit_by_date": profiling.on_time_audit(raw, by_date=True),
+        "on_time_audit": totals["on_time_audit"],
+        "on_time_audit_by_date": totals["on_time_audit_by_date"],
         "exact_appointment_matches": profiling.exact_appointment_matches(raw),
-        "on_time_tolerance_sweep": profiling.on_time_tolerance_sweep(raw, cfg.on_time_windows),
+        "on_time_tolerance_sweep": totals["on_time_tolerance_sweep"],
         "overall_flag_conflicts": profiling.overall_flag_conflicts(raw),
         "iqr_outliers": profiling.iqr_outliers(raw, k=cfg.iqr_multiplier),
         "rate_per_mile_outliers": profiling.rate_per_mile_outliers(raw, cfg.iqr_multiplier),
