@@ -26,14 +26,13 @@ def fold(key: str, modulus: int) -> Column:
 
 
 def hash_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """About ``size`` rows, always the same ones for the same keys.
+    """About ``size`` rows, or all of fewer, always the same ones for the same keys.
 
-    The rows with the smallest key hashes are kept.  Only hashes are sorted to
-    find the cut; the rows themselves are filtered where they are read.
-    """
-    value = F.xxhash64(F.col(key))
-    cut = rows.select(value.alias("h")).orderBy("h").limit(size).agg(F.max("h")).first()[0]
-    return rows.where(value <= F.lit(cut)) if cut is not None else rows.limit(0)
+    Hashes are spread evenly, so a share of the rows is kept by a limit for the hash: the
+    rows are counted, and filtered where they are read."""
+    share = min(1.0, size / max(rows.count(), 1))
+    limit = min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63))
+    return rows.where(F.xxhash64(F.col(key)) <= F.lit(limit))
 
 
 def portions(texts: Iterable[str | None], characters: int = 1_000_000) -> Iterator[list[str]]:

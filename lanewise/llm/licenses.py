@@ -10,9 +10,12 @@ Null and empty texts have no words and no licenses.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,7 +96,10 @@ VERSION = r"(?:(?: licen[cs]e)?(?: version| ver| v)? v?|v?){version}"
 #: How a family is named: rank, certainty and the words around its name.
 STATEMENTS = [
     (0, 1.0, r"spdx license identifier {name}(?:{joined})?(?: only| or later)?"),
-    (1, 0.95, r"(?:dual |re)?(?:licen[cs]ed|released|distributed|available|published|provided|shared|offered) (?:under|with|as|by) (?:the |an? )?(?:terms of )?(?:the )?{name}(?:{joined}| licen[cs]e)?"),
+    (1, 0.95, r"(?:dual |re)?(?:licen[cs]ed|released|distributed|available|published|provided|shared|offered) under (?:the |an? )?(?:terms of )?(?:the )?{name}(?:{joined}| licen[cs]e)?"),
+    (1, 0.95, r"(?:dual |re)?licen[cs]ed (?:with|as|by) (?:the |an? )?{name}(?:{joined}| licen[cs]e)?"),
+    # Works are also released by organisations of these names: only a license counts here.
+    (1, 0.95, r"(?:released|distributed|available|published|provided|shared|offered) (?:with|as|by) (?:the |an? )?{name}(?:{joined}| licen[cs]e)"),
     (2, 0.9, r"(?:subject to|governed by|according to|covered by|under) (?:the |an? )?(?:terms (?:and conditions )?of )(?:the |an? )?{name}(?:{joined}| licen[cs]e)?"),
     (2, 0.9, r"(?:subject to|governed by|according to|covered by) (?:the |an? )?{name}(?:{joined}| licen[cs]e)?"),
     (3, 0.8, r"{name}{joined}"),
@@ -153,19 +159,27 @@ def scan(text: str, ordered: list[Rule]) -> tuple[int, list[tuple], list[tuple]]
     finds (first word, word after the last, label, certainty)."""
     words = text.encode("utf-8", "replace").translate(WORDS).split()
     joined = b" " + b" ".join(words) + b" "
-    number = lambda at: joined.count(b" ", 0, at)
+    spaces = np.flatnonzero(np.frombuffer(joined, np.uint8) == 32)
+    number = lambda at: int(np.searchsorted(spaces, at))
     places = [
         (number(m.start()), label)
         for phrase, label in PHRASES.items()
         for m in re.finditer(b" (?=" + phrase.encode() + b" )", joined)
     ]
     kept: list[tuple] = []
+    # The starts of what is kept, in order, and how far the spans up to each reach.
+    starts, reach = [], []
     present = {k for k in {rule.keyword for rule in ordered} if b" " + k in joined}
     for rule in ordered:
         if rule.keyword in present:
+            new = []
             for m in rule.pattern.finditer(joined):
-                if not any(a <= m.start() and m.end() <= b for a, b, *_ in kept):
-                    kept.append((m.start(), m.end(), rule.label, rule.certainty))
+                before = bisect_right(starts, m.start())
+                if not before or reach[before - 1] < m.end():
+                    new.append((m.start(), m.end(), rule.label, rule.certainty))
+            if new:
+                kept = sorted(kept + new)
+                starts, reach = [k[0] for k in kept], list(accumulate((k[1] for k in kept), max))
     finds = [(number(a), number(b), label, certainty) for a, b, label, certainty in kept]
     return len(words), sorted(places), sorted(finds)
 
