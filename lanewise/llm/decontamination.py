@@ -8,7 +8,10 @@ hit is checked by laying the item over the document at that place.
 An item is in a text if at least SIMILARITY of its words stand in their places, or if
 a stretch of LEAST_STRETCH words or more does.  Case and signs don't count.  Items of
 fewer than five words must stand there whole.  Null and empty texts and items match
-nothing.
+nothing.  Repeated texts and items are each searched and found.
+
+No such item is missed: with at most one word in five changed, some five words in a row
+have at most one changed word, and the masks leave out each of the five in turn.
 """
 
 from __future__ import annotations
@@ -25,8 +28,11 @@ from lanewise.llm.common import portions, read_documents
 from lanewise.llm.licenses import WORDS
 
 SIMILARITY, LEAST_STRETCH = 0.8, 13
-#: Places of a window that each mask picks.
-MASKS = [(0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 4, 6), (0, 2, 3, 5, 8)]
+#: Items of fewer words must stand in a text unchanged.
+LEAST_WORDS = 5
+#: Places of a window of LEAST_WORDS words that each mask picks: all but one.  The first
+#: mask, one word further on, is also the one that leaves out the first place.
+MASKS = [(0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4)]
 #: Benchmark items that are sent to the executors at once.
 ITEMS_AT_ONCE = 20_000
 FILTER_BITS = 22
@@ -69,10 +75,11 @@ class Seeds:
     def of(items: pd.DataFrame) -> Seeds:
         hashes, cuts = word_hashes(items["text"].fillna("").tolist())
         words = [hashes[a:b] for a, b in zip(cuts, cuts[1:])]
-        short = {len(w) for w in words if 0 < len(w) < len(MASKS[0])}
+        short = {len(w) for w in words if 0 < len(w) < LEAST_WORDS}
         tables = []
-        for mask in [*MASKS, *(tuple(range(n)) for n in sorted(short))]:
-            own = [n for n, w in enumerate(words) if (len(w) == len(mask) if len(mask) < len(MASKS[0]) else len(w) > mask[-1])]
+        long = [n for n, w in enumerate(words) if len(w) >= LEAST_WORDS]
+        whole = [(tuple(range(size)), [n for n, w in enumerate(words) if len(w) == size]) for size in sorted(short)]
+        for mask, own in [*((m, long) for m in MASKS), *whole]:
             found = [window_hashes(words[n], mask) for n in own]
             if not found:
                 continue
@@ -112,7 +119,7 @@ class Seeds:
         a, b = max(start, 0), min(start + len(own), len(words))
         same = words[a:b] == own[a - start : b - start]
         share = float(same.sum() / len(own))
-        if share >= (SIMILARITY if len(own) >= len(MASKS[0]) else 1):
+        if share >= (SIMILARITY if len(own) >= LEAST_WORDS else 1):
             return share
         # A changed word takes back what four equal ones gave.
         score = np.cumsum(np.where(same, 1, -4))

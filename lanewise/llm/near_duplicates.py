@@ -6,11 +6,11 @@ So every fingerprint is entered in a table under each value that is within one b
 one of its halves: fingerprints that are close in a half then meet under a value that
 lies between them.  What meets is compared over all 64 bits.
 
-Equal fingerprints are one entry, whatever the number of their texts.  Where more than
-two different ones meet under one value, they aren't compared in pairs, which would be
-many in a large group.  They are entered again under all 64-bit values within two bits:
-those that meet there are surely within four bits of each other, and those within four
-bits surely meet.
+Equal fingerprints are one entry, whatever the number of their texts.  Where up to FEW
+different ones meet under one value, which happens by chance in a large corpus, they are
+compared on the spot.  Larger crowds aren't compared in pairs, which would be many.
+They are entered again under all 64-bit values within two bits: those that meet there are
+surely within four bits of each other, and those within four bits surely meet.
 
 A text of fewer words than a shingle is one shingle.  Null and empty texts have
 fingerprint zero, which links like any other.  Rows without ``doc_id`` get their
@@ -33,6 +33,9 @@ from lanewise.llm.components import connected_components
 from lanewise.session import checkpointed
 
 SHINGLE_WORDS, MOST_BITS, SEED = 4, 4, 42
+#: Fingerprints under one value that are compared with each other.  Up to about eight
+#: billion documents, hardly more meet by chance.
+FEW = 64
 LOWER = bytes(range(256)).lower()
 #: Shingles whose votes are counted at once.
 VOTES_AT_ONCE = 1 << 20
@@ -81,12 +84,49 @@ def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
     # the upper 31 bits and the sign, the lower half below them.
     upper = F.transform(numbers([f << 32 for f in flips]), lambda f: F.struct(F.lit(1).alias("half"), F.shiftrightunsigned(value.bitwiseXOR(f), 32).alias("part")))
     lower = F.transform(numbers(flips), lambda f: F.struct(F.lit(0).alias("half"), value.bitwiseXOR(f).bitwiseAND(F.lit((1 << 32) - 1)).alias("part")))
-    entries = fingerprints.select(value, F.explode(F.concat(upper, lower)).alias("at")).select("fingerprint", "at.half", "at.part")
+    entries = spread(fingerprints).select(value, F.explode(F.concat(upper, lower)).alias("at")).select("fingerprint", "at.half", "at.part")
     met = entries.groupBy("half", "part").agg(F.count("*").alias("n"), F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"))
     met = checkpointed(met.where("n > 1"))
     alone = met.where("n = 2").select("a", "b").where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MOST_BITS)
-    crowd = entries.join(met.where("n > 2").select("half", "part"), ["half", "part"]).select("fingerprint").distinct()
-    return alone.union(crowd_links(crowd)).distinct()
+    gathered = entries.join(met.where(F.col("n").between(3, FEW)).select("half", "part"), ["half", "part"])
+    gathered = gathered.groupBy("half", "part").agg(F.collect_list("fingerprint").alias("all"))
+    few = gathered.select(F.inline(links_among(F.col("all"))))
+    crowd = entries.join(met.where(F.col("n") > FEW).select("half", "part"), ["half", "part"]).select("fingerprint").distinct()
+    return alone.union(few).union(crowd_links(spread(crowd))).distinct()
+
+
+def spread(fingerprints: DataFrame) -> DataFrame:
+    """The rows dealt to as many tasks as a shuffle has, before each becomes many."""
+    return fingerprints.repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+
+
+def joining_links(values: np.ndarray) -> list[dict]:
+    """The fewest links that hold together all values which near ones connect."""
+    patterns = values.view(np.uint64)
+    near = np.bitwise_count(patterns[:, None] ^ patterns) <= MOST_BITS
+    links: list[dict] = []
+    if near.sum() == len(values):
+        return links
+    waiting = np.ones(len(values), bool)
+    for first in range(len(values)):
+        reached = [first] if waiting[first] else []
+        waiting[first] = False
+        for a in reached:
+            new = np.flatnonzero(near[a] & waiting).tolist()
+            waiting[new] = False
+            reached += new
+            links += [{"a": int(values[a]), "b": int(values[b])} for b in new]
+    return links
+
+
+def links_among(groups: Column) -> Column:
+    """Links within each array of fingerprints."""
+
+    @F.pandas_udf("array<struct<a: long, b: long>>")
+    def link(groups: pd.Series) -> pd.Series:
+        return groups.map(joining_links)
+
+    return link(groups)
 
 
 def crowd_links(crowd: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Fingerprints and near-duplicate components against brute force."""
 
+import random
 import re
 from itertools import combinations
 
+import pytest
 import xxhash
 
 from lanewise.llm import fingerprints, near_duplicates
@@ -35,7 +37,9 @@ def test_components_equal_brute_force(spark):
     assert [r.component_id for r in rows] == roots(values, 4)
 
 
-def test_links_hold_crowds_together(spark):
+@pytest.mark.parametrize("few", [2, 8, 64])
+def test_links_hold_crowds_together(spark, monkeypatch, few):
+    monkeypatch.setattr(near_duplicates, "FEW", few)
     # A chain of values two bits apart, all with the same upper half, and two others.
     values = [1 << 60 | 1 << n | 1 << (n + 1) for n in range(29)] + [1 << 62, 3 << 61]
     links = near_duplicates.fingerprint_links(spark.createDataFrame([(v,) for v in values], "fingerprint long")).collect()
@@ -46,6 +50,18 @@ def test_links_hold_crowds_together(spark):
     assert group == roots(values, 4)
 
 
+def test_fingerprints_that_meet_by_chance_stay_few(spark, monkeypatch):
+    r = random.Random(4)
+    halves = [r.getrandbits(31) for _ in range(300)]
+    values = [half << 32 | r.getrandbits(32) for half in halves for _ in range(20)]
+    entered = []
+    links_of = near_duplicates.crowd_links
+    monkeypatch.setattr(near_duplicates, "crowd_links", lambda crowd: entered.append(crowd.count()) or links_of(crowd))
+    links = near_duplicates.fingerprint_links(spark.createDataFrame([(v,) for v in values], "fingerprint long"))
+    near = [{a, b} for n in range(0, len(values), 20) for a, b in combinations(values[n : n + 20], 2) if (a ^ b).bit_count() <= 4]
+    assert [{r.a, r.b} for r in links.collect()] == near and entered == [0]
+
+
 def test_block_tables_find_all_within_radius(spark):
     base = 0x1234_5678_9ABC_DEF0
     values = [base, base ^ 1, base ^ (1 << 20 | 1 << 41 | 1 << 60), base ^ 0b1111, 0, 7]
