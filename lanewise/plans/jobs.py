@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanewise.config import DEFAULT_CONFIG, PipelineConfig
-from lanewise.operators import audits, bi, checks, intermediate, marts, planning, pricing, profiling, questions
+from lanewise.operators import audits, bi, checks, forecast, intermediate, marts, planning, pricing, profiling, questions
 from lanewise.plans.adhoc import star_sql
 from lanewise.plans.export import export_latest_month
 from lanewise.plans.merge import merge_batch, merge_text_batch, read_load_table
@@ -367,6 +367,12 @@ def next_load_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.next_load_options(s.fact, s.dim_lane, s.dim_equipment)
 
 
+def lane_volume_forecast(spark: SparkSession, data_dir: str, first_month: str = "2025-01", months: int = 2) -> DataFrame:
+    """Loads that each lane is expected to deliver in the coming months, and did."""
+    s = star_of(spark, data_dir)
+    return forecast.lane_volume_forecast(s.fact, s.dim_lane, first_month, months)
+
+
 def load_price_estimates(
     spark: SparkSession, data_dir: str, split: str = "2025-01-01 00:00:00", model_path: str | None = None
 ) -> DataFrame:
