@@ -104,15 +104,19 @@ def edited_texts(docs: DataFrame) -> DataFrame:
 def edit_likeness(spark: SparkSession, folder: str, every: int = 50) -> DataFrame:
     """How alike the fingerprint of each document is to that of its edited text and to
     that of the next document.  For each document whose id is divisible by ``every``,
-    ``n_near`` is the number of other fingerprints within the radius.  Documents
-    without ``doc_id`` have no next one and are left out."""
+    ``n_near`` is the number of other documents within the radius, copies included.
+    Documents without ``doc_id`` have no next one and are left out."""
     docs = read_documents(spark, folder)
     own = checkpointed(fingerprinted(docs.where("doc_id is not null")))
     edited = edited_texts(docs)
     # The digest goes along as a key, so that the edited texts are made only once.
     edited = edited.withColumn("edited_sha256", F.sha2("text", 256))
     changed = fingerprinted(edited, "doc_id", "next", "n_chars", "edited_sha256").withColumnRenamed("fingerprint", "edited")
-    near = within_radius(own.where(F.col("doc_id") % every == 0), own).groupBy("fingerprint").agg(F.count("*").alias("n_near"))
+    wanted = own.where(F.col("doc_id") % every == 0).select("fingerprint").distinct()
+    pairs = within_radius(wanted, own).union(wanted.select("fingerprint", F.col("fingerprint").alias("near")))
+    # Documents are counted per fingerprint first: many copies are one row in the join.
+    sizes = own.groupBy(F.col("fingerprint").alias("near")).agg(F.count("*").alias("texts"))
+    near = pairs.join(sizes, "near").groupBy("fingerprint").agg((F.sum("texts") - 1).alias("n_near"))
     following = own.toDF("next", "following")
     shown = lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))
     found = changed.join(own, "doc_id").join(following, "next").join(near, "fingerprint", "left")
@@ -124,5 +128,5 @@ def edit_likeness(spark: SparkSession, folder: str, every: int = 50) -> DataFram
         shown("edited").alias("edited_fingerprint"),
         likeness(F.col("fingerprint"), F.col("edited")).alias("near_edited"),
         likeness(F.col("fingerprint"), F.col("following")).alias("near_next"),
-        F.when(F.col("doc_id") % every == 0, F.coalesce("n_near", F.lit(0))).alias("n_near"),
+        F.when(F.col("doc_id") % every == 0, F.col("n_near")).alias("n_near"),
     )
