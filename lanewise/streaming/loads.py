@@ -4,7 +4,8 @@ The export is read as a file stream.  Each micro-batch is merged into the load t
 id (see ``plans.merge``): the kept line and the number of lines don't depend on how lines
 are batched.  The stream's checkpoint records progress, so a restarted job resumes where
 it stopped, and the table knows the batches that it holds, so one that is replayed counts
-once.
+once.  A micro-batch takes all files that wait: each may rewrite the whole table, so files
+merged one by one would make a backlog's cost grow with its square.
 
 The delivered loads per month are counted in each bucket that a batch rewrites.  All
 months are the sum over the buckets' current versions, whatever the number of batches.
@@ -25,10 +26,13 @@ MONTHLY_TABLE = "monthly_delivered"
 MONTHLY_SCHEMA = "bucket int, year_month string, delivered_loads long"
 
 
-def export_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """The export folder as a stream of lines, ``files_per_batch`` files per
-    micro-batch, in file order."""
-    return spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+def export_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """The export folder as a stream of lines, in file order.  A micro-batch has all files
+    that arrived since the last one, or at most ``files_per_batch``."""
+    stream = spark.readStream.schema(RAW_SCHEMA)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(source_dir)
 
 
 def delivered_months(loads: DataFrame) -> DataFrame:
@@ -60,7 +64,7 @@ def apply_batch(
 
 
 def start_stream(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1, monthly: bool = False
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int | None = None, monthly: bool = False
 ) -> StreamingQuery:
     """Starts the upsert stream into the table ``out_dir/loads``; with ``monthly`` it keeps
     the delivered loads per month too."""

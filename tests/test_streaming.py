@@ -7,6 +7,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from lanewise.operators.staging import stg_loads
+from lanewise.plans.merge import read_log
 from lanewise.streaming import loads as streaming
 from rows import line, raw_df
 
@@ -43,7 +44,7 @@ def expected(spark, rows):
 def test_stream_upsert_matches_batch_staging(spark, scratch):
     rows = lines()
     write_batches(spark, f"{scratch}/src", rows, 5)
-    q = streaming.start_stream(spark, f"{scratch}/src/*", f"{scratch}/out", f"{scratch}/ckpt")
+    q = streaming.start_stream(spark, f"{scratch}/src/*", f"{scratch}/out", f"{scratch}/ckpt", files_per_batch=1)
     streaming.run_to_completion(q)
     got = {r.load_id: (r.book_price, r.copies) for r in streaming.read_current_ids(spark, f"{scratch}/out").collect()}
     assert got == expected(spark, rows)
@@ -52,14 +53,14 @@ def test_stream_upsert_matches_batch_staging(spark, scratch):
 def test_stream_resumes_after_restart_without_double_counting(spark, scratch):
     rows = lines()
     write_batches(spark, f"{scratch}/src", rows[:30], 2)
-    q = streaming.start_stream(spark, f"{scratch}/src/*", f"{scratch}/out", f"{scratch}/ckpt", monthly=True)
+    q = streaming.start_stream(spark, f"{scratch}/src/*", f"{scratch}/out", f"{scratch}/ckpt", files_per_batch=1, monthly=True)
     streaming.run_to_completion(q)
     # More lines arrive while the job is down; the restarted job resumes.
     size = 10
     rest = rows[30:]
     for b in range(3):
         raw_df(spark, rest[b * size : (b + 1) * size] or rest[-1:]).coalesce(1).write.parquet(f"{scratch}/src/batch=late{b}")
-    q = streaming.start_stream(spark, f"{scratch}/src/*", f"{scratch}/out", f"{scratch}/ckpt", monthly=True)
+    q = streaming.start_stream(spark, f"{scratch}/src/*", f"{scratch}/out", f"{scratch}/ckpt", files_per_batch=1, monthly=True)
     streaming.run_to_completion(q)
     all_rows = rows[:30] + rest[:30] + (rest[-1:] if not rest[20:30] else [])
     got = {r.load_id: r.copies for r in streaming.read_current_ids(spark, f"{scratch}/out").collect()}
@@ -93,3 +94,12 @@ def test_replaying_a_batch_changes_nothing(spark, scratch):
     ):
         streaming.apply_batch(spark, f"{scratch}/out", lines, batch, monthly=True)
         assert {r.year_month: r.delivered_loads for r in streaming.read_monthly(spark, f"{scratch}/out").collect()} == months
+
+
+def test_waiting_files_are_merged_at_once(spark, scratch):
+    rows = lines()
+    write_batches(spark, f"{scratch}/src", rows, 5)
+    streaming.run_to_completion(streaming.start_stream(spark, f"{scratch}/src/*", f"{scratch}/out", f"{scratch}/ckpt"))
+    assert read_log(spark, f"{scratch}/out/{streaming.ID_TABLE}").count() == 1
+    got = {r.load_id: (r.book_price, r.copies) for r in streaming.read_current_ids(spark, f"{scratch}/out").collect()}
+    assert got == expected(spark, rows)
