@@ -88,10 +88,12 @@ def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
     met = entries.groupBy("half", "part").agg(F.count("*").alias("n"), F.min("fingerprint").alias("a"), F.max("fingerprint").alias("b"))
     met = checkpointed(met.where("n > 1"))
     alone = met.where("n = 2").select("a", "b").where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= MOST_BITS)
-    gathered = entries.join(met.where(F.col("n").between(3, FEW)).select("half", "part"), ["half", "part"])
+    # Shuffled joins: what meets grows with the documents and would fill the driver in a broadcast.
+    under = lambda n: entries.join(met.where(n).select("half", "part").hint("shuffle_hash"), ["half", "part"])
+    gathered = under(F.col("n").between(3, FEW))
     gathered = gathered.groupBy("half", "part").agg(F.collect_list("fingerprint").alias("all"))
     few = gathered.select(F.inline(links_among(F.col("all"))))
-    crowd = entries.join(met.where(F.col("n") > FEW).select("half", "part"), ["half", "part"]).select("fingerprint").distinct()
+    crowd = under(F.col("n") > FEW).select("fingerprint").distinct()
     return alone.union(few).union(crowd_links(spread(crowd))).distinct()
 
 
@@ -147,11 +149,11 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = SHINGLE_WORD
     marked = checkpointed(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")))
     distinct = checkpointed(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     roots = connected_components(fingerprint_links(distinct.select("fingerprint")))
-    grouped = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    grouped = distinct.join(roots.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
     grouped = grouped.select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("first").alias("component_id"))
-    components = grouped.join(smallest, "root").select("fingerprint", "component_id")
-    found = marked.join(components, "fingerprint")
+    components = grouped.join(smallest.hint("merge"), "root").select("fingerprint", "component_id")
+    found = marked.join(components.hint("merge"), "fingerprint")
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 

@@ -82,3 +82,12 @@ def test_fingerprint_is_the_weighted_majority(spark):
     one = spark.createDataFrame([(1, "lantern")], "doc_id long, text string")
     want = one.selectExpr("xxhash64(text)").first()[0]
     assert fingerprints.fingerprinted(one).first().fingerprint == want
+
+
+def test_fingerprints_that_meet_are_not_gathered_for_a_broadcast(spark, capsys):
+    rows = spark.createDataFrame([(v,) for v in (1, 2, 4, 1 << 40)], "fingerprint long")
+    links = near_duplicates.fingerprint_links(rows)
+    capsys.readouterr()
+    links.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" not in plan
