@@ -6,6 +6,7 @@ from decimal import Decimal
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from lanewise.operators import staging
 from lanewise.operators.staging import clean_id, keep_first_per_key
 from pyspark.sql import functions as F
 
@@ -48,3 +49,12 @@ def test_first_line_per_id_matches_brute_force(spark, rows):
         for r in keep_first_per_key(df, clean_id(F.col("load_id")), COLS, "copies").collect()
     }
     assert got == brute_force(rows)
+
+
+def test_busy_ids_are_reduced_apart(spark, monkeypatch):
+    monkeypatch.setattr(staging, "BUSY_ROWS", 3)
+    monkeypatch.setattr(staging, "BUSY_KEYS", 2)
+    rows = [(str(n % k), f"{n % 3}", None if n % 4 else Decimal("1.00"), n % 2 == 0) for k in (2, 3, 5, 7) for n in range(20)]
+    found = keep_first_per_key(spark.createDataFrame([*rows, (None, "a", None, True)], SCHEMA), clean_id(F.col("load_id")), COLS, "copies")
+    assert {r["__key"]: (tuple(r[c] for c in COLS), r["copies"]) for r in found.collect()} == brute_force(rows)
+    assert found.count() == 7
