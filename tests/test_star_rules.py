@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from lanewise.operators import audits
 from lanewise.operators import checks as chk
 from lanewise.operators import questions
+from lanewise.operators.intermediate import base_loads, impute_mileage, lane_median_mileage
+from lanewise.operators.staging import stg_loads
 from lanewise.plans.star import build_layers, publish
 from rows import BASE, line, raw_df, states_df
 
@@ -305,3 +307,20 @@ def test_time_gaps_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert gap == -7200
     assert hours == pytest.approx(2.0)
+
+
+def test_only_loads_without_mileage_are_shuffled_by_lane(spark):
+    raw = raw_df(spark, [line(load_id=str(n), mileage=Decimal("0.00") if n % 10 == 0 else Decimal(n)) for n in range(1, 41)])
+    loads = base_loads(stg_loads(raw)).repartition(4, "load_id").localCheckpoint()
+    medians = lane_median_mileage(loads)
+    part = F.spark_partition_id()
+    before = {r.load_id: r.part for r in loads.select("load_id", part.alias("part")).collect()}
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = impute_mileage(loads, medians).select("*", part.alias("part")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(found) == 40
+    assert all(r.part == before[r.load_id] for r in found if int(r.load_id) % 10)
+    assert {r.mileage_final for r in found if int(r.load_id) % 10 == 0} == {Decimal("20.00")}
