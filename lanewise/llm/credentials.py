@@ -1,9 +1,10 @@
 """Secrets in texts: fixed patterns, and strings in the format of known credentials.
 
 Fixed patterns find assigned secrets, access keys and long hexadecimal strings.
-What they find in a sample of documents are labelled credentials.  For each kind,
-the prefix tree of its credentials is folded into a small probabilistic automaton
-by merging states whose continuations don't differ significantly.  Every other long
+What they find in all documents are labelled credentials.  For each kind,
+the prefix tree of some credentials is folded into a small probabilistic automaton
+by merging states whose continuations don't differ significantly; then all of them are
+counted on it.  Every other long
 mix of letters and digits is then scored: how much likelier an automaton makes it than
 the character pairs of ordinary words do.  It must score about as high as credentials of
 that kind which the automaton didn't learn from, and higher than ordinary long words.
@@ -17,14 +18,16 @@ import math
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lanewise.llm.common import hash_sample, read_documents
+from lanewise.llm.common import portions, read_documents
+from lanewise.session import new_run_dir
+from lanewise.sources.sinks import write_and_read
 
 ASSIGNED = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -40,9 +43,9 @@ KINDS = [kind for kind, *_ in PATTERNS]
 #: Other candidates: long runs with both a letter and a digit.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 LEARNED_KIND = "format"
-#: Documents searched for labelled credentials, credentials learned from for each
-#: kind, and the length beyond which a credential teaches nothing.
-TRAINING_DOCUMENTS, EXAMPLES, LONGEST = 50_000, 500, 200
+#: Credentials of each kind that give its automaton its states, which are compared in
+#: pairs, and the length beyond which a credential or word teaches nothing.
+EXAMPLES, LONGEST = 500, 200
 #: Bits by which a candidate must be likelier than as ordinary text.
 LEAST_BITS = 24.0
 #: Standard deviations by which a candidate may score below the known credentials.
@@ -54,10 +57,10 @@ CLASSES = {"digit": "0123456789", "low-hex": "abcdef", "low": "ghijklmnopqrstuvw
 CLASS_OF = {c: name for name, all_ in CLASSES.items() for c in all_}
 #: Ordinary words; long ones without digits are never candidates.
 WORD, LONG_WORD = re.compile(r"[A-Za-z0-9+/_=-]+"), 10
-#: Documents whose words are counted, and how much of each pair's share is chance.
-WORD_DOCUMENTS, CHANCE = 2_000, 0.1
-#: Different ordinary words that are learned from.
-MOST_WORDS = 50_000
+#: How much of each character pair's share is chance.
+CHANCE = 0.1
+#: Parts of a bit to which the scores of ordinary words are told apart.
+STEPS = 1_000
 
 
 @dataclass
@@ -133,6 +136,28 @@ class Automaton:
                 else:
                     x.next[kind] = y.next[kind]
 
+    def moves(self, texts: Iterable[str]) -> Counter:
+        """How often strings leave each state by each character class, or end there ('')."""
+        found = Counter()
+        for text in texts:
+            at = 0
+            for c in text:
+                kind = CLASS_OF.get(c, c)
+                found[at, kind] += 1
+                at = self.states[at].next.get(kind, at)
+            found[at, ""] += 1
+        return found
+
+    def recount(self, moves: dict[tuple[int, str], int]) -> None:
+        """Takes the likelihoods from these moves in place of the examples."""
+        for state in self.states:
+            state.visits, state.taken = 0, {}
+        for (at, kind), n in moves.items():
+            state = self.states[at]
+            state.visits += n
+            if kind in state.next:
+                state.taken[kind] = n
+
     def bits(self, text: str) -> float:
         """Base-2 log-likelihood of a string; what was never seen costs 12 bits a character.
         Where it ends doesn't count, as credentials of a kind differ in length."""
@@ -140,7 +165,7 @@ class Automaton:
         for c in text:
             kind = CLASS_OF.get(c, c)
             state = self.states[at]
-            if kind not in state.next:
+            if not state.taken.get(kind):
                 total -= 12
                 continue
             total += math.log2(state.taken[kind] / state.visits / len(CLASSES.get(kind, c)))
@@ -148,40 +173,55 @@ class Automaton:
         return total
 
 
-class OrdinaryText:
+class CharacterPairs:
     """How likely strings are by the character pairs of ordinary words."""
 
-    def __init__(self, words: Counter):
-        pairs, first = Counter(), Counter()
-        for word, n in words.items():
-            for a, b in zip(" " + word, word):
-                pairs[a + b] += n
-                first[a] += n
+    def __init__(self, pairs: dict[str, int]):
+        first = Counter()
+        for pair, n in pairs.items():
+            first[pair[0]] += n
         self.logs = {p: math.log2((1 - CHANCE) * n / first[p[0]] + CHANCE / 66) for p, n in pairs.items()}
-        self.long_words = sorted(w for w in words if len(w) >= LONG_WORD and not re.search("[0-9]", w))
 
     def bits(self, text: str) -> float:
         unseen = math.log2(CHANCE / 66)
         return sum(self.logs.get(a + b, unseen) for a, b in zip(" " + text, text))
 
 
+@dataclass
+class OrdinaryText:
+    """The character pairs of ordinary words, and a table of the different long ones."""
+
+    pairs: CharacterPairs
+    words: DataFrame
+
+    @property
+    def long_words(self) -> list[str]:
+        """All long words in order, to look at those of a small corpus."""
+        return [r.word for r in self.words.orderBy("word").collect()]
+
+
 class Format:
     """The format of one kind of credential, and how well a string must fit it."""
 
-    def __init__(self, examples: list[str], ordinary: OrdinaryText):
+    def __init__(self, examples: list[str], ordinary: CharacterPairs):
         self.ordinary = ordinary
-        held = examples[::HELD_OUT] if len(examples) >= 2 * HELD_OUT else examples
-        self.automaton = Automaton(sorted(set(examples) - set(held)) or sorted(examples))
-        gains = [(self.gain(e), len(e)) for e in held]
-        self.mean = sum(g for g, _ in gains) / sum(n for _, n in gains)
-        self.deviation = math.sqrt(sum((g - self.mean * n) ** 2 / n for g, n in gains) / len(gains))
-        rates = sorted(self.gain(w) / len(w) for w in ordinary.long_words)
-        self.least = rates[len(rates) * 999 // 1000] if rates else 0.0
+        self.automaton = Automaton(examples)
+        self.mean = self.deviation = self.least = 0.0
 
     def gain(self, text: str) -> float:
         """Bits by which a string is likelier as a credential than as ordinary text."""
         return self.automaton.bits(text) - self.ordinary.bits(text)
 
+    def set_usual(self, count: int, gains: float, sizes: float, squares: float) -> None:
+        """The usual gain of known credentials, from their number and the sums of their
+        gains, their sizes, and their squared gains by size.
+
+        The deviation is that of a further credential from the mean of these, as in a
+        prediction interval: the fewer they are, the less certain is their mean."""
+        self.mean = gains / sizes
+        spread = squares - 2 * self.mean * gains + self.mean**2 * sizes
+        self.deviation = math.sqrt(max(spread, 0.0) / max(count - 1, 1) * (1 + 1 / count))
+
     def fits(self, text: str) -> bool:
         size = len(text)
         usual = self.mean * size - DEVIATIONS * self.deviation * math.sqrt(size)
@@ -237,43 +277,108 @@ def all_finds(text: str, formats: list[Format]) -> list[tuple[int, int, str, str
 
 
 def ordinary_text(docs: DataFrame) -> OrdinaryText:
-    """Learned from the words outside fixed finds in about WORD_DOCUMENTS rows, whole texts
-    each; of different words the MOST_WORDS most frequent ones."""
-
-    @F.pandas_udf("array<struct<word: string, n: long>>")
-    def counted(texts: pd.Series) -> pd.Series:
-        def words(text: str) -> list[dict]:
-            covered = Taken(fixed_finds(text))
-            found = (m for m in WORD.finditer(text) if m.end() - m.start() <= LONGEST)
-            own = Counter(m[0] for m in found if not covered.touches(m.start(), m.end()))
-            return [{"word": w, "n": n} for w, n in own.items()]
+    """Learned from all words outside fixed finds, in the whole texts of all documents.
+
+    A batch of texts gives counts of its character pairs, which are few, and its long
+    words.  The different long words are written to the shared work folder."""
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for texts in (own for batch in batches for own in portions(batch["text"], 4_000_000)):
+            words, pairs = Counter(), Counter()
+            for text in texts:
+                if finds := fixed_finds(text):
+                    covered = Taken(finds)
+                    words.update(m[0] for m in WORD.finditer(text) if not covered.touches(m.start(), m.end()))
+                else:
+                    words.update(WORD.findall(text))
+            for word, n in words.items():
+                if len(word) <= LONGEST:
+                    for a, b in zip(" " + word, word):
+                        pairs[a + b] += n
+            long = [w for w in words if LONG_WORD <= len(w) <= LONGEST and not re.search("[0-9]", w)]
+            yield pd.DataFrame({"part": [*pairs, *long], "n": [*pairs.values(), *([0] * len(long))]})
 
-        return texts.fillna("").map(words)
+    spark = docs.sparkSession
+    parts = docs.select("text").mapInPandas(counted, "part string, n long").groupBy("part").agg(F.sum("n").alias("n"))
+    parts = write_and_read(parts, f"{new_run_dir(spark, 'words')}/parts")
+    pairs = {r.part: r.n for r in parts.where(F.length("part") == 2).collect()}
+    return OrdinaryText(CharacterPairs(pairs), parts.where(F.length("part") > 2).select(F.col("part").alias("word")))
 
-    rows = hash_sample(docs.select("doc_id", "text"), "doc_id", WORD_DOCUMENTS)
-    found = rows.select(F.explode(counted("text")).alias("c")).groupBy("c.word").agg(F.sum("c.n").alias("n"))
-    return OrdinaryText(Counter({r.word: r.n for r in found.orderBy(F.desc("n"), "word").limit(MOST_WORDS).collect()}))
 
+def known_credentials(docs: DataFrame) -> DataFrame:
+    """The different credentials that the fixed patterns find in all documents, written to
+    the shared work folder, by ``kind``.  One in HELD_OUT is ``held``, by its hash."""
 
-def learn_formats(docs: DataFrame) -> list[Format]:
-    """The format of each kind of credential that stands in a sample of ``docs``.
+    def labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = {(k, v) for t in batch["text"].fillna("") for _, _, k, v in fixed_finds(t) if len(v) <= LONGEST}
+            yield pd.DataFrame(sorted(found), columns=["kind", "value"])
 
-    The sample is about TRAINING_DOCUMENTS rows with the smallest hashes of
-    ``doc_id``; of each kind the EXAMPLES credentials with the smallest hashes teach.
-    """
+    held = F.pmod(F.xxhash64("value"), F.lit(HELD_OUT)) == 0
+    found = docs.select("text").mapInPandas(labelled, "kind string, value string").distinct().withColumn("held", held)
+    return write_and_read(found, f"{new_run_dir(docs.sparkSession, 'credentials')}/known")
 
-    @F.pandas_udf("array<struct<kind: string, value: string>>")
-    def labelled(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"kind": k, "value": v} for _, _, k, v in fixed_finds(t)] for t in texts.fillna("")])
 
-    rows = hash_sample(docs.select("doc_id", "text"), "doc_id", TRAINING_DOCUMENTS)
-    found = rows.select(F.explode(labelled("text")).alias("c")).select("c.*").where(F.length("value") <= LONGEST).distinct()
-    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
-    examples = found.withColumn("place", place).where(F.col("place") <= EXAMPLES).toPandas()
-    if examples.empty:
+def learn_formats(docs: DataFrame) -> list[Format]:
+    """The format of each kind of credential that stands in ``docs``.
+
+    The EXAMPLES credentials of a kind with the smallest hashes give its automaton its
+    states.  All credentials then count: those held out set how well a string must fit,
+    the others the likelihoods.  Where a kind has few, each does both."""
+    known = known_credentials(docs)
+    sizes = known.groupBy("kind").agg(F.count("*").alias("n"), F.count_if("held").alias("held")).collect()
+    if not sizes:
         return []
+    few = [r.kind for r in sizes if r.n < 2 * HELD_OUT or r.held in (0, r.n)]
+    both = F.col("kind").isin(few) if few else F.lit(False)
+    teaching, held = known.where(both | ~F.col("held")), known.where(both | F.col("held"))
+    place = F.row_number().over(Window.partitionBy("kind").orderBy(F.xxhash64("value"), "value"))
+    examples = teaching.withColumn("place", place).where(F.col("place") <= EXAMPLES).toPandas()
     ordinary = ordinary_text(docs)
-    return [Format(own.sort_values("place")["value"].tolist(), ordinary) for _, own in examples.groupby("kind")]
+    formats = {kind: Format(sorted(own["value"]), ordinary.pairs) for kind, own in examples.groupby("kind")}
+
+    def moves(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for kind, own in batch.groupby("kind"):
+                found = shapes.value[kind].automaton.moves(own["value"])
+                yield pd.DataFrame([(kind, at, c, n) for (at, c), n in found.items()], columns=["kind", "at", "c", "n"])
+
+    shapes = docs.sparkSession.sparkContext.broadcast(formats)
+    counts = teaching.select("kind", "value").mapInPandas(moves, "kind string, at long, c string, n long")
+    taken: dict[str, dict] = {kind: {} for kind in formats}
+    for r in counts.groupBy("kind", "at", "c").agg(F.sum("n").alias("n")).collect():
+        taken[r.kind][r.at, r.c] = r.n
+    for kind, own in formats.items():
+        own.automaton.recount(taken[kind])
+    set_limits(formats, held, ordinary.words)
+    return list(formats.values())
+
+
+def set_limits(formats: dict[str, Format], held: DataFrame, words: DataFrame) -> None:
+    """Sets how well a string must fit each format: about as well as the held-out
+    credentials of its kind, and better than 999 of 1,000 long ordinary words."""
+    learned = held.sparkSession.sparkContext.broadcast(formats)
+
+    @F.pandas_udf("double")
+    def gain(kinds: pd.Series, values: pd.Series) -> pd.Series:
+        return pd.Series([learned.value[k].gain(v) for k, v in zip(kinds, values)], dtype=float)
+
+    def steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = Counter((k, math.floor(f.gain(w) / len(w) * STEPS)) for k, f in learned.value.items() for w in batch["word"])
+            yield pd.DataFrame([(k, at, n) for (k, at), n in found.items()], columns=["kind", "step", "n"])
+
+    size = F.length("value")
+    gains = held.select("kind", size.alias("size"), gain("kind", "value").alias("gain"))
+    sums = gains.groupBy("kind").agg(F.count("*").alias("n"), F.sum("gain"), F.sum("size"), F.sum(F.col("gain") ** 2 / F.col("size")))
+    for kind, *own in sums.collect():
+        formats[kind].set_usual(*own)
+    counts = words.mapInPandas(steps, "kind string, step long, n long").groupBy("kind", "step").agg(F.sum("n").alias("n"))
+    up_to = Window.partitionBy("kind").orderBy("step")
+    ranks = counts.withColumns({"end": F.sum("n").over(up_to), "all": F.sum("n").over(Window.partitionBy("kind"))})
+    limits = ranks.where(F.col("end") > F.floor(F.col("all") * 999 / 1000)).groupBy("kind").agg(F.min("step").alias("step"))
+    for kind, step in limits.collect():
+        formats[kind].least = step / STEPS
 
 
 def find_secrets(text: Column, formats: list[Format]) -> Column:
