@@ -296,7 +296,8 @@ def ordinary_text(docs: DataFrame) -> OrdinaryText:
                     for a, b in zip(" " + word, word):
                         pairs[a + b] += n
             long = [w for w in words if LONG_WORD <= len(w) <= LONGEST and not re.search("[0-9]", w)]
-            yield pd.DataFrame({"part": [*pairs, *long], "n": [*pairs.values(), *([0] * len(long))]})
+            if pairs:
+                yield pd.DataFrame({"part": [*pairs, *long], "n": [*pairs.values(), *([0] * len(long))]})
 
     spark = docs.sparkSession
     parts = docs.select("text").mapInPandas(counted, "part string, n long").groupBy("part").agg(F.sum("n").alias("n"))
@@ -312,7 +313,8 @@ def known_credentials(docs: DataFrame) -> DataFrame:
     def labelled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = {(k, v) for t in batch["text"].fillna("") for _, _, k, v in fixed_finds(t) if len(v) <= LONGEST}
-            yield pd.DataFrame(sorted(found), columns=["kind", "value"])
+            if found:
+                yield pd.DataFrame(sorted(found), columns=["kind", "value"])
 
     held = F.pmod(F.xxhash64("value"), F.lit(HELD_OUT)) == 0
     found = docs.select("text").mapInPandas(labelled, "kind string, value string").distinct().withColumn("held", held)
@@ -366,7 +368,8 @@ def set_limits(formats: dict[str, Format], held: DataFrame, words: DataFrame) ->
     def steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = Counter((k, math.floor(f.gain(w) / len(w) * STEPS)) for k, f in learned.value.items() for w in batch["word"])
-            yield pd.DataFrame([(k, at, n) for (k, at), n in found.items()], columns=["kind", "step", "n"])
+            if found:
+                yield pd.DataFrame([(k, at, n) for (k, at), n in found.items()], columns=["kind", "step", "n"])
 
     size = F.length("value")
     gains = held.select("kind", size.alias("size"), gain("kind", "value").alias("gain"))
