@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lanewise.llm.common import portions, read_documents
+from lanewise.llm.common import read_documents
 from lanewise.session import new_run_dir
 from lanewise.sources.sinks import write_and_read
 
@@ -57,6 +57,8 @@ CLASSES = {"digit": "0123456789", "low-hex": "abcdef", "low": "ghijklmnopqrstuvw
 CLASS_OF = {c: name for name, all_ in CLASSES.items() for c in all_}
 #: Ordinary words; long ones without digits are never candidates.
 WORD, LONG_WORD = re.compile(r"[A-Za-z0-9+/_=-]+"), 10
+#: Different words that a task counts before it passes their parts on.
+HELD_WORDS = 300_000
 #: How much of each character pair's share is chance.
 CHANCE = 0.1
 #: Parts of a bit to which the scores of ordinary words are told apart.
@@ -282,22 +284,29 @@ def ordinary_text(docs: DataFrame) -> OrdinaryText:
     A batch of texts gives counts of its character pairs, which are few, and its long
     words.  The different long words are written to the shared work folder."""
 
+    def parts_of(words: Counter) -> pd.DataFrame:
+        pairs, long = Counter(), []
+        for word, n in words.items():
+            if len(word) <= LONGEST:
+                for a, b in zip(" " + word, word):
+                    pairs[a + b] += n
+                if len(word) >= LONG_WORD and not re.search("[0-9]", word):
+                    long.append(word)
+        numbers = [*pairs.values(), *([0] * len(long))]
+        return pd.DataFrame({"part": pd.Series([*pairs, *long], dtype=object), "n": pd.Series(numbers, dtype="int64")})
+
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for texts in (own for batch in batches for own in portions(batch["text"], 4_000_000)):
-            words, pairs = Counter(), Counter()
-            for text in texts:
-                if finds := fixed_finds(text):
-                    covered = Taken(finds)
-                    words.update(m[0] for m in WORD.finditer(text) if not covered.touches(m.start(), m.end()))
-                else:
-                    words.update(WORD.findall(text))
-            for word, n in words.items():
-                if len(word) <= LONGEST:
-                    for a, b in zip(" " + word, word):
-                        pairs[a + b] += n
-            long = [w for w in words if LONG_WORD <= len(w) <= LONGEST and not re.search("[0-9]", w)]
-            if pairs:
-                yield pd.DataFrame({"part": [*pairs, *long], "n": [*pairs.values(), *([0] * len(long))]})
+        words = Counter()
+        for text in (t for batch in batches for t in batch["text"].fillna("")):
+            if finds := fixed_finds(text):
+                covered = Taken(finds)
+                words.update(m[0] for m in WORD.finditer(text) if not covered.touches(m.start(), m.end()))
+            else:
+                words.update(WORD.findall(text))
+            if len(words) > HELD_WORDS:
+                yield parts_of(words)
+                words = Counter()
+        yield parts_of(words)
 
     spark = docs.sparkSession
     parts = docs.select("text").mapInPandas(counted, "part string, n long").groupBy("part").agg(F.sum("n").alias("n"))
