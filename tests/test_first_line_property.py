@@ -58,3 +58,17 @@ def test_busy_ids_are_reduced_apart(spark, monkeypatch):
     found = keep_first_per_key(spark.createDataFrame([*rows, (None, "a", None, True)], SCHEMA), clean_id(F.col("load_id")), COLS, "copies")
     assert {r["__key"]: (tuple(r[c] for c in COLS), r["copies"]) for r in found.collect()} == brute_force(rows)
     assert found.count() == 7
+
+
+def test_only_lines_of_repeated_ids_are_shuffled(spark, monkeypatch):
+    rows = [(str(n), "a", None, True) for n in range(300)] + [("7", "A", None, True), (" 7", "b", None, None)]
+    lines = spark.createDataFrame(rows, SCHEMA)
+    first = lambda: keep_first_per_key(lines, clean_id(F.col("load_id")), COLS, "copies")
+    found = {r["__key"]: (tuple(r[c] for c in COLS), r["copies"]) for r in first().collect()}
+    assert found == brute_force(rows)
+    # A line that isn't shuffled stays in the part of the input that it was read from.
+    place = lambda df, key: {r[0]: r[1] for r in df.select(key, F.spark_partition_id()).collect()}
+    read, kept = place(lines.where("lane = 'a'"), "load_id"), place(first(), "__key")
+    assert all(kept[i] == read[i] for i in read if i != "7")
+    monkeypatch.setattr(staging, "FEW_REPEATED", 0)
+    assert {r["__key"]: (tuple(r[c] for c in COLS), r["copies"]) for r in first().collect()} == brute_force(rows)
