@@ -5,6 +5,7 @@ import random
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from lanewise.operators.planning import next_load_options
 from lanewise.operators.pricing import learn_prices, price_estimates
@@ -80,6 +81,15 @@ def test_options_match_a_comparison_of_all_pairs(spark, dims):
         assert got[i] == (len(near), *((first[1], float(first[0] - d), Decimal(first[2])) if first else (None,) * 3))
 
 
+def test_loads_are_shuffled_and_sorted_once_by_day_and_once_by_id(spark, dims, capsys):
+    load = ("a", "ab", "v", hours(1), hours(2), Decimal(1), True)
+    next_load_options(spark.createDataFrame([load], LOADS), *map(F.broadcast, dims)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 2
+    # Each part of the groups by id is sorted before and after its shuffle.
+    assert plan.count(" Sort [") == 3
+
+
 def priced(spark, rows):
     """Loads of ``load_id``, lane, shipper, price, mileage and whether that was filled in."""
     money = lambda v: None if v is None else Decimal(v)
